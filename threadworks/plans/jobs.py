@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadworks.operators import daily, dashboard, engagement, kpi
+from threadworks.operators import comment_tree, daily, dashboard, engagement, graph, kpi, source_posts
 from threadworks.sources.tables import read_table, read_tables
 
 # The "selected timeline" of the range jobs: the whole span of the forum history.
@@ -154,3 +154,54 @@ def account_age_buckets(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_integrity(spark: SparkSession, root: str) -> DataFrame:
     return engagement.warehouse_integrity(*read_tables(spark, root, "posts", "comments", "authors"))
+
+
+# Source exports: post snapshots, reply trees and the reply graph.
+
+DEFAULT_COMMUNITY = "askplainly"
+
+
+def _tree(spark: SparkSession, root: str):
+    sc, sp = read_tables(spark, root, "source_comments", "source_posts")
+    return comment_tree.resolved_comment_tree(sc, sp), sp
+
+
+def latest_post_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return source_posts.latest_post_snapshots(read_table(spark, root, "source_posts"))
+
+
+def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    return source_posts.score_drift(read_table(spark, root, "source_posts"))
+
+
+def newest_posts(spark: SparkSession, root: str) -> DataFrame:
+    return source_posts.newest_posts(read_table(spark, root, "source_posts"), DEFAULT_COMMUNITY)
+
+
+def flatten_comment_tree(spark: SparkSession, root: str) -> DataFrame:
+    return comment_tree.flatten_comment_tree(_tree(spark, root)[0])
+
+
+def source_comment_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return comment_tree.source_comment_orphans(_tree(spark, root)[0])
+
+
+def thread_depth_stats(spark: SparkSession, root: str) -> DataFrame:
+    return comment_tree.thread_depth_stats(*_tree(spark, root))
+
+
+def reply_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return comment_tree.reply_pairs(*_tree(spark, root))
+
+
+def community_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    tree, sp = _tree(spark, root)
+    return source_posts.community_daily_summary(sp, comment_tree.flat_comment_events(tree))
+
+
+def reply_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.connected_components(comment_tree.reply_pairs(*_tree(spark, root)))
+
+
+def author_reply_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.pagerank(comment_tree.reply_pairs(*_tree(spark, root)))

@@ -44,3 +44,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Reliable checkpoint into the shared checkpoint folder; survives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
