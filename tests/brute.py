@@ -52,3 +52,83 @@ def resolve(root: str) -> dict:
 
 def epoch_ts(x):
     return None if x is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=round(x * 1_000_000))
+
+
+_JAVA_SPACE = " \t\n\x0b\f\r"
+
+
+def split_cell(cell: str):
+    """Records of a comments cell by a character scan, and whether a cut-off tail remains."""
+    recs, i, n = [], 0, len(cell)
+    while True:
+        while i < n and (cell[i] in _JAVA_SPACE or cell[i] in "[,"):
+            i += 1
+        if i >= n or cell[i] != "{":
+            break
+        j, quote, ok = i + 1, None, False
+        while j < n:
+            ch = cell[j]
+            if quote:
+                if ch == "\\":
+                    j += 2
+                    continue
+                if ch == quote:
+                    quote = None
+            elif ch in "'\"":
+                quote = ch
+            elif ch == "{":
+                break
+            elif ch == "}":
+                ok = True
+                break
+            j += 1
+        if not ok:
+            break
+        recs.append(cell[i : j + 1])
+        i = j + 1
+    tail = cell[i:]
+    k = 0
+    while k < len(tail) and (tail[k] in _JAVA_SPACE or tail[k] in "[,"):
+        k += 1
+    if k < len(tail) and tail[k] == "]":
+        k += 1
+    while k < len(tail) and tail[k] in _JAVA_SPACE:
+        k += 1
+    return recs, k < len(tail)
+
+
+def decode_record(text: str):
+    import ast
+    import json
+
+    try:
+        v = ast.literal_eval(text)
+    except Exception:
+        try:
+            v = json.loads(text)
+        except Exception:
+            return None
+    if not isinstance(v, dict):
+        return None
+    return {f: v.get(f) for f in ("comment_id", "author", "author_id", "body", "created_utc", "upvotes")}
+
+
+def landed(root: str) -> dict:
+    """id -> first staged row by (ds, row_num)."""
+    first = {}
+    for r in rows(root, "staged_posts"):
+        k = (r["ds"], r["row_num"])
+        if r["id"] not in first or k < (first[r["id"]]["ds"], first[r["id"]]["row_num"]):
+            first[r["id"]] = r
+    return first
+
+
+def parse_time(text):
+    import re
+
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None

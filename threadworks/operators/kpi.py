@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadworks.functions.dates import date_of, int_div, seconds_between, ts_in_range
+from threadworks.functions.dates import as_date, date_of, int_div, seconds_between, ts_in_range
 from threadworks.operators.daily import category_daily_counts, daily_post_totals, top_commenters_daily
 from threadworks.schemas import KPI_COLUMNS
 
@@ -29,8 +29,8 @@ def _sorted_map(key: str, value: str):
     return F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(key), F.col(value)))))
 
 
-def kpi_daily(posts: DataFrame, comments: DataFrame, ds=None, top_k: int = 5) -> DataFrame:
-    """KPI rows for every date (``ds=None``) or for the single UTC date ``ds``.
+def kpi_daily(posts: DataFrame, comments: DataFrame, ds=None, top_k: int = 5, dates=None) -> DataFrame:
+    """KPI rows for every date (``ds=None``), for the single UTC date ``ds``, or for a list of ``dates``.
 
     Columns: kpi_date, total_posts, avg_upvotes_per_post, most_common_topics,
     comment_to_post_ratio, avg_time_to_first_comment_s, category_counts, top_answerers.
@@ -43,6 +43,11 @@ def kpi_daily(posts: DataFrame, comments: DataFrame, ds=None, top_k: int = 5) ->
         rank_src = c.where(ts_in_range("created_at", ds, ds))
         # Comments of any date, but only on the day's posts.
         c = c.join(p.select("post_id"), "post_id", "left_semi")
+    elif dates is not None:
+        wanted = [as_date(d) for d in dates]
+        p = p.where(date_of("created_at").isin(wanted))
+        rank_src = c.where(date_of("created_at").isin(wanted))
+        c = c.join(p.select("post_id"), "post_id", "left_semi")
     p = p.withColumn("post_date", date_of("created_at"))
 
     # T per date. Its size is not bounded (ties), so the join below is left to AQE,

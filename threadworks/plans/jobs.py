@@ -9,9 +9,19 @@ whole history the tables cover.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from threadworks.operators import comment_tree, daily, dashboard, engagement, graph, kpi, source_posts
-from threadworks.sources.tables import read_table, read_tables
+from pyspark.sql import functions as F
+
+from threadworks.functions.cells import encode_comments
+from threadworks.functions.dates import as_date
+from threadworks.operators import (
+    comment_tree, daily, dashboard, engagement, extract, graph, kpi, normalize, source_posts,
+)
+from threadworks.plans import daily_run, warehouse
+from threadworks.plans.warehouse import Warehouse
+from threadworks.session import fresh_dir
+from threadworks.sources import jdbc, staging
+from threadworks.sources.tables import read_table, read_tables, table_path
+from threadworks.streaming import incremental
 
 # The "selected timeline" of the range jobs: the whole span of the forum history.
 RANGE_START = "2025-01-01"
@@ -205,3 +215,146 @@ def reply_graph_components(spark: SparkSession, root: str) -> DataFrame:
 
 def author_reply_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.pagerank(comment_tree.reply_pairs(*_tree(spark, root)))
+
+
+# Staging, landing and normalising. Jobs that store tables write them under a fresh
+# folder of the shared checkpoint folder and return what they read back.
+
+def _staged(spark: SparkSession, root: str):
+    return read_table(spark, root, "staged_posts")
+
+
+def _wh(spark: SparkSession, name: str) -> Warehouse:
+    return Warehouse(fresh_dir(spark, name))
+
+
+def extract_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every date's extract in one pass (each post lies in exactly one date)."""
+    tree, sp = _tree(spark, root)
+    sc = read_table(spark, root, "source_comments")
+    rows, _ = extract.extract_day(sp, sc, tree, RANGE_START, DEFAULT_COMMUNITY, last_ds=RANGE_END)
+    return rows
+
+
+def stage_day_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every date's extract under its date folder, then read all day folders back."""
+    tree, sp = _tree(spark, root)
+    sc = read_table(spark, root, "source_comments")
+    rows, _ = extract.extract_day(sp, sc, tree, RANGE_START, DEFAULT_COMMUNITY, last_ds=RANGE_END)
+    stage = fresh_dir(spark, "stage")
+    staged = rows.withColumn("comments", encode_comments("comments")).withColumn(
+        "ds", F.to_date(F.col("post_created_utc"))
+    )
+    staging.write_days_csv(staged, stage)
+    return staging.read_days_csv(spark, stage)
+
+
+def staged_days_report(spark: SparkSession, root: str) -> DataFrame:
+    return staging.staged_days_report(_staged(spark, root), RANGE_START, RANGE_END)
+
+
+def staged_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return staging.staged_duplicates(_staged(spark, root))
+
+
+def validate_staged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine failing staged rows (written, then read back)."""
+    out = fresh_dir(spark, "quarantine")
+    normalize.validate_staged_rows(_staged(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def land_staged_posts(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, "land")
+    warehouse.land_staged(_staged(spark, root), wh)
+    return warehouse.read_raw(spark, wh).select(*normalize.RAW_COLUMNS)
+
+
+def decode_comment_cells(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.decode_comment_cells(normalize.land_rows(_staged(spark, root)))
+
+
+def comment_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.comment_rejects(normalize.land_rows(_staged(spark, root)))
+
+
+def _built(spark: SparkSession, root: str) -> Warehouse:
+    wh = _wh(spark, "warehouse")
+    warehouse.land_staged(_staged(spark, root), wh)
+    warehouse.normalize_raw(warehouse.read_raw(spark, wh), wh)
+    return wh
+
+
+def normalize_day(spark: SparkSession, root: str) -> DataFrame:
+    """Normalise every landed post date into an empty warehouse; the comment rows written."""
+    return warehouse.read_comments(spark, _built(spark, root))
+
+
+def build_warehouse_posts(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.read_posts(spark, _built(spark, root))
+
+
+def build_warehouse_comments(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.read_comments(spark, _built(spark, root))
+
+
+def build_warehouse_authors(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.read_authors(spark, _built(spark, root))
+
+
+def write_kpis_day(spark: SparkSession, root: str) -> DataFrame:
+    """Store every date's KPI row twice over (the second pass in reverse) and read the table back."""
+    posts, comments = _pc(spark, root)
+    wh = _wh(spark, "kpis")
+    posts.withColumn("post_date", F.to_date("created_at")).write.partitionBy("post_date").parquet(wh.posts)
+    comments.withColumn("comment_date", F.to_date("created_at")).write.partitionBy("comment_date").parquet(wh.comments)
+    days = [d.isoformat() for d in _dates(RANGE_START, RANGE_END)]
+    for d in days + days[::-1]:
+        warehouse.write_kpis_day(spark, wh, d)
+    return warehouse.read_kpis(spark, wh)
+
+
+def run_day(spark: SparkSession, root: str) -> DataFrame:
+    """Run every date of the history end to end from empty storage; the stored KPI table."""
+    sp, sc = read_tables(spark, root, "source_posts", "source_comments")
+    return daily_run.run_days(spark, sp, sc, _wh(spark, "run"), RANGE_START, RANGE_END, DEFAULT_COMMUNITY)
+
+
+def export_tables_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    url = jdbc.embedded_derby_url(fresh_dir(spark, "jdbc"))
+    return jdbc.export_if_absent(read_table(spark, root, "posts"), url, "POSTS", "post_id")
+
+
+# Streams over the tables as they arrive.
+
+def stream_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "comment-counts")
+    return incremental.stream_comment_counts(spark, table_path(root, "comments"), f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_hourly_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "hourly-counts")
+    return incremental.stream_hourly_comment_counts(spark, table_path(root, "comments"), f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_dedup_source_comments(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "dedup-comments")
+    return incremental.stream_dedup_source_comments(
+        spark, table_path(root, "source_comments"), f"{work}/out", f"{work}/checkpoint"
+    )
+
+
+def stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "kpi-refresh")
+    return incremental.stream_kpi_refresh(
+        spark, table_path(root, "posts"), table_path(root, "comments"), f"{work}/tables", f"{work}/checkpoint"
+    )
+
+
+def _dates(start, end):
+    import datetime as dt
+
+    d, last = as_date(start), as_date(end)
+    while d <= last:
+        yield d
+        d += dt.timedelta(days=1)
