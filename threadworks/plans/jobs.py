@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from threadworks.functions.cells import encode_comments
 from threadworks.functions.dates import as_date
 from threadworks.operators import (
-    comment_tree, daily, dashboard, engagement, extract, graph, kpi, normalize, source_posts,
+    approx, classify, comment_tree, daily, dashboard, engagement, extract, graph, kpi, normalize, similar,
+    source_posts,
 )
 from threadworks.plans import daily_run, warehouse
 from threadworks.plans.warehouse import Warehouse
@@ -358,3 +359,25 @@ def _dates(start, end):
     while d <= last:
         yield d
         d += dt.timedelta(days=1)
+
+
+# Approximate aggregates, near-duplicate titles and category prediction.
+
+def approx_distinct_commenters_daily(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_commenters_daily(read_table(spark, root, "comments"))
+
+
+def approx_first_comment_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_first_comment_delay_quantiles(*_pc(spark, root))
+
+
+def approx_top_answerers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_answerers(read_table(spark, root, "comments"))
+
+
+def near_duplicate_questions(spark: SparkSession, root: str) -> DataFrame:
+    return similar.near_duplicate_questions(read_table(spark, root, "posts"))
+
+
+def predict_missing_category(spark: SparkSession, root: str) -> DataFrame:
+    return classify.predict_missing_category(read_table(spark, root, "posts"))
