@@ -29,24 +29,33 @@ def _sorted_map(key: str, value: str):
     return F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(key), F.col(value)))))
 
 
-def kpi_daily(posts: DataFrame, comments: DataFrame, ds=None, top_k: int = 5, dates=None) -> DataFrame:
+def kpi_daily(
+    posts: DataFrame, comments: DataFrame, ds=None, top_k: int = 5, dates=None, as_loaded_daily: bool = False
+) -> DataFrame:
     """KPI rows for every date (``ds=None``), for the single UTC date ``ds``, or for a list of ``dates``.
 
+    ``as_loaded_daily`` gives each date's row as a daily load computes it right after
+    that date's posts were loaded: the ranking of date ``d`` then only sees comments on
+    posts created on or before ``d`` (later posts, and their comments, were not loaded yet).
+
     Columns: kpi_date, total_posts, avg_upvotes_per_post, most_common_topics,
     comment_to_post_ratio, avg_time_to_first_comment_s, category_counts, top_answerers.
     """
     p = posts.select("post_id", "category", "upvotes", "num_comments", "created_at")
     c = comments.select("post_id", "author_id", "created_at")
     rank_src = c
+    if as_loaded_daily:
+        loaded = p.select("post_id", date_of("created_at").alias("_pd"))
+        rank_src = c.join(loaded, "post_id").where(F.col("_pd") <= date_of("created_at")).drop("_pd")
     if ds is not None:
         p = p.where(ts_in_range("created_at", ds, ds))
-        rank_src = c.where(ts_in_range("created_at", ds, ds))
+        rank_src = rank_src.where(ts_in_range("created_at", ds, ds))
         # Comments of any date, but only on the day's posts.
         c = c.join(p.select("post_id"), "post_id", "left_semi")
     elif dates is not None:
         wanted = [as_date(d) for d in dates]
         p = p.where(date_of("created_at").isin(wanted))
-        rank_src = c.where(date_of("created_at").isin(wanted))
+        rank_src = rank_src.where(date_of("created_at").isin(wanted))
         c = c.join(p.select("post_id"), "post_id", "left_semi")
     p = p.withColumn("post_date", date_of("created_at"))
 

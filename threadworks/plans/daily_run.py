@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadworks.functions.cells import encode_comments
-from threadworks.functions.dates import as_date
+from threadworks.functions.dates import as_date, epoch_to_ts as epoch_ts
 from threadworks.operators.comment_tree import resolved_comment_tree
 from threadworks.operators.extract import extract_day
 from threadworks.operators.loads import overwrite_partition
@@ -64,3 +64,40 @@ def run_days(
         run_day(spark, source_posts, source_comments, wh, d, community, tree)
         d += dt.timedelta(days=1)
     return warehouse.read_kpis(spark, wh)
+
+
+def run_days_batch(
+    spark: SparkSession,
+    source_posts: DataFrame,
+    source_comments: DataFrame,
+    wh: Warehouse,
+    start,
+    end,
+    community: str = "askplainly",
+) -> DataFrame:
+    """The same stored tables as ``run_days`` (ascending daily runs), computed in one pass.
+
+    Each post belongs to the extract of its creation date only, so landing and
+    normalising all dates at once, with first-write order by date, equals loading them
+    day by day; each KPI row is then taken as of right after its date's load
+    (``as_loaded_daily``). Every date is staged in its own folder, as the daily job does.
+    """
+    from threadworks.operators.dashboard import date_range
+    from threadworks.sources.staging import read_days_csv, write_days_csv
+
+    tree = resolved_comment_tree(source_comments, source_posts)
+    extract, rejects = extract_day(source_posts, source_comments, tree, start, community, last_ds=end)
+    rejects.withColumn("ds", F.to_date(epoch_ts("created_utc"))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("ds").parquet(wh.table("extract_rejects"))
+    write_days_csv(
+        extract.withColumn("comments", encode_comments("comments")).withColumn("ds", F.to_date("post_created_utc")),
+        wh.stage,
+    )
+    warehouse.land_staged(read_days_csv(spark, wh.stage, with_position=True), wh)
+    warehouse.normalize_raw(warehouse.read_raw(spark, wh), wh)
+    warehouse.replace_kpi_dates(
+        warehouse.read_posts(spark, wh), warehouse.read_comments(spark, wh), wh.kpis,
+        date_range(spark, start, end, "d"), as_loaded_daily=True,
+    )
+    return warehouse.read_kpis(spark, wh)

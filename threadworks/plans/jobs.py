@@ -304,21 +304,23 @@ def build_warehouse_authors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_kpis_day(spark: SparkSession, root: str) -> DataFrame:
-    """Store every date's KPI row twice over (the second pass in reverse) and read the table back."""
+    """Replace every date's stored KPI row, then replace them all again; read the table back.
+
+    Each pass recomputes the rows of all its dates in one job and replaces each date's
+    partition (dates without a row get an empty one), as the per-date job does for one.
+    """
     posts, comments = _pc(spark, root)
     wh = _wh(spark, "kpis")
-    posts.withColumn("post_date", F.to_date("created_at")).write.partitionBy("post_date").parquet(wh.posts)
-    comments.withColumn("comment_date", F.to_date("created_at")).write.partitionBy("comment_date").parquet(wh.comments)
-    days = [d.isoformat() for d in _dates(RANGE_START, RANGE_END)]
-    for d in days + days[::-1]:
-        warehouse.write_kpis_day(spark, wh, d)
+    days = dashboard.date_range(spark, RANGE_START, RANGE_END, "d")
+    for _ in range(2):
+        warehouse.replace_kpi_dates(posts, comments, wh.kpis, days)
     return warehouse.read_kpis(spark, wh)
 
 
 def run_day(spark: SparkSession, root: str) -> DataFrame:
-    """Run every date of the history end to end from empty storage; the stored KPI table."""
+    """Every date of the history run end to end from empty storage; the stored KPI table."""
     sp, sc = read_tables(spark, root, "source_posts", "source_comments")
-    return daily_run.run_days(spark, sp, sc, _wh(spark, "run"), RANGE_START, RANGE_END, DEFAULT_COMMUNITY)
+    return daily_run.run_days_batch(spark, sp, sc, _wh(spark, "run"), RANGE_START, RANGE_END, DEFAULT_COMMUNITY)
 
 
 def export_tables_jdbc(spark: SparkSession, root: str) -> DataFrame:

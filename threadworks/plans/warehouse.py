@@ -136,19 +136,25 @@ def write_kpis_day(spark: SparkSession, wh: Warehouse, ds) -> None:
     overwrite_partition(row, wh.kpis, "kpi_date", as_date(ds).isoformat())
 
 
-def replace_kpi_dates(posts: DataFrame, comments: DataFrame, kpi_path: str, dates: DataFrame) -> list:
+def replace_kpi_dates(
+    posts: DataFrame, comments: DataFrame, kpi_path: str, dates: DataFrame, as_loaded_daily: bool = False
+) -> list:
     """Recompute the KPI rows of every date in ``dates`` (column ``d``) and replace them at ``kpi_path``.
 
-    Dates whose recomputation yields no row lose their stored row. The set of touched
-    dates (one per day, small) is the only thing collected to the driver; the rows
-    are computed in one pass and written once per date folder.
+    Rows are computed in one pass and written in one job with dynamic partition
+    overwrite; a touched date whose recomputation yields no row gets an empty
+    partition, so it loses its stored row. Only the set of touched dates (one value per
+    day) reaches the driver.
     """
     touched = sorted({r["d"] for r in dates.where(F.col("d").isNotNull()).distinct().collect()})
     if not touched:
         return touched
-    rows = cut_lineage(kpi.kpi_daily(posts, comments, dates=touched))
+    rows = cut_lineage(kpi.kpi_daily(posts, comments, dates=touched, as_loaded_daily=as_loaded_daily))
+    present = {r["kpi_date"] for r in rows.select("kpi_date").collect()}
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kpi_date").parquet(kpi_path)
     for d in touched:
-        overwrite_partition(rows.where(F.col("kpi_date") == F.lit(d)), kpi_path, "kpi_date", d.isoformat())
+        if d not in present:
+            overwrite_partition(rows.where(F.lit(False)), kpi_path, "kpi_date", d.isoformat())
     return touched
 
 

@@ -129,24 +129,17 @@ FROM staged_posts GROUP BY id HAVING COUNT(*) > 1
 
 def write_days_csv(rows: DataFrame, root: str) -> None:
     """Write rows of many dates (column ``ds``) at once, one folder per date, replacing only those dates."""
-    spark = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.select(*[f.name for f in STAGED_CSV.fields], "ds").write.mode("overwrite").partitionBy("ds").options(
-            **CSV_WRITE
-        ).csv(root)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
-def read_days_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Read every staged day folder under ``root`` (``ds`` from the folder names)."""
+    rows.select(*[f.name for f in STAGED_CSV.fields], "ds").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("ds").options(**CSV_WRITE).csv(root)
+
+
+def read_days_csv(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
+    """Read every staged day folder under ``root``; with ``ds`` (from the folder) and ``row_num`` if asked."""
     from pyspark.sql import types as T
 
     schema = T.StructType(STAGED_CSV.fields + [T.StructField("ds", T.DateType(), True)])
-    return spark.read.schema(schema).options(**CSV_READ).csv(root).select(*[f.name for f in STAGED_CSV.fields])
+    df = spark.read.schema(schema).options(**CSV_READ).csv(root)
+    if with_position:
+        return df.select("ds", F.monotonically_increasing_id().alias("row_num"), *[f.name for f in STAGED_CSV.fields])
+    return df.select(*[f.name for f in STAGED_CSV.fields])
