@@ -69,43 +69,49 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
 
 
-def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+def pagerank(pairs: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, block: int = 5, max_rounds: int = 1000) -> DataFrame:
     """PageRank of every author over reply edges weighted by reply counts.
 
     ``r(v) = (1-d)/N + d * (sum over u->v of r(u) * w(u,v) / out(u) + D/N)`` where ``D`` is
-    the rank held by nodes without outgoing edges. Iterates until the total absolute
-    change falls below ``tol`` (the error then is below ``tol * d / (1 - d)``).
+    the rank held by nodes without outgoing edges. With uniform teleport and uniform
+    redistribution of dangling rank, ``r`` is the normalised solution of
+    ``x = d * P^T x + (1-d)/N`` (dangling rows of ``P`` left empty), so the iteration needs
+    no global sum per round: ``block`` rounds are chained lazily, stored once, and checked
+    once. Iteration stops when the last round's total change guarantees every rank within
+    ``rel_error`` of the fixed point (relative), and ranks are normalised to sum 1.
     """
     nodes = _nodes(pairs)
     edges = pairs.where(F.col("from_author_id") != F.col("to_author_id")).select(
         F.col("from_author_id").alias("u"), F.col("to_author_id").alias("v"), F.col("replies").cast("double").alias("w")
     )
     out_w = edges.groupBy("u").agg(F.sum("w").alias("out"))
-    trans = edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p"))
-    trans = trans.persist(StorageLevel.MEMORY_AND_DISK)
-    has_out = out_w.select(F.col("u").alias("v"), F.lit(True).alias("has_out"))
-    base = cut_lineage(nodes.join(has_out, "v", "left").select("v", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    trans = cut_lineage(edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p")))
+    base = cut_lineage(nodes)
     n = base.count()
     if n == 0:
-        trans.unpersist()
         return base.select(F.col("v").alias("author_id"), F.lit(0.0).alias("rank"))
-    ranks = cut_lineage(base.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        incoming = (
-            trans.join(ranks.select(F.col("v").alias("u"), "rank"), "u")
-            .groupBy("v")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inc"))
-        )
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        new_ranks = cut_lineage(
-            ranks.select("v", "has_out", F.col("rank").alias("old"))
-            .join(incoming, "v", "left")
-            .select("v", "has_out", "old", (F.lit(teleport) + damping * F.coalesce("inc", F.lit(0.0))).alias("rank"))
-        )
-        delta = new_ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new_ranks.drop("old")
+    teleport = (1.0 - damping) / n
+    # Every x(v) >= (1-d)/N, and the L1 distance to the fixed point is at most
+    # delta * d / (1 - d); this bound keeps each value within rel_error of its limit.
+    tol = rel_error * teleport * (1.0 - damping) / damping
+    x = base.select("v", F.lit(1.0 / n).alias("x"))
+    rounds = 0
+    while rounds < max_rounds:
+        cur = x
+        for _ in range(block):
+            incoming = (
+                trans.join(cur.select(F.col("v").alias("u"), "x"), "u")
+                .groupBy("v")
+                .agg(F.sum(F.col("x") * F.col("p")).alias("inc"))
+            )
+            cur = cur.select("v", F.col("x").alias("old")).join(incoming, "v", "left").select(
+                "v", "old", (F.lit(teleport) + damping * F.coalesce("inc", F.lit(0.0))).alias("x")
+            )
+        rounds += block
+        stored = cut_lineage(cur)
+        delta = stored.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
+        x = stored.select("v", "x")
         if delta is None or delta < tol:
             break
-    trans.unpersist()
-    return ranks.select(F.col("v").alias("author_id"), "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("v").alias("author_id"), (F.col("x") / F.lit(total)).alias("rank"))

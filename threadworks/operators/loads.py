@@ -46,9 +46,14 @@ def insert_if_absent(
     keys = [key] if isinstance(key, str) else list(key)
     stored = read_stored(spark, path, batch.schema)
     new_rows = batch if stored is None else batch.join(stored.select(*keys), keys, "left_anti")
-    writer = new_rows.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Range-partition on (partition column, key) before a partitioned append: each task
+        # then covers a contiguous run of dates and writes few files, and a date holding a
+        # large share of the rows is split across tasks instead of landing in one.
+        new_rows = new_rows.repartitionByRange(*partition_by, *keys)
+        writer = new_rows.write.mode("append").partitionBy(*partition_by)
+    else:
+        writer = new_rows.write.mode("append")
     writer.parquet(path)
     return new_rows
 

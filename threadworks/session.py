@@ -47,6 +47,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Reliable checkpoint into the shared checkpoint folder; survives lost executors."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The plan runs once (a DataFrame checkpoint would run it a second time to save it),
+    the result survives lost executors, and later plans start from the stored table.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "state")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
