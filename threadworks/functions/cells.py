@@ -6,20 +6,15 @@ JSON. Bodies contain braces, brackets, commas and quotes, so records are cut wit
 quote-aware pattern rather than at every ``}``, and each record is decoded on its own:
 a bad record never takes its neighbours with it.
 
-The split and almost all decoding run in the JVM (``regexp_extract_all`` and
-``from_json`` with single quotes allowed). Only records that carry an eight-digit
-``\\U`` escape or a bare ``None`` go to a vectorised pandas UDF built on the standard
-library's literal parser, because JSON has no spelling for either.
+Everything runs in the JVM. A record is cut into quoted strings and the text between
+them; outside strings a bare ``None`` becomes ``null``, inside strings the Python-only
+escapes become JSON ones (``\\xNN`` to ``\\u00NN``, ``\\UNNNNNNNN`` to a UTF-16 surrogate
+pair computed with ``conv``), and ``from_json`` with single quotes allowed decodes the
+result. Whatever it still cannot parse is marked undecodable.
 """
 
 from __future__ import annotations
 
-import ast
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,14 +29,15 @@ RECORD_PATTERN = r"""\{(?:[^{}'"]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")*+
 CHAINED_RECORDS = r"(?s)\G[\s\[,]*(" + RECORD_PATTERN + ")"
 # What may remain once the records are taken: separators and the closing bracket.
 CLEAN_TAIL = r"^[\s\[,]*\]?\s*$"
-# A two-digit hex escape not itself escaped, rewritten to the JSON four-digit form.
-HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
-NEEDS_PYTHON = r"\\U[0-9a-fA-F]{8}|\bNone\b"
+# A record's tokens: a quoted string (either quote, backslash escapes), or a run of text
+# outside strings.
+RECORD_TOKEN = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++"""
+# Pieces of a quoted string: an eight- or two-digit escape, any other escape, plain text.
+STRING_PIECE = r"(?s)\\U[0-9a-fA-F]{8}|\\x[0-9a-fA-F]{2}|\\.|[^\\]++|\\"
 
 CORRUPT = "_corrupt"
 _JSON_SCHEMA = T.StructType(COMMENT_RECORD.fields + [T.StructField(CORRUPT, T.StringType(), True)])
 RECORD_FIELDS = [f.name for f in COMMENT_RECORD.fields]
-DECODED = T.StructType([T.StructField("ok", T.BooleanType(), True)] + COMMENT_RECORD.fields)
 
 
 def split_records(cell) -> Column:
@@ -57,61 +53,45 @@ def has_cut_tail(cell) -> Column:
     return ~rest.rlike(CLEAN_TAIL)
 
 
+def _u4(code: Column) -> Column:
+    return F.concat(F.lit("\\u"), F.lpad(F.lower(F.hex(code)), 4, "0"))
+
+
+def _json_escape(piece: Column) -> Column:
+    """One piece of a quoted string, with a Python-only escape rewritten as JSON."""
+    cp = F.conv(F.substring(piece, 3, 8), 16, 10).cast("long")
+    astral = cp - F.lit(0x10000)
+    pair = F.concat(
+        _u4(F.lit(0xD800) + F.shiftright(astral, 10)),
+        _u4(F.lit(0xDC00) + astral.bitwiseAND(F.lit(0x3FF))),
+    )
+    eight = F.when(cp < 0x10000, _u4(cp)).when(cp <= 0x10FFFF, pair).otherwise(piece)
+    return (
+        F.when(piece.startswith("\\U"), eight)
+        .when(piece.startswith("\\x"), F.concat(F.lit("\\u00"), F.substring(piece, 3, 2)))
+        .otherwise(piece)
+    )
+
+
+def as_json_record(text: Column) -> Column:
+    """A Python-literal record rewritten so the JSON reader decodes it to the same values."""
+    tokens = F.regexp_extract_all(text, F.lit(RECORD_TOKEN), 0)
+    fixed = F.transform(
+        tokens,
+        lambda t: F.when(
+            t.startswith("'") | t.startswith('"'),
+            F.array_join(F.transform(F.regexp_extract_all(t, F.lit(STRING_PIECE), 0), _json_escape), ""),
+        ).otherwise(F.regexp_replace(t, r"\bNone\b", "null")),
+    )
+    return F.array_join(fixed, "")
+
+
 def _decode_jvm(text: Column) -> Column:
-    rewritten = F.regexp_replace(text, F.lit(HEX_ESCAPE), F.lit(r"$1\\u00$2"))
-    s = F.from_json(rewritten, _JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    s = F.from_json(as_json_record(text), _JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     ok = s[CORRUPT].isNull()
     return F.struct(ok.alias("ok"), *[F.when(ok, s[f]).alias(f) for f in RECORD_FIELDS])
 
 
-def _decode_one(text):
-    """Decode one record with the standard library; None when it is not a valid record."""
-    if text is None:
-        return None
-    try:
-        value = ast.literal_eval(text)
-    except (ValueError, SyntaxError, MemoryError, RecursionError, TypeError):
-        try:
-            value = json.loads(text)
-        except ValueError:
-            return None
-    if not isinstance(value, dict):
-        return None
-    out = {}
-    for f in RECORD_FIELDS:
-        v = value.get(f)
-        if f == "upvotes":
-            if v is not None and (isinstance(v, bool) or not isinstance(v, int)):
-                return None
-        elif v is not None and not isinstance(v, str):
-            if isinstance(v, (int, float)) and not isinstance(v, bool):
-                v = str(v)
-            else:
-                return None
-        out[f] = v
-    return out
-
-
-# Ship this module's decoder to Python workers by value, so executors need not have
-# the package installed for the fallback path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@F.pandas_udf(DECODED)
-def decode_python_records(texts: pd.Series) -> pd.DataFrame:
-    """Vectorised fallback decoder for records JSON cannot express."""
-    rows = []
-    for t in texts:
-        d = _decode_one(t)
-        if d is None:
-            rows.append({"ok": False, **{f: None for f in RECORD_FIELDS}})
-        else:
-            rows.append({"ok": True, **d})
-    frame = pd.DataFrame(rows, columns=["ok", *RECORD_FIELDS])
-    frame["upvotes"] = frame["upvotes"].astype("Int64")
-    return frame
-
-
 def decode_cells(rows: DataFrame, cell: str = "comments", keep=("id",)) -> DataFrame:
     """One row per record of every cell: ``keep`` columns, ``pos`` (0-based), ``ok`` and the six fields.
 
@@ -122,18 +102,13 @@ def decode_cells(rows: DataFrame, cell: str = "comments", keep=("id",)) -> DataF
     records = rows.select(*keep, split_records(cell).alias("recs"), has_cut_tail(cell).alias("cut"))
     exploded = records.select(*keep, F.posexplode("recs").alias("pos", "text"))
     tails = records.where("cut").select(*keep, F.size("recs").alias("pos"), F.lit(None).cast("string").alias("text"))
-    # The split runs once; the three decoding paths below read the stored records.
-    texts = cut_lineage(exploded.unionByName(tails))
-    jvm = texts.where(F.col("text").isNotNull() & ~F.col("text").rlike(NEEDS_PYTHON)).select(
-        *keep, "pos", _decode_jvm(F.col("text")).alias("d")
-    )
-    py = texts.where(F.col("text").isNotNull() & F.col("text").rlike(NEEDS_PYTHON)).select(
-        *keep, "pos", decode_python_records(F.col("text")).alias("d")
-    )
-    cut = texts.where(F.col("text").isNull()).select(
-        *keep, "pos", F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in COMMENT_RECORD.fields]).alias("d")
+    texts = exploded.unionByName(tails)
+    failed = F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in COMMENT_RECORD.fields])
+    decoded = texts.select(
+        *keep, "pos", F.when(F.col("text").isNull(), failed).otherwise(_decode_jvm(F.col("text"))).alias("d")
     )
-    return cut_lineage(jvm.unionByName(py).unionByName(cut).select(
+    # Stored once: rejects, comments and authors all read the decoded records.
+    return cut_lineage(decoded.select(
         *keep, F.col("pos").cast("int").alias("pos"), "d.ok", *[F.col(f"d.{f}").alias(f) for f in RECORD_FIELDS]
     ))
 
