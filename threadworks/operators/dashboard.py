@@ -117,10 +117,16 @@ def top_answerers(comments: DataFrame, authors: DataFrame, start, end, k: int =
     )
     w = Window.orderBy(F.desc("comments"), F.asc("author_id"))
     top = _top_k(counts, w, k)
-    # At most k rows: joining them to authors is a broadcast of a bounded side.
-    names = authors.select("author_id", "username").dropDuplicates(["author_id"])
+    # The top list has at most k rows, so it is the side that is broadcast: first to cut
+    # the authors table down to those ids, then to attach the names.
+    names = (
+        authors.select("author_id", "username")
+        .join(F.broadcast(top.select("author_id")), "author_id", "left_semi")
+        .groupBy("author_id")
+        .agg(F.first("username", ignorenulls=True).alias("username"))
+    )
     return (
-        F.broadcast(top).join(names, "author_id", "left")
+        top.join(F.broadcast(names), "author_id", "left")
         .select("rank", "author_id", "username", "comments")
     )
 
