@@ -268,3 +268,25 @@ def test_jdbc_export_twice_adds_nothing(spark, sf001):
     jdbc.export_if_absent(posts, url, "POSTS", "post_id")
     back = jdbc.export_if_absent(posts, url, "POSTS", "post_id")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, posts.collect()), key=str)
+
+
+def test_export_readers_and_day_file_listing(spark, sf001):
+    from threadworks.sources import exports
+
+    folder = _work()
+    src = spark.read.parquet(f"{sf001}/source_posts.parquet")
+    src.write.json(f"{folder}/posts")
+    back = exports.read_source_posts(spark, f"{folder}/posts", "askplainly")
+    assert back.count() == src.where(F.col("community") == "askplainly").count()
+    sc = spark.read.parquet(f"{sf001}/source_comments.parquet")
+    sc.write.json(f"{folder}/comments")
+    assert exports.read_source_comments(spark, f"{folder}/comments").count() == sc.count()
+
+    stage = _work()
+    tree = resolved_comment_tree(sc, src)
+    rows, _ = extract_day(src, sc, tree, "2025-01-03")
+    daily_run.stage_extract(rows, stage, "2025-01-03")
+    listing = {r.ds: r for r in staging.staged_day_files(spark, stage, "2025-01-02", "2025-01-04").collect()}
+    assert [listing[d].present for d in sorted(listing)] == [False, True, False]
+    assert listing[dt.date(2025, 1, 3)].bytes > 0
+    assert staging.staged_day_files(spark, os.path.join(stage, "nothing"), "2025-01-02", "2025-01-02").first().present is False

@@ -143,3 +143,36 @@ def read_days_csv(spark: SparkSession, root: str, with_position: bool = False) -
     if with_position:
         return df.select("ds", F.monotonically_increasing_id().alias("row_num"), *[f.name for f in STAGED_CSV.fields])
     return df.select(*[f.name for f in STAGED_CSV.fields])
+
+
+def staged_day_files(spark: SparkSession, root: str, start, end) -> DataFrame:
+    """For each date of ``[start, end]``: whether its day folder holds files, how many and their bytes.
+
+    Lists the files of ``<root>/ds=*`` with the binary-file source selecting only path
+    and length, so file contents are never read.
+    """
+    s, e = as_date(start), as_date(end)
+    try:
+        files = (
+            spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{root.rstrip('/')}/ds=*")
+            .select("path", "length")
+        )
+        per_day = (
+            files.select(F.to_date(F.regexp_extract("path", r"/ds=(\d{4}-\d{2}-\d{2})/", 1)).alias("ds"), "length")
+            .groupBy("ds")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        )
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        per_day = None
+    days = date_range(spark, s, e, "ds")
+    zero = F.lit(0).cast("long")
+    if per_day is None:
+        return days.select("ds", F.lit(False).alias("present"), zero.alias("files"), zero.alias("bytes"))
+    return days.join(per_day, "ds", "left").select(
+        "ds",
+        F.coalesce(F.col("files") > 0, F.lit(False)).alias("present"),
+        F.coalesce("files", zero).alias("files"),
+        F.coalesce("bytes", zero).alias("bytes"),
+    )
