@@ -12,18 +12,19 @@ Plan, all in DataFrame operations:
 2. Distinct sets get MinHash signatures (``xxhash64`` with one seed per hash function,
    min over the set's words) cut into bands; sets sharing a band value are candidates.
    With 20 bands of 4 rows a pair at Jaccard 0.8 shares a band with probability 0.99997.
-3. Inside a band bucket, members are ordered by their earliest post, and each member is
-   compared only with the bucket's earliest members and its nearest predecessors, never
-   all pairs; a hot bucket therefore costs linear work. Candidates are verified
-   exactly, and each set keeps its earliest verified earlier partner.
+3. Each member of a band bucket is compared with the bucket's few earliest members
+   (found by repeated partial ``min`` aggregates), never with all other members, so a
+   hot bucket costs linear work and never has to sit in one task. Candidates are
+   verified exactly, and each set keeps its earliest verified earlier partner.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadworks.operators.engagement import WORD_PATTERN
+from threadworks.session import cut_lineage
 
 THRESHOLD = 0.8
 
@@ -43,7 +44,7 @@ def _jaccard(a, b):
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def near_duplicate_questions(posts: DataFrame, bands: int = 20, rows: int = 4, neighbours: int = 3) -> DataFrame:
+def near_duplicate_questions(posts: DataFrame, bands: int = 20, rows: int = 4, neighbours: int = 5) -> DataFrame:
     """One row per post with an earlier near-duplicate: ``post_id``, ``duplicate_of``, ``jaccard``."""
     sets = title_word_sets(posts)
     first_key = F.struct("created_at", "post_id")
@@ -64,28 +65,30 @@ def near_duplicate_questions(posts: DataFrame, bands: int = 20, rows: int = 4, n
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)),
     )
-    buckets = (
+    buckets = cut_lineage(
         groups.select("words", "first", signature.alias("sig"))
         .select("words", "first", F.posexplode(band_keys).alias("band", "bucket"))
     )
-    order = Window.partitionBy("band", "bucket").orderBy("first")
-    ranked = buckets.select(
-        "words", "first", "band", "bucket",
-        F.row_number().over(order).alias("rn"),
-        *[F.lag(F.struct("words", "first"), j).over(order).alias(f"prev{j}") for j in range(1, neighbours + 1)],
-    )
-    heads = ranked.where(F.col("rn") <= neighbours).select(
-        "band", "bucket", F.col("words").alias("h_words"), F.col("first").alias("h_first")
-    )
-    via_heads = ranked.join(heads, ["band", "bucket"]).select(
-        "words", "first", F.col("h_words").alias("o_words"), F.col("h_first").alias("o_first")
-    )
-    via_prev = ranked.select(
-        "words", "first",
-        F.explode(F.array(*[F.col(f"prev{j}") for j in range(1, neighbours + 1)])).alias("o"),
-    ).select("words", "first", F.col("o.words").alias("o_words"), F.col("o.first").alias("o_first"))
+    # The earliest few members of every bucket, found by repeated partial ``min``
+    # aggregates (no window, so a bucket holding a large share of the sets never has
+    # to sit in one task); every member is compared with its buckets' heads.
+    heads = []
+    remaining = buckets
+    for level in range(neighbours):
+        head = cut_lineage(remaining.groupBy("band", "bucket").agg(F.min(F.struct("first", "words")).alias("h")))
+        heads.append(head)
+        if level + 1 < neighbours:
+            remaining = cut_lineage(
+                remaining.join(head, ["band", "bucket"]).where(F.col("first") != F.col("h.first")).drop("h")
+            )
+    via_heads = None
+    for head in heads:
+        pairs = buckets.join(head, ["band", "bucket"]).select(
+            "words", "first", F.col("h.words").alias("o_words"), F.col("h.first").alias("o_first")
+        )
+        via_heads = pairs if via_heads is None else via_heads.unionByName(pairs)
     candidates = (
-        via_heads.unionByName(via_prev)
+        via_heads
         .where(F.col("o_first").isNotNull() & (F.col("o_first") < F.col("first")))
         .withColumn("jaccard", _jaccard(F.col("words"), F.col("o_words")))
         .where(F.col("jaccard") >= THRESHOLD)
