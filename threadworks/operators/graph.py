@@ -97,18 +97,21 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, b
     x = base.select("v", F.lit(1.0 / n).alias("x"))
     rounds = 0
     while rounds < max_rounds:
-        cur = x
+        # Each round reads the previous one once (through the edge join) and joins onto
+        # the fixed node list, so a block's plan grows linearly with its rounds.
+        cur = prev = x
         for _ in range(block):
+            prev = cur
             incoming = (
                 trans.join(cur.select(F.col("v").alias("u"), "x"), "u")
                 .groupBy("v")
                 .agg(F.sum(F.col("x") * F.col("p")).alias("inc"))
             )
-            cur = cur.select("v", F.col("x").alias("old")).join(incoming, "v", "left").select(
-                "v", "old", (F.lit(teleport) + damping * F.coalesce("inc", F.lit(0.0))).alias("x")
+            cur = base.join(incoming, "v", "left").select(
+                "v", (F.lit(teleport) + damping * F.coalesce("inc", F.lit(0.0))).alias("x")
             )
         rounds += block
-        stored = cut_lineage(cur)
+        stored = cut_lineage(cur.join(prev.select("v", F.col("x").alias("old")), "v"))
         delta = stored.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
         x = stored.select("v", "x")
         if delta is None or delta < tol:
