@@ -30,10 +30,20 @@ def _sorted_map(key: str, value: str):
 
 
 def kpi_daily(
-    posts: DataFrame, comments: DataFrame, ds=None, top_k: int = 5, dates=None, as_loaded_daily: bool = False
+    posts: DataFrame,
+    comments: DataFrame,
+    ds=None,
+    top_k: int = 5,
+    dates=None,
+    as_loaded_daily: bool = False,
+    rank_comments: DataFrame | None = None,
 ) -> DataFrame:
     """KPI rows for every date (``ds=None``), for the single UTC date ``ds``, or for a list of ``dates``.
 
+    ``rank_comments`` may supply the comments used for ranking authors when the caller
+    can read them more cheaply (a date-partitioned table read with partition pruning);
+    by default it is ``comments``.
+
     ``as_loaded_daily`` gives each date's row as a daily load computes it right after
     that date's posts were loaded: the ranking of date ``d`` then only sees comments on
     posts created on or before ``d`` (later posts, and their comments, were not loaded yet).
@@ -43,7 +53,7 @@ def kpi_daily(
     """
     p = posts.select("post_id", "category", "upvotes", "num_comments", "created_at")
     c = comments.select("post_id", "author_id", "created_at")
-    rank_src = c
+    rank_src = c if rank_comments is None else rank_comments.select("post_id", "author_id", "created_at")
     if as_loaded_daily:
         loaded = p.select("post_id", date_of("created_at").alias("_pd"))
         rank_src = c.join(loaded, "post_id").where(F.col("_pd") <= date_of("created_at")).drop("_pd")

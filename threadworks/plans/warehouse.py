@@ -131,9 +131,22 @@ def normalize_day(spark: SparkSession, wh: Warehouse, ds) -> DataFrame:
 
 
 def write_kpis_day(spark: SparkSession, wh: Warehouse, ds) -> None:
-    """Recompute the KPI row of ``ds`` from the stored tables and replace that date's stored row."""
-    row = kpi.kpi_daily(read_posts(spark, wh), read_comments(spark, wh), ds)
-    overwrite_partition(row, wh.kpis, "kpi_date", as_date(ds).isoformat())
+    """Recompute the KPI row of ``ds`` from the stored tables and replace that date's stored row.
+
+    Posts come from the ``post_date=ds`` partition only and ranked comments from the
+    ``comment_date=ds`` partition only; comments on the day's posts (any date) are a
+    three-column scan semi-joined to the day's post ids.
+    """
+    day = as_date(ds)
+    posts = _read(spark, wh.posts, POSTS_STORED).where(F.col("post_date") == F.lit(day))
+    stored_comments = _read(spark, wh.comments, COMMENTS_STORED)
+    row = kpi.kpi_daily(
+        posts.select(*[f.name for f in POSTS.fields]),
+        stored_comments.select(*[f.name for f in COMMENTS.fields]),
+        day,
+        rank_comments=stored_comments.where(F.col("comment_date") == F.lit(day)),
+    )
+    overwrite_partition(row, wh.kpis, "kpi_date", day.isoformat())
 
 
 def replace_kpi_dates(
