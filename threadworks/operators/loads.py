@@ -45,7 +45,14 @@ def insert_if_absent(
     spark = batch.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
     stored = read_stored(spark, path, batch.schema)
-    new_rows = batch if stored is None else batch.join(stored.select(*keys), keys, "left_anti")
+    if stored is None:
+        new_rows = batch
+    else:
+        # Stored keys are first semi-joined to the batch's keys: a daily batch is small,
+        # so Spark can broadcast it (by its measured size) and the stored key column is
+        # only scanned and probed, not shuffled; the anti-join then meets the few matches.
+        present = stored.select(*keys).join(batch.select(*keys), keys, "left_semi")
+        new_rows = batch.join(present, keys, "left_anti")
     if partition_by:
         # Range-partition on (partition column, key) before a partitioned append: each task
         # then covers a contiguous run of dates and writes few files, and a date holding a
