@@ -36,62 +36,76 @@ def _pc(spark: SparkSession, root: str):
 # Daily KPI row and its building blocks.
 
 def kpi_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPI rows over the whole history, with the original query's join filtering and weighting."""
     posts, comments = _pc(spark, root)
     return kpi.kpi_daily(posts, comments).orderBy("kpi_date")
 
 
 def category_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per UTC creation date and category; a missing category is its own group."""
     return daily.category_daily_counts(read_table(spark, root, "posts"))
 
 
 def first_comment_per_post(spark: SparkSession, root: str) -> DataFrame:
+    """For every answered post: first comment time, delay in seconds, stored and reported counts."""
     return daily.first_comment_per_post(*_pc(spark, root))
 
 
 def author_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Comments per known author and UTC comment date, on any post."""
     return daily.author_daily_counts(read_table(spark, root, "comments"))
 
 
 def top_commenters_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC date, known authors ranked top 5 by comments written that day, ties included."""
     return daily.top_commenters_daily(read_table(spark, root, "comments"))
 
 
 def daily_post_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per post date: reported comment total, distinct posts and mean upvotes."""
     return daily.daily_post_totals(read_table(spark, root, "posts"))
 
 
 # Dashboard metrics over the selected range.
 
 def total_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts created in the selected date range."""
     return dashboard.total_posts(read_table(spark, root, "posts"), RANGE_START, RANGE_END)
 
 
 def post_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per day of the selected range, zero on days without posts."""
     return dashboard.post_frequency(read_table(spark, root, "posts"), RANGE_START, RANGE_END)
 
 
 def upvotes_per_post(spark: SparkSession, root: str) -> DataFrame:
+    """Mean upvotes over posts of the selected range (base rows)."""
     return dashboard.upvotes_per_post(read_table(spark, root, "posts"), RANGE_START, RANGE_END)
 
 
 def most_common_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 categories with most posts in the selected range, ranked."""
     return dashboard.most_common_topics(read_table(spark, root, "posts"), RANGE_START, RANGE_END)
 
 
 def comment_to_post_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Reported and stored comments per post over the selected range."""
     return dashboard.comment_to_post_ratio(*_pc(spark, root), RANGE_START, RANGE_END)
 
 
 def top_answerers(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 known authors with most comments in the selected range, with user names."""
     comments, authors = read_tables(spark, root, "comments", "authors")
     return dashboard.top_answerers(comments, authors, RANGE_START, RANGE_END)
 
 
 def time_to_first_comment(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted mean delay to the first comment over answered posts of the range."""
     return dashboard.time_to_first_comment(*_pc(spark, root), RANGE_START, RANGE_END)
 
 
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
+    """All seven dashboard metrics of the selected range in one row."""
     posts, comments, authors = read_tables(spark, root, "posts", "comments", "authors")
     return dashboard.dashboard_summary(posts, comments, authors, RANGE_START, RANGE_END)
 
@@ -99,71 +113,88 @@ def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
 # Engagement analytics.
 
 def post_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per post: stored comments, distinct commenters, first-comment delay, poster replies, count gap."""
     return engagement.post_engagement(*_pc(spark, root))
 
 
 def unanswered_posts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per post date: posts without any stored comment, and their share."""
     return engagement.unanswered_posts_daily(*_pc(spark, root))
 
 
 def hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and comments by UTC hour of day, 24 rows."""
     return engagement.hourly_activity(*_pc(spark, root))
 
 
 def daily_active_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC date: distinct known posters, commenters and both."""
     return engagement.daily_active_authors(*_pc(spark, root))
 
 
 def new_authors_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC date: known authors active for the first time, and those who posted that day."""
     return engagement.new_authors_daily(*_pc(spark, root))
 
 
 def late_comment_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Comments by whole days between their post's date and their own."""
     return engagement.late_comment_lag(*_pc(spark, root))
 
 
 def author_activity(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per author id: counts, first and last activity, name and account date."""
     return engagement.author_activity(*read_tables(spark, root, "posts", "comments", "authors"))
 
 
 def op_reply_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per post date: how often the asker comments under their own post."""
     return engagement.op_reply_rate_daily(*_pc(spark, root))
 
 
 def comment_length_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per comment date: volume and length (code points) of comment text."""
     return engagement.comment_length_daily(read_table(spark, root, "comments"))
 
 
 def answer_latency_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: answered share and mean first-comment delay."""
     return engagement.answer_latency_by_category(*_pc(spark, root))
 
 
 def top_answerers_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, the 5 known authors with most comments on its posts."""
     return engagement.top_answerers_by_category(*_pc(spark, root))
 
 
 def returning_commenters_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per Monday-based week: known commenters, and those active the week before too."""
     return engagement.returning_commenters_weekly(read_table(spark, root, "comments"))
 
 
 def top_posts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC post date, the 10 most upvoted posts."""
     return engagement.top_posts_daily(read_table(spark, root, "posts"))
 
 
 def trending_title_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC post date, the 10 title words used by most posts."""
     return engagement.trending_title_terms(read_table(spark, root, "posts"))
 
 
 def topic_trend_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily posts per category with a trailing seven-day total, zero-filled."""
     return engagement.topic_trend_daily(read_table(spark, root, "posts"))
 
 
 def account_age_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and mean upvotes by the asking account's age at posting time."""
     posts, authors = read_tables(spark, root, "posts", "authors")
     return engagement.account_age_buckets(posts, authors)
 
 
 def warehouse_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking each of seven cross-table rules of the warehouse."""
     return engagement.warehouse_integrity(*read_tables(spark, root, "posts", "comments", "authors"))
 
 
@@ -178,43 +209,53 @@ def _tree(spark: SparkSession, root: str):
 
 
 def latest_post_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The latest snapshot of every exported post id, with its snapshot count."""
     return source_posts.latest_post_snapshots(read_table(spark, root, "source_posts"))
 
 
 def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Score and reported count at the first and last retrieval of re-fetched posts."""
     return source_posts.score_drift(read_table(spark, root, "source_posts"))
 
 
 def newest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 newest posts of the main community, as a newest-first listing shows them."""
     return source_posts.newest_posts(read_table(spark, root, "source_posts"), DEFAULT_COMMUNITY)
 
 
 def flatten_comment_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every exported comment resolved to its root post, parent comment and depth."""
     return comment_tree.flatten_comment_tree(_tree(spark, root)[0])
 
 
 def source_comment_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Exported comments whose reply chain never reaches a known post, with the reason."""
     return comment_tree.source_comment_orphans(_tree(spark, root)[0])
 
 
 def thread_depth_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per exported post: size, top-level count, depth, authors and last time of its reply tree."""
     return comment_tree.thread_depth_stats(*_tree(spark, root))
 
 
 def reply_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Who replies to whom: reply counts and last reply time per author pair."""
     return comment_tree.reply_pairs(*_tree(spark, root))
 
 
 def community_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and UTC day: posts, mean score, comments and distinct commenters."""
     tree, sp = _tree(spark, root)
     return source_posts.community_daily_summary(sp, comment_tree.flat_comment_events(tree))
 
 
 def reply_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Authors grouped into connected reply communities, with the community size."""
     return graph.connected_components(comment_tree.reply_pairs(*_tree(spark, root)))
 
 
 def author_reply_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank influence of every author in the weighted reply graph."""
     return graph.pagerank(comment_tree.reply_pairs(*_tree(spark, root)))
 
 
@@ -251,10 +292,12 @@ def stage_day_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_days_report(spark: SparkSession, root: str) -> DataFrame:
+    """For each date of the range: whether its staged day file exists, its rows and posts."""
     return staging.staged_days_report(_staged(spark, root), RANGE_START, RANGE_END)
 
 
 def staged_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Post ids staged more than once: where, how often, and whether the copies differ."""
     return staging.staged_duplicates(_staged(spark, root))
 
 
@@ -266,16 +309,19 @@ def validate_staged_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_staged_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table after landing every staged day file, first row of each post winning."""
     wh = _wh(spark, "land")
     warehouse.land_staged(_staged(spark, root), wh)
     return warehouse.read_raw(spark, wh).select(*normalize.RAW_COLUMNS)
 
 
 def decode_comment_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of every landed comments cell, decoded, with its place in the cell."""
     return normalize.decode_comment_cells(normalize.land_rows(_staged(spark, root)))
 
 
 def comment_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Comment records (and empty cells) that normalising cannot load, with one reason each."""
     return normalize.comment_rejects(normalize.land_rows(_staged(spark, root)))
 
 
@@ -292,14 +338,17 @@ def normalize_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse posts table built from all landed rows."""
     return warehouse.read_posts(spark, _built(spark, root))
 
 
 def build_warehouse_comments(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse comments table built from all landed comment cells."""
     return warehouse.read_comments(spark, _built(spark, root))
 
 
 def build_warehouse_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse authors table built from all landed posters and commenters."""
     return warehouse.read_authors(spark, _built(spark, root))
 
 
@@ -324,6 +373,7 @@ def run_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_tables_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse posts copied into an embedded database over JDBC (insert-if-absent), read back."""
     url = jdbc.embedded_derby_url(fresh_dir(spark, "jdbc"))
     return jdbc.export_if_absent(read_table(spark, root, "posts"), url, "POSTS", "post_id")
 
@@ -331,16 +381,19 @@ def export_tables_jdbc(spark: SparkSession, root: str) -> DataFrame:
 # Streams over the tables as they arrive.
 
 def stream_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running per-post comment counts from the comment stream, read back after the run."""
     work = fresh_dir(spark, "comment-counts")
     return incremental.stream_comment_counts(spark, table_path(root, "comments"), f"{work}/out", f"{work}/checkpoint")
 
 
 def stream_hourly_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Comments per UTC hour from the comment stream, none dropped as late."""
     work = fresh_dir(spark, "hourly-counts")
     return incremental.stream_hourly_comment_counts(spark, table_path(root, "comments"), f"{work}/out", f"{work}/checkpoint")
 
 
 def stream_dedup_source_comments(spark: SparkSession, root: str) -> DataFrame:
+    """The exported comment stream with each comment id emitted once."""
     work = fresh_dir(spark, "dedup-comments")
     return incremental.stream_dedup_source_comments(
         spark, table_path(root, "source_comments"), f"{work}/out", f"{work}/checkpoint"
@@ -348,6 +401,7 @@ def stream_dedup_source_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """KPI rows kept current while posts and comments stream in; the stored table after the run."""
     work = fresh_dir(spark, "kpi-refresh")
     return incremental.stream_kpi_refresh(
         spark, table_path(root, "posts"), table_path(root, "comments"), f"{work}/tables", f"{work}/checkpoint"
@@ -366,20 +420,25 @@ def _dates(start, end):
 # Approximate aggregates, near-duplicate titles and category prediction.
 
 def approx_distinct_commenters_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct known commenters per UTC date (HyperLogLog++)."""
     return approx.approx_distinct_commenters_daily(read_table(spark, root, "comments"))
 
 
 def approx_first_comment_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile first-comment delay per post date."""
     return approx.approx_first_comment_delay_quantiles(*_pc(spark, root))
 
 
 def approx_top_answerers(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter commenters (at least 1% of comments) with approximate counts."""
     return approx.approx_top_answerers(read_table(spark, root, "comments"))
 
 
 def near_duplicate_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Posts whose title repeats an earlier post's title (Jaccard at least 0.8)."""
     return similar.near_duplicate_questions(read_table(spark, root, "posts"))
 
 
 def predict_missing_category(spark: SparkSession, root: str) -> DataFrame:
+    """A predicted category for every post without one."""
     return classify.predict_missing_category(read_table(spark, root, "posts"))
