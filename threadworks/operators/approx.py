@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from threadworks.functions.dates import date_of, known_author
 from threadworks.operators.daily import first_comment_per_post
-from threadworks.session import cut_lineage
+from threadworks.session import AlternatingState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -100,12 +100,13 @@ def _merge_group(k: int):
 def misra_gries(ids: DataFrame, k: int = 1000, fan_in: int = 32) -> DataFrame:
     """Merged Misra-Gries summary of column ``author_id``: ``(author_id, cnt)`` plus one row with the total ``n``."""
     summaries = ids.select("author_id").mapInPandas(_partition_summaries(k), SUMMARY_SCHEMA)
-    summaries = cut_lineage(summaries.withColumn("grp", F.spark_partition_id().cast("long")))
+    levels = AlternatingState(ids.sparkSession, "summaries")
+    summaries = levels.store(summaries.withColumn("grp", F.spark_partition_id().cast("long")))
     groups = summaries.select("grp").distinct().count()
     while True:
         groups = max(1, -(-groups // fan_in))
         summaries = summaries.withColumn("grp", F.floor(F.col("grp") / fan_in).cast("long"))
-        summaries = cut_lineage(summaries.groupBy("grp").applyInPandas(_merge_group(k), SUMMARY_SCHEMA))
+        summaries = levels.store(summaries.groupBy("grp").applyInPandas(_merge_group(k), SUMMARY_SCHEMA))
         if groups == 1:
             return summaries
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from threadworks.functions.dates import epoch_to_ts
 from threadworks.operators.source_posts import latest_post_snapshots
-from threadworks.session import cut_lineage
+from threadworks.session import AlternatingState, cut_lineage
 
 SOURCE_COMMENT_COLUMNS = ("id", "parent_id", "author", "body", "created_utc", "score")
 
@@ -58,7 +58,8 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(is_post, F.lit("post")).when(~is_reply | pid.isNull(), F.lit("bad_parent")).alias("kind"),
         F.when(is_post, rest).when(~is_reply | pid.isNull(), pid).alias("value"),
     )
-    state = cut_lineage(state)
+    rounds = AlternatingState(nodes.sparkSession, "chains")
+    state = rounds.store(state)
     open_rows = state.where(F.col("kind").isNull()).count()
     for _ in range(max_rounds):
         if open_rows == 0:
@@ -79,7 +80,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                 F.when(found, F.col("a_value")).otherwise(F.concat(F.lit("c_"), F.col("ptr"))).alias("value"),
             )
         )
-        state = cut_lineage(state.where(F.col("kind").isNotNull()).unionByName(stepped))
+        state = rounds.store(state.where(F.col("kind").isNotNull()).unionByName(stepped))
         still_open = state.where(F.col("kind").isNull()).count()
         if still_open == open_rows:
             break

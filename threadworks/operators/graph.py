@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadworks.session import cut_lineage
+from threadworks.session import AlternatingState, cut_lineage
 
 
 def _nodes(pairs: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
     und = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     und = und.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = cut_lineage(_nodes(pairs).select("v", F.col("v").alias("label")))
+    rounds = AlternatingState(pairs.sparkSession, "components")
+    labels = rounds.store(_nodes(pairs).select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
         from_neighbours = (
             und.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
@@ -53,7 +54,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         jumped = proposed.join(
             proposed.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new_labels = cut_lineage(jumped)
+        new_labels = rounds.store(jumped)
         changed = (
             new_labels.join(labels.select("v", F.col("label").alias("old")), "v")
             .where(F.col("label") != F.col("old"))
@@ -95,6 +96,7 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, b
     # delta * d / (1 - d); this bound keeps each value within rel_error of its limit.
     tol = rel_error * teleport * (1.0 - damping) / damping
     x = base.select("v", F.lit(1.0 / n).alias("x"))
+    blocks = AlternatingState(pairs.sparkSession, "pagerank")
     rounds = 0
     while rounds < max_rounds:
         # Each round reads the previous one once (through the edge join) and joins onto
@@ -111,7 +113,7 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, b
                 "v", (F.lit(teleport) + damping * F.coalesce("inc", F.lit(0.0))).alias("x")
             )
         rounds += block
-        stored = cut_lineage(cur.join(prev.select("v", F.col("x").alias("old")), "v"))
+        stored = blocks.store(cur.join(prev.select("v", F.col("x").alias("old")), "v"))
         delta = stored.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
         x = stored.select("v", "x")
         if delta is None or delta < tol:

@@ -56,3 +56,23 @@ def cut_lineage(df):
     path = fresh_dir(spark, "state")
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class AlternatingState:
+    """Two folders an iterative job stores its state in by turns.
+
+    Round ``k`` writes the folder round ``k - 2`` used, so an iteration of any length
+    keeps at most two states on storage. A round reads only the latest state, which
+    lives in the other folder, so nothing being read is overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        base = fresh_dir(spark, name)
+        self._paths = (f"{base}/a", f"{base}/b")
+        self._turn = 0
+
+    def store(self, df):
+        path = self._paths[self._turn % 2]
+        self._turn += 1
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
