@@ -1,7 +1,7 @@
-"""The daily KPI row of the forum dashboard, as the original KPI query computes it.
+"""The daily KPI row of the forum dashboard, with the KPI query's join semantics kept exactly.
 
 For UTC date ``d``: ``P`` = posts created on ``d``; ``T`` = known authors whose comments
-dated ``d`` (on any post) rank at most 5, ties sharing a rank. The original query joins
+dated ``d`` (on any post) rank at most 5, ties sharing a rank. The KPI query joins
 posts to category counts, day totals, first-comment times, all comments and ``T``; the
 inner joins leave one *surviving row* per (post in ``P`` with a category, comment on it,
 of any date, by an author in ``T``). Four measures are taken over those rows, so they are

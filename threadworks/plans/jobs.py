@@ -36,7 +36,7 @@ def _pc(spark: SparkSession, root: str):
 # Daily KPI row and its building blocks.
 
 def kpi_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily KPI rows over the whole history, with the original query's join filtering and weighting."""
+    """Daily KPI rows over the whole history, with the KPI query's join filtering and weighting."""
     posts, comments = _pc(spark, root)
     return kpi.kpi_daily(posts, comments).orderBy("kpi_date")
 

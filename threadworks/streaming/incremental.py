@@ -13,7 +13,7 @@ Sinks are exactly-once:
   batch replaces its own folder, and readers take the newest version of each key.
 * Warehouse loads inside ``foreachBatch`` are insert-if-absent, so replays add nothing.
 
-No watermark is used where the contract forbids dropping late rows; that state is
+No watermark is used where every late row must still count; that state is
 bounded by keys (posts, hours, ids), not by rows, and a RocksDB state store keeps it
 on local disk instead of executor memory.
 """
