@@ -54,3 +54,31 @@ def test_matches_sql_sf001(spark, sf001, name):
 def test_matches_sql_odd(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_empty_and_reversed_ranges(spark, sf001):
+    from threadworks.operators import dashboard as d
+    from threadworks.sources import staging
+
+    posts = spark.read.parquet(f"{sf001}/posts.parquet")
+    comments = spark.read.parquet(f"{sf001}/comments.parquet")
+    authors = spark.read.parquet(f"{sf001}/authors.parquet")
+    for start, end in (("2025-02-10", "2025-02-01"), ("2030-01-01", "2030-01-03")):
+        assert d.total_posts(posts, start, end).first().posts == 0
+        up = d.upvotes_per_post(posts, start, end).first()
+        assert up.posts == 0 and up.avg_upvotes is None
+        ratio = d.comment_to_post_ratio(posts, comments, start, end).first()
+        assert ratio.posts == 0 and ratio.reported_ratio is None and ratio.stored_ratio is None
+        assert d.most_common_topics(posts, start, end).count() == 0
+        assert d.top_answerers(comments, authors, start, end).count() == 0
+        ttf = d.time_to_first_comment(posts, comments, start, end).first()
+        assert ttf.answered_posts == 0 and ttf.avg_delay_s is None
+        summary = d.dashboard_summary(posts, comments, authors, start, end).first()
+        assert summary.total_posts == 0 and summary.active_days == 0
+        assert summary.top_topics == [] and summary.top_answerers == []
+        assert summary.avg_upvotes is None and summary.avg_time_to_first_comment_s is None
+    assert d.post_frequency(posts, "2025-02-10", "2025-02-01").count() == 0
+    days = d.post_frequency(posts, "2030-01-01", "2030-01-03").collect()
+    assert [r.posts for r in days] == [0, 0, 0]
+    staged = spark.read.parquet(f"{sf001}/staged_posts.parquet")
+    assert staging.staged_days_report(staged, "2025-02-10", "2025-02-01").count() == 0
