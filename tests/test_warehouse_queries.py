@@ -82,3 +82,21 @@ def test_empty_and_reversed_ranges(spark, sf001):
     assert [r.posts for r in days] == [0, 0, 0]
     staged = spark.read.parquet(f"{sf001}/staged_posts.parquet")
     assert staging.staged_days_report(staged, "2025-02-10", "2025-02-01").count() == 0
+
+
+def test_queries_on_empty_tables(spark):
+    from threadworks.operators import engagement as e
+    from threadworks.operators import kpi as k
+    from threadworks.schemas import AUTHORS, COMMENTS, POSTS
+
+    posts = spark.createDataFrame([], POSTS)
+    comments = spark.createDataFrame([], COMMENTS)
+    authors = spark.createDataFrame([], AUTHORS)
+    assert k.kpi_daily(posts, comments).count() == 0
+    hours = e.hourly_activity(posts, comments).collect()
+    assert len(hours) == 24 and all(r.posts == 0 and r.comments == 0 for r in hours)
+    assert e.topic_trend_daily(posts).count() == 0
+    rules = {r.rule: r.violations for r in e.warehouse_integrity(posts, comments, authors).collect()}
+    assert rules == {name: 0 for name in e.INTEGRITY_RULES}
+    assert e.author_activity(posts, comments, authors).count() == 0
+    assert e.trending_title_terms(posts).count() == 0
