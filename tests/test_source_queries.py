@@ -139,3 +139,20 @@ def test_latest_snapshots_and_newest(spark, root):
     )[:50]
     assert [x[1] for x in newest] == [r.id for r in cands]
     assert [x[0] for x in newest] == list(range(1, len(cands) + 1))
+
+
+def test_chain_resolution_on_built_rows(spark):
+    from threadworks.operators.comment_tree import resolve_chains
+
+    # Made-up reply chains: a deep chain, a missing parent, a missing post id prefix, a loop.
+    rows = [("a1", "p_P"), ("b1", "c_x9"), ("b2", "c_b1"), ("bad", "q_P"), ("l1", "c_l2"), ("l2", "c_l1"), ("l3", "c_l2")]
+    rows += [(f"d{i}", "p_P" if i == 0 else f"c_d{i - 1}") for i in range(150)]
+    nodes = spark.createDataFrame(rows, "id string, parent_id string")
+    got = {r.comment_id: (r.kind, r.value, r.depth, r.parent_comment_id) for r in resolve_chains(nodes).collect()}
+    assert got["a1"] == ("post", "P", 1, None)
+    assert got["d149"] == ("post", "P", 150, "d148")
+    assert got["b1"] == ("missing_parent", "c_x9", None, "x9")
+    assert got["b2"] == ("missing_parent", "c_x9", None, "b1")
+    assert got["bad"] == ("bad_parent", "q_P", None, None)
+    assert got["l1"][0] == got["l2"][0] == got["l3"][0] == "cycle"
+    assert got["l3"][1] is None
