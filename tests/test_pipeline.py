@@ -290,3 +290,27 @@ def test_export_readers_and_day_file_listing(spark, sf001):
     assert [listing[d].present for d in sorted(listing)] == [False, True, False]
     assert listing[dt.date(2025, 1, 3)].bytes > 0
     assert staging.staged_day_files(spark, os.path.join(stage, "nothing"), "2025-01-02", "2025-01-02").first().present is False
+
+
+def test_csv_round_trip_hostile_text(spark):
+    from threadworks.schemas import STAGED_CSV
+
+    # Made-up cell values that break naive CSV handling.
+    hostile = [
+        "a,b", 'say "hi"', "it's", "line1\nline2", "cr\rlf\r\n", "\ttab\t", "  outer  ", "ends with \\",
+        "zw​nbsp tag\U000e0067", "é combining", "NA", "None", "null", "", "\U0001f600 emoji", "}{][",
+    ]
+    rows = [
+        (f"i{n:03d}", v, v, v, v, v, v, v, n, -n, v, v)
+        for n, v in enumerate(hostile)
+    ]
+    df = spark.createDataFrame(rows, STAGED_CSV)
+    stage = _work()
+    staging.write_day_csv(df, stage, "2025-01-01")
+    staging.write_day_csv(df, stage, "2025-01-01")
+    back = {r.id: r for r in staging.read_day_csv(spark, stage, "2025-01-01").collect()}
+    assert len(back) == len(hostile)
+    for n, v in enumerate(hostile):
+        r = back[f"i{n:03d}"]
+        want = None if v == "" else v
+        assert (r.title, r.body, r.category, r.comments, r.upvotes, r.num_comments) == (want, want, want, want, n, -n), repr(v)
