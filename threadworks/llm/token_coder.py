@@ -20,6 +20,8 @@ CONTEXTS = 1 << 18
 SHARE = 1 << 12
 GAIN = 32
 MOST = 1 << 22
+#: Confidence in a prediction (0 to 3), after it was wrong or right.
+_SURER = np.array([0, 1, 0, 2, 1, 3, 2, 3])
 _WORD, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
@@ -31,35 +33,41 @@ class Model:
         self.last = np.zeros(lanes, np.int64)
         self.pair = np.zeros(lanes, np.int64)
         self.next = [np.zeros(vocabulary, np.int64), np.zeros(CONTEXTS, np.int64)]
-        self.sure = [np.zeros(vocabulary, np.int8), np.zeros(CONTEXTS, np.int8)]
+        self.sure = [np.zeros(vocabulary, np.int64), np.zeros(CONTEXTS, np.int64)]
         self.right = np.tile(np.array([2.0, 1.0, 4.0]), (16, 1))
         self.counts = np.ones(vocabulary, np.int64)
+        self.seen: list[np.ndarray] = []
+        self.outcomes: list[np.ndarray] = []
         self.step = 0
 
     def predict(self) -> None:
         if self.step < 16 or self.step % 8 == 0:
+            if self.seen:
+                self.counts += np.bincount(np.concatenate(self.seen), minlength=self.vocabulary) * GAIN
+                self.right += np.bincount(np.concatenate(self.outcomes), minlength=64).reshape(16, 4)[:, :3]
+                self.seen.clear(), self.outcomes.clear()
             if self.counts.sum() > MOST:
                 self.counts = (self.counts + 1) >> 1
-            self.sums = np.concatenate([[0], np.cumsum(self.counts)])
+            self.sums = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.uint64)
             share = np.maximum(1, self.right / self.right.sum(1, keepdims=True) * (SHARE - 3)).astype(np.int64)
             share[:, 2] = SHARE - share[:, 0] - share[:, 1]
-            self.edges = np.concatenate([np.zeros((16, 1), np.int64), np.cumsum(share, 1)], 1)
-        self.one, self.two = self.next[0][self.last], self.next[1][self.pair]
-        self.context = self.sure[1][self.pair].astype(np.int64) * 4 + self.sure[0][self.last]
+            self.edges = np.concatenate([np.zeros((16, 1), np.int64), np.cumsum(share, 1)], 1).astype(np.uint64).reshape(-1)
+        self.one, self.two = self.next[0].take(self.last), self.next[1].take(self.pair)
+        self.sure_one, self.sure_two = self.sure[0].take(self.last), self.sure[1].take(self.pair)
+        self.context = (self.sure_two * 4 + self.sure_one) * 4
 
     def counts_at(self, ids: np.ndarray) -> np.ndarray:
         """The ids' frequencies as of the last table."""
-        return self.sums[ids + 1] - self.sums[ids]
+        return self.sums.take(ids + 1) - self.sums.take(ids)
 
     def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
-        self.right += np.bincount(self.context * 3 + kind, minlength=48).reshape(16, 3)
-        np.add.at(self.counts, ids, GAIN)
-        for order, at, guess in ((0, self.last, self.one), (1, self.pair, self.two)):
-            sure = self.sure[order][at]
+        self.seen.append(ids)
+        self.outcomes.append(self.context + kind)
+        for order, at, guess, sure in ((0, self.last, self.one, self.sure_one), (1, self.pair, self.two, self.sure_two)):
             hit = guess == ids
             self.next[order][at] = np.where(hit | (sure > 0), guess, ids)
-            self.sure[order][at] = np.where(hit, np.minimum(sure + 1, 3), np.maximum(sure - 1, 0))
-        self.pair = (self.last * 0x9E3779B1 + ids * 0x85EBCA77 >> 7) % CONTEXTS
+            self.sure[order][at] = _SURER.take(sure * 2 + hit)
+        self.pair = (self.last * 0x9E3779B1 + ids * 0x85EBCA77 >> 7) & (CONTEXTS - 1)
         self.last = ids
         self.step += 1
 
@@ -67,7 +75,7 @@ class Model:
 def _narrow(low, span, start, size, total):
     """The part of each lane's range that belongs to a symbol."""
     unit = span // np.uint64(total)
-    return low + unit * start.astype(np.uint64), unit * size.astype(np.uint64)
+    return low + unit * start, unit * size
 
 
 def _full(low, span):
@@ -101,15 +109,15 @@ def encode_block(ids: np.ndarray) -> bytes:
 
     for row in grid:
         model.predict()
-        kind = np.where(row == model.two, 0, np.where(row == model.one, 1, 2))
-        start = model.edges[model.context, kind]
-        low, span = _narrow(low, span, start, model.edges[model.context, kind + 1] - start, SHARE)
+        kind = np.where(row == model.two, 0, 2 - (row == model.one))
+        start = model.edges.take(model.context + kind)
+        low, span = _narrow(low, span, start, model.edges.take(model.context + kind + 1) - start, SHARE)
         shift(None)
         rest = np.flatnonzero(kind == 2)
         if len(rest):
             new = row[rest]
             all_low, all_span = low, span
-            low, span = _narrow(low[rest], span[rest], model.sums[new], model.counts_at(new), int(model.sums[-1]))
+            low, span = _narrow(low[rest], span[rest], model.sums.take(new), model.counts_at(new), int(model.sums[-1]))
             shift(rest)
             all_low[rest], all_span[rest] = low, span
             low, span = all_low, all_span
@@ -151,11 +159,10 @@ def decode_block(block: bytes) -> np.ndarray:
     everyone = np.arange(lanes)
     for step in range(steps):
         model.predict()
-        edges = model.edges[model.context]
-        value = ((code - low) // (span // np.uint64(SHARE))).astype(np.int64)
-        kind = (value >= edges[:, 1]).astype(np.int64) + (value >= edges[:, 2])
-        start = edges[everyone, kind]
-        low, span = _narrow(low, span, start, edges[everyone, kind + 1] - start, SHARE)
+        value = (code - low) // (span // np.uint64(SHARE))
+        kind = (value >= model.edges.take(model.context + 1)).astype(np.int64) + (value >= model.edges.take(model.context + 2))
+        start = model.edges.take(model.context + kind)
+        low, span = _narrow(low, span, start, model.edges.take(model.context + kind + 1) - start, SHARE)
         shift(everyone)
         row = np.where(kind == 0, model.two, model.one)
         rest = np.flatnonzero(kind == 2)
@@ -163,9 +170,9 @@ def decode_block(block: bytes) -> np.ndarray:
             all_low, all_span = low, span
             low, span = low[rest], span[rest]
             total = int(model.sums[-1])
-            value = ((code[rest] - low) // (span // np.uint64(total))).astype(np.int64)
-            new = np.searchsorted(model.sums, np.minimum(value, total - 1), "right") - 1
-            low, span = _narrow(low, span, model.sums[new], model.counts_at(new), total)
+            value = (code[rest] - low) // (span // np.uint64(total))
+            new = np.searchsorted(model.sums, np.minimum(value, np.uint64(total - 1)), "right") - 1
+            low, span = _narrow(low, span, model.sums.take(new), model.counts_at(new), total)
             shift(rest)
             all_low[rest], all_span[rest] = low, span
             low, span = all_low, all_span

@@ -22,7 +22,7 @@ from threadworks.llm.token_coder import decode_block, encode_block
 from threadworks.llm.token_ids import encode_texts, store_for
 
 #: A block is closed when it holds so many ids; a document is never split.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 22
 
 _LONG = LongType()
 _BLOCK = StructType([

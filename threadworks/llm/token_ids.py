@@ -9,6 +9,7 @@ batches of the same worker; the ids of a text are those of its pieces in order.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow as pa
 from threadworks.llm.batches import text_buffers
 
 #: Distinct pieces a worker keeps; beyond it the store starts anew, which costs time only.
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 1_000_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
 _STOP = np.isin(np.arange(256), list(b",.;:!?"))
@@ -64,13 +65,16 @@ class PieceStore:
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > KNOWN_PIECES:
             self.clear()
-        new = [p for p in distinct if p not in self.known]
-        if new:
+        row = np.array(list(map(self.known.get, distinct)), float)  # not a number where a piece is new
+        at = np.flatnonzero(np.isnan(row))
+        if len(at):
+            new = [distinct[i] for i in at]
             made = self.encode(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(m) for m in made])])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for m in made for i in m), np.int32)])
-        row = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+            row[at] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(new, row[at].astype(int).tolist(), strict=True))
+            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.int32)])
+        row = row.astype(np.int64)[coded.indices.to_numpy()]
         count = self.at[row + 1] - self.at[row]
         shift = self.at[row] - np.cumsum(count) + count
         return self.ids[np.repeat(shift, count) + np.arange(count.sum())], count
