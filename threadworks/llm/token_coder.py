@@ -17,9 +17,11 @@ import numpy as np
 MAGIC = b"MIX1"
 STEPS = 512
 CONTEXTS = 1 << 18
-SHARE = 1 << 12
-GAIN = 32
-MOST = 1 << 22
+#: Parts of the range for the predictions, gain of an id's frequency when seen, and the largest sum of
+#: frequencies; SHARE * MOST stays below a word, so that a lane is refilled once for each id.
+SHARE = 1 << 10
+GAIN = 8
+MOST = 1 << 20
 #: Confidence in a prediction (0 to 3), after it was wrong or right.
 _SURER = np.array([0, 1, 0, 2, 1, 3, 2, 3])
 _WORD, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
@@ -46,9 +48,10 @@ class Model:
                 self.counts += np.bincount(np.concatenate(self.seen), minlength=self.vocabulary) * GAIN
                 self.right += np.bincount(np.concatenate(self.outcomes), minlength=64).reshape(16, 4)[:, :3]
                 self.seen.clear(), self.outcomes.clear()
-            if self.counts.sum() > MOST:
+            while self.counts.sum() > MOST and self.counts.max() > 1:
                 self.counts = (self.counts + 1) >> 1
             self.sums = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.uint64)
+            self.total = int(self.sums[-1])
             share = np.maximum(1, self.right / self.right.sum(1, keepdims=True) * (SHARE - 3)).astype(np.int64)
             share[:, 2] = SHARE - share[:, 0] - share[:, 1]
             self.edges = np.concatenate([np.zeros((16, 1), np.int64), np.cumsum(share, 1)], 1).astype(np.uint64).reshape(-1)
@@ -56,9 +59,11 @@ class Model:
         self.sure_one, self.sure_two = self.sure[0].take(self.last), self.sure[1].take(self.pair)
         self.context = (self.sure_two * 4 + self.sure_one) * 4
 
-    def counts_at(self, ids: np.ndarray) -> np.ndarray:
-        """The ids' frequencies as of the last table."""
-        return self.sums.take(ids + 1) - self.sums.take(ids)
+    def place(self, ids: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each id in the table of frequencies; all of it for an id already predicted."""
+        start = self.sums.take(ids)
+        other = kind == 2
+        return start * other, np.where(other, self.sums.take(ids + 1) - start, np.uint64(self.total))
 
     def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
         self.seen.append(ids)
@@ -99,28 +104,17 @@ def encode_block(ids: np.ndarray) -> bytes:
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
     owners, words = [], []
 
-    def shift(which: np.ndarray | None) -> None:
-        full = _full(low, span)
-        owner = full if which is None else which[full]
-        owners.append(owner)
-        words.append((low[full] >> _WORD).astype("<u4"))
-        low[full] <<= _WORD
-        span[full] <<= _WORD
-
     for row in grid:
         model.predict()
         kind = np.where(row == model.two, 0, 2 - (row == model.one))
         start = model.edges.take(model.context + kind)
         low, span = _narrow(low, span, start, model.edges.take(model.context + kind + 1) - start, SHARE)
-        shift(None)
-        rest = np.flatnonzero(kind == 2)
-        if len(rest):
-            new = row[rest]
-            all_low, all_span = low, span
-            low, span = _narrow(low[rest], span[rest], model.sums.take(new), model.counts_at(new), int(model.sums[-1]))
-            shift(rest)
-            all_low[rest], all_span[rest] = low, span
-            low, span = all_low, all_span
+        low, span = _narrow(low, span, *model.place(row, kind), model.total)
+        full = _full(low, span)
+        owners.append(full)
+        words.append((low[full] >> _WORD).astype("<u4"))
+        low[full] <<= _WORD
+        span[full] <<= _WORD
         model.learn(row, kind)
     for part in (low >> _WORD, low & _LOW):
         owners.append(np.arange(lanes))
@@ -148,35 +142,22 @@ def decode_block(block: bytes) -> np.ndarray:
     model = Model(lanes, vocabulary)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
 
-    def shift(which: np.ndarray) -> None:
-        full = _full(low, span)
-        owner = which[full]
-        code[owner] = code[owner] << _WORD | words[np.minimum(at[owner], len(words) - 1)]
-        at[owner] += 1
-        low[full] <<= _WORD
-        span[full] <<= _WORD
-
-    everyone = np.arange(lanes)
     for step in range(steps):
         model.predict()
         value = (code - low) // (span // np.uint64(SHARE))
         kind = (value >= model.edges.take(model.context + 1)).astype(np.int64) + (value >= model.edges.take(model.context + 2))
         start = model.edges.take(model.context + kind)
         low, span = _narrow(low, span, start, model.edges.take(model.context + kind + 1) - start, SHARE)
-        shift(everyone)
         row = np.where(kind == 0, model.two, model.one)
         rest = np.flatnonzero(kind == 2)
-        if len(rest):
-            all_low, all_span = low, span
-            low, span = low[rest], span[rest]
-            total = int(model.sums[-1])
-            value = (code[rest] - low) // (span // np.uint64(total))
-            new = np.searchsorted(model.sums, np.minimum(value, np.uint64(total - 1)), "right") - 1
-            low, span = _narrow(low, span, model.sums.take(new), model.counts_at(new), total)
-            shift(rest)
-            all_low[rest], all_span[rest] = low, span
-            low, span = all_low, all_span
-            row[rest] = new
+        value = (code[rest] - low[rest]) // (span[rest] // np.uint64(model.total))
+        row[rest] = np.searchsorted(model.sums, np.minimum(value, np.uint64(model.total - 1)), "right") - 1
+        low, span = _narrow(low, span, *model.place(row, kind), model.total)
+        full = _full(low, span)
+        code[full] = code[full] << _WORD | words[np.minimum(at[full], len(words) - 1)]
+        at[full] += 1
+        low[full] <<= _WORD
+        span[full] <<= _WORD
         model.learn(row, kind)
         out[step] = row
     ids = out.T.reshape(-1)[:n].astype("<u4")
