@@ -100,6 +100,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     grid[: len(ids)] = ids
     grid = grid.reshape(lanes, steps).T.copy()
     vocabulary = int(ids.max(initial=0)) + 1
+    if vocabulary > MOST:
+        raise ValueError(f"ids must be below {MOST}")
     model = Model(lanes, vocabulary)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
     owners, words = [], []
