@@ -115,3 +115,44 @@ def test_staged_reports_sql(spark, root):
     assert_same(jobs.staged_duplicates(spark, root), con, STAGED_DUPLICATES_SQL)
     sql = STAGED_DAYS_REPORT_SQL_TEMPLATE.format(start=jobs.RANGE_START, end=jobs.RANGE_END)
     assert_same(jobs.staged_days_report(spark, root), con, sql)
+
+
+def test_days_staged_again_replace_emptied_dates(spark, tmp_path):
+    """A date that has lost its posts reads as zero rows after it is staged again."""
+    from threadworks.schemas import STAGED_CSV
+    from threadworks.sources import staging
+
+    names = [f.name for f in STAGED_CSV.fields]
+    blank = spark.range(2).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in STAGED_CSV.fields if f.name != "id"], "CAST(id AS STRING) AS id")
+    rows = blank.selectExpr(*names, "date_add(DATE '2025-01-01', CAST(id AS INT)) AS ds")
+    root = str(tmp_path / "stage")
+    staging.write_days_csv(rows, root, "2025-01-01", "2025-01-03")
+    assert staging.read_days_csv(spark, root).count() == 2
+    staging.write_days_csv(rows.where("id = '0'"), root, "2025-01-01", "2025-01-03")
+    assert [r.id for r in staging.read_days_csv(spark, root).collect()] == ["0"]
+
+
+def test_ingest_resumes_after_a_stop_between_steps(spark, tmp_path, sf0001, monkeypatch):
+    """A run stopped after landing, or before the KPI step, ends with the same tables when restarted."""
+    from threadworks.plans import warehouse
+    from threadworks.streaming import incremental
+
+    stage = f"{sf0001}/staged_posts.parquet"
+    tables = ("raw", "posts", "comments", "kpis")
+
+    def ingest(name):
+        wh = warehouse.Warehouse(str(tmp_path / name / "warehouse"))
+        incremental.ingest_new_days(spark, stage, wh, str(tmp_path / name / "checkpoint"), fmt="parquet")
+        return [spark.read.parquet(getattr(wh, t)).count() for t in tables]
+
+    whole = ingest("undisturbed")
+    assert min(whole) > 0
+    for step in ("normalize_raw", "write_kpis_dates"):
+        with monkeypatch.context() as patch:
+            def stop(*args):
+                raise RuntimeError("stopped for the test")
+
+            patch.setattr(warehouse, step, stop)
+            with pytest.raises(Exception, match="stopped for the test"):
+                ingest(step)
+        assert ingest(step) == whole

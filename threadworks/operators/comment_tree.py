@@ -85,6 +85,9 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         if still_open == open_rows:
             break
         open_rows = still_open
+    else:
+        if open_rows:
+            raise RuntimeError(f"reply chains are still open after {max_rounds} rounds")
     resolved = state.select(
         "id",
         F.coalesce("kind", F.lit("cycle")).alias("kind"),

@@ -63,6 +63,8 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new_labels
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     und.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
@@ -118,5 +120,7 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, b
         x = stored.select("v", "x")
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("v").alias("author_id"), (F.col("x") / F.lit(total)).alias("rank"))

@@ -14,9 +14,10 @@ from threadworks.functions.cells import encode_comments
 from threadworks.functions.dates import as_date, epoch_to_ts as epoch_ts
 from threadworks.operators.comment_tree import resolved_comment_tree
 from threadworks.operators.extract import extract_day
-from threadworks.operators.loads import overwrite_partition
+from threadworks.operators.loads import overwrite_partition, read_stored
 from threadworks.plans import warehouse
 from threadworks.plans.warehouse import Warehouse
+from threadworks.session import cut_lineage
 from threadworks.sources.staging import read_day_csv, write_day_csv
 
 
@@ -87,12 +88,18 @@ def run_days_batch(
 
     tree = resolved_comment_tree(source_comments, source_posts)
     extract, rejects = extract_day(source_posts, source_comments, tree, start, community, last_ds=end)
-    rejects.withColumn("ds", F.to_date(epoch_ts("created_utc"))).write.mode("overwrite").option(
+    rejects = cut_lineage(rejects.withColumn("ds", F.to_date(epoch_ts("created_utc"))))
+    stored = read_stored(spark, wh.table("extract_rejects"), rejects.schema)
+    if stored is not None:
+        old = stored.where(F.col("ds").between(F.lit(as_date(start)), F.lit(as_date(end)))).select("ds").distinct()
+        for r in old.join(rejects, "ds", "left_anti").collect():  # one row per date
+            overwrite_partition(rejects.limit(0), wh.table("extract_rejects"), "ds", r.ds.isoformat())
+    rejects.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("ds").parquet(wh.table("extract_rejects"))
     write_days_csv(
         extract.withColumn("comments", encode_comments("comments")).withColumn("ds", F.to_date("post_created_utc")),
-        wh.stage,
+        wh.stage, start, end,
     )
     warehouse.land_staged(read_days_csv(spark, wh.stage, with_position=True), wh)
     warehouse.normalize_raw(warehouse.read_raw(spark, wh), wh)

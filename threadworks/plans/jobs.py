@@ -287,7 +287,7 @@ def stage_day_csv(spark: SparkSession, root: str) -> DataFrame:
     staged = rows.withColumn("comments", encode_comments("comments")).withColumn(
         "ds", F.to_date(F.col("post_created_utc"))
     )
-    staging.write_days_csv(staged, stage)
+    staging.write_days_csv(staged, stage, RANGE_START, RANGE_END)
     return staging.read_days_csv(spark, stage)
 
 

@@ -8,12 +8,15 @@ written as many part files (one per task) rather than one large file.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadworks.functions.dates import as_date
 from threadworks.operators.dashboard import date_range
 from threadworks.schemas import STAGED_CSV
+from threadworks.session import cut_lineage
 
 CSV_WRITE = {
     "header": "true",
@@ -127,8 +130,18 @@ FROM staged_posts GROUP BY id HAVING COUNT(*) > 1
 """
 
 
-def write_days_csv(rows: DataFrame, root: str) -> None:
-    """Write rows of many dates (column ``ds``) at once, one folder per date, replacing only those dates."""
+def write_days_csv(rows: DataFrame, root: str, start, end) -> None:
+    """Write rows of many dates (column ``ds``) at once, replacing the folder of every date from start to end.
+
+    A date without rows gets a folder without rows, so nothing staged for it earlier remains.
+    """
+    rows = cut_lineage(rows.repartitionByRange("ds", "id"))
+    present = {r["ds"] for r in rows.select("ds").distinct().collect()}
+    day, last = as_date(start), as_date(end)
+    while day <= last:
+        if day not in present:
+            write_day_csv(rows.limit(0), root, day)
+        day += timedelta(days=1)
     rows.select(*[f.name for f in STAGED_CSV.fields], "ds").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("ds").options(**CSV_WRITE).csv(root)

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadworks.functions.dates import date_of, known_author
+from threadworks.operators.loads import read_stored
 from threadworks.plans import warehouse
 from threadworks.plans.warehouse import Warehouse
 from threadworks.schemas import COMMENTS, POSTS, SOURCE_COMMENTS, STAGED_CSV, STAGED_POSTS
-from threadworks.session import use_utc
+from threadworks.session import cut_lineage, use_utc
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -67,9 +68,8 @@ def _versioned_sink(path: str):
 def read_latest(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
     """The newest version of every key written by a versioned sink."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception:
+    df = read_stored(spark, path, full)
+    if df is None:
         return spark.createDataFrame([], schema)
     rest = [c for c in schema.fieldNames() if c not in key]
     return (
@@ -137,10 +137,8 @@ def stream_kpi_refresh(spark: SparkSession, posts_path: str, comments_path: str,
 
     def stored(path: str, schema: T.StructType) -> DataFrame:
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-        try:
-            return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
-        except Exception:
-            return spark.createDataFrame([], schema)
+        df = read_stored(spark, path, full)
+        return spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())
 
     def load(batch: DataFrame, batch_id: int) -> None:
         new_posts = batch.where(F.col("p").isNotNull()).select("p.*")
@@ -187,14 +185,14 @@ def ingest_new_days(spark: SparkSession, stage_root: str, wh: Warehouse, checkpo
         rows = batch
         if "row_num" not in rows.columns:
             rows = rows.withColumn("row_num", F.monotonically_increasing_id())
-        new_raw = warehouse.land_staged(rows, wh)
-        new_comments = warehouse.normalize_raw(new_raw, wh)
-        stored_posts = warehouse.read_posts(spark, wh).select("post_id", date_of("created_at").alias("d"))
-        touched = (
-            new_raw.select(F.col("post_date").alias("d"))
-            .unionByName(new_comments.select(F.col("comment_date").alias("d")))
-            .unionByName(new_comments.select("post_id").join(stored_posts, "post_id").select("d"))
-        )
+        ids = cut_lineage(rows.select("id").distinct())
+        warehouse.land_staged(rows, wh)
+        # Everything after landing starts from the stored rows of the batch's ids, not from those just
+        # added: a batch replayed after a stop adds none, but may not have come further.
+        raw = cut_lineage(warehouse.read_raw(spark, wh).join(ids, "id", "left_semi"))
+        warehouse.normalize_raw(raw, wh)
+        comments = warehouse.read_comments(spark, wh).join(ids.withColumnRenamed("id", "post_id"), "post_id", "left_semi")
+        touched = raw.select(F.col("post_date").alias("d")).unionByName(comments.select(date_of("created_at").alias("d")))
         warehouse.write_kpis_dates(spark, wh, touched)
 
     _run(stream.writeStream.foreachBatch(load), checkpoint)
