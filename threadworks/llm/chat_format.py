@@ -78,9 +78,10 @@ def _last_cost(cost: np.ndarray) -> np.ndarray:
     return cost + np.array([0, 2 * INSERT, INSERT, 0])
 
 
-def render(roles: list[str | None], texts: list[str | None], start: int, end: int, last: bool) -> tuple[str, int, float]:
-    """The repaired turns as text, how many turns changed, and the cost."""
+def render(roles: list[str | None], texts: list[str | None], start: int, end: int | None, last: bool) -> tuple[str, int, float]:
+    """The repaired turns as text, how many turns changed, and the cost. Without ``end`` the cheapest end is taken."""
     cost, back = repair(roles, start)
+    end = int(_last_cost(cost).argmin()) if end is None else end
     parts, edits = [], 0
     for text, actions in zip(texts, actions_to(back, end), strict=True):
         for action, state in actions:
@@ -131,17 +132,23 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
         begin, end = zip(*reversed(states), strict=True)
         return pd.DataFrame({"conv_id": tables["conv_id"], "segment": tables["segment"], "begin": begin, "end": end, "last": np.arange(len(tables)) == len(tables) - 1})
 
-    tables = packed.select("conv_id", "segment", costs(F.col("turns.role")).alias("costs"))
+    # Only conversations of several segments have borders to settle.
+    several = packed.groupBy("conv_id").count().where("count > 1").select(F.col("conv_id").alias("of"))
+    tables = packed.join(several, F.col("conv_id").eqNullSafe(F.col("of")), "left_semi").select("conv_id", "segment", costs(F.col("turns.role")).alias("costs"))
     key = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, segment long"
     chosen = tables.groupBy("conv_id").applyInPandas(borders, f"{key}, begin int, end int, last boolean")
 
     @F.pandas_udf("text string, n_edits long, cost double")
     def written(roles: pd.Series, texts: pd.Series, begin: pd.Series, end: pd.Series, last: pd.Series) -> pd.DataFrame:
-        made = [render(list(r), list(t), *state) for r, t, *state in zip(roles, texts, begin, end, last, strict=True)]
+        ends = [None if e < 0 else e for e in end]
+        made = [render(list(r), list(t), *state) for r, t, *state in zip(roles, texts, begin, ends, last, strict=True)]
         return pd.DataFrame(made, columns=["text", "n_edits", "cost"])
 
     same = [packed["conv_id"].eqNullSafe(chosen["conv_id"]), packed["segment"] == chosen["segment"]]
-    rows = packed.join(chosen, same).select(packed["conv_id"], packed["segment"], "turns", "begin", "end", "last")
+    rows = packed.join(chosen, same, "left").select(
+        packed["conv_id"], packed["segment"], "turns", F.coalesce("begin", F.lit(START)).alias("begin"),
+        F.coalesce("end", F.lit(-1)).alias("end"), F.coalesce("last", F.lit(True)).alias("last"),
+    )
     made = written(F.col("turns.role"), F.col("turns.text"), "begin", "end", "last").alias("made")
     rows = rows.select("conv_id", "segment", F.size("turns").alias("n_turns"), made)
     return rows.select("conv_id", "segment", "n_turns", "made.n_edits", "made.cost", "made.text")
