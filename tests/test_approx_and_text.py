@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from threadworks.operators import classify
+from threadworks.operators import classify, similar
 from threadworks.plans import jobs
 
 
@@ -116,3 +120,49 @@ def test_predict_missing_category(spark, sf001):
     out = jobs.predict_missing_category(spark, sf001)
     nulls = spark.read.parquet(f"{sf001}/posts.parquet").where(F.col("category").isNull()).count()
     assert out.count() == nulls
+
+
+def _recall_on(spark, titles, sample):
+    """Share of the sampled titles with an earlier near-duplicate for which the operator finds one."""
+    vocabulary = {w: i for i, w in enumerate(sorted({w for t in titles for w in t}))}
+    has = np.zeros((len(titles), len(vocabulary)), dtype=np.float32)
+    for i, t in enumerate(titles):
+        has[i, [vocabulary[w] for w in t]] = 1
+    sizes = has.sum(axis=1)
+    expect = set()
+    for i in sample:
+        shared = has[:i] @ has[i]
+        if i and (10 * shared >= 8 * (sizes[:i] + sizes[i] - shared)).any():
+            expect.add(i)
+    start = datetime.datetime(2025, 1, 1)
+    rows = pd.DataFrame({
+        "post_id": [f"{i:07d}" for i in range(len(titles))],
+        "title": [" ".join(t) for t in titles],
+        "created_at": [start + datetime.timedelta(seconds=i) for i in range(len(titles))],
+    })
+    got = {int(r.post_id): int(r.duplicate_of) for r in similar.near_duplicate_questions(spark.createDataFrame(rows)).collect()}
+    for b, a in got.items():
+        shared = has[a] @ has[b]
+        assert a < b and 10 * shared >= 8 * (sizes[a] + sizes[b] - shared)
+    assert expect
+    return len(expect & set(got)) / len(expect)
+
+
+def test_near_duplicates_among_many_alike_titles(spark):
+    """Made-up titles from few templates, so that many share most of their words."""
+    rng = random.Random(3)
+    templates = [[f"t{k}w{j}" for j in range(rng.randint(4, 12))] for k in range(12)]
+    titles = [rng.choice(templates) + [f"x{rng.randrange(150)}" for _ in range(rng.randint(1, 4))] for _ in range(60000)]
+    titles = [sorted(set(t)) for t in titles]
+    assert _recall_on(spark, titles, rng.sample(range(60000), 1500)) == 1.0
+
+
+def test_near_duplicates_among_long_titles(spark):
+    """Made-up titles of 15 to 40 words, on both sides of the change of method."""
+    rng = random.Random(4)
+    bases = [[f"w{rng.randrange(900)}" for _ in range(rng.randint(15, 40))] for _ in range(150)]
+    titles = []
+    for _ in range(1500):
+        base = rng.choice(bases)
+        titles.append(sorted({f"v{rng.randrange(900)}" if rng.random() < 0.08 else w for w in base}))
+    assert _recall_on(spark, titles, range(1500)) >= 0.999

@@ -4,29 +4,38 @@ A title's words are its lower-cased runs of letters and digits, as a set; two po
 near-duplicates when the Jaccard similarity of their sets is at least 0.8. For each post
 we report one earlier near-duplicate (earlier = smaller ``(created_at, post_id)``).
 
-Plan, all in DataFrame operations:
-
-1. Posts with identical word sets form one group (a hash shuffle on the sorted set).
-   Every post but the group's earliest is a duplicate of that earliest post (Jaccard 1).
-   This is linear however large a group of copies is.
-2. Distinct sets get MinHash signatures (``xxhash64`` with one seed per hash function,
-   min over the set's words) cut into bands; sets sharing a band value are candidates.
-   With 20 bands of 4 rows a pair at Jaccard 0.8 shares a band with probability 0.99997.
-3. Each member of a band bucket is compared with the bucket's few earliest members
-   (found by repeated partial ``min`` aggregates), never with all other members, so a
-   hot bucket costs linear work and never has to sit in one task. Candidates are
-   verified exactly, and each set keeps its earliest verified earlier partner.
+Nothing limits how many posts a post is compared with:
+
+1. Posts with identical word sets form one group; its earliest post stands for it, and is
+   the near-duplicate of all others.
+2. Two sets that share ``s`` words and leave out ``a`` and ``b`` others are similar
+   exactly when ``a + b <= s / 4``. So every set is keyed by each subset that leaves out up to a
+   fifth of its words. Each key keeps the earliest post for every number of words left
+   out, which is a partial ``min``. Whether a key holds a similar earlier post then follows from these
+   few values, however many posts share the key.
+3. Subsets multiply with length, so sets of 20 or more words use MinHash bands instead.
+   A pair at 0.8 shares one of 80 bands of 8 rows with a probability above 0.999999. A
+   set is compared with the earliest set of each of its bands first, and with the other earlier ones
+   only if that finds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadworks.operators.engagement import WORD_PATTERN
 from threadworks.session import cut_lineage
 
 THRESHOLD = 0.8
+#: Sets with at least this many words are compared through MinHash bands.
+LONG_TITLE = 20
+#: Most words that a shorter set can leave out.
+MAX_LEFT_OUT = (LONG_TITLE - 1) // 5
+#: Parts that the rows of one key are spread over in a join.
+SALTS = 8
 
 
 def title_word_sets(posts: DataFrame, min_words: int = 3) -> DataFrame:
@@ -39,65 +48,117 @@ def title_word_sets(posts: DataFrame, min_words: int = 3) -> DataFrame:
     )
 
 
-def _jaccard(a, b):
+def _jaccard(a, b) -> Column:
     inter = F.size(F.array_intersect(a, b))
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def near_duplicate_questions(posts: DataFrame, bands: int = 20, rows: int = 4, neighbours: int = 5) -> DataFrame:
-    """One row per post with an earlier near-duplicate: ``post_id``, ``duplicate_of``, ``jaccard``."""
-    sets = title_word_sets(posts)
-    first_key = F.struct("created_at", "post_id")
-    groups = sets.groupBy("words").agg(F.min(first_key).alias("first"))
+def _salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join many rows with the one row of their key; the rows of one key go to ``SALTS`` tasks."""
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    per_key = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return rows.join(per_key, [key, "salt"]).drop("salt")
 
-    exact = (
-        sets.join(groups, "words")
-        .where(F.col("post_id") != F.col("first.post_id"))
-        .select("post_id", F.col("first.post_id").alias("duplicate_of"), F.lit(1.0).alias("jaccard"))
+
+def _subset_keys(groups: DataFrame) -> DataFrame:
+    """``(first, key, shared, left_out)``: a row for each subset that leaves out up to a fifth of a set's words.
+
+    A key is the XOR of the hashes of the words kept, so leaving one out takes one step.
+    """
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h))
+    level = groups.select("first", F.size("words").alias("n"), hashes.alias("hashes")).select(
+        "*", F.lit(0).alias("left_out"), F.lit(0).alias("next"), whole.alias("key")
+    )
+    levels = [level]
+    for left_out in range(1, MAX_LEFT_OUT + 1):
+        rest = F.expr("slice(hashes, next + 1, n)")
+        level = (
+            level.where(F.col("n") >= 5 * left_out)
+            .select("first", "n", "hashes", "key", "next", F.posexplode(rest).alias("step", "hash"))
+            .select(
+                "first", "n", "hashes", F.lit(left_out).alias("left_out"),
+                (F.col("next") + F.col("step") + 1).alias("next"), F.col("key").bitwiseXOR(F.col("hash")).alias("key"),
+            )
+        )
+        levels.append(level)
+    return reduce(DataFrame.unionByName, levels).select(
+        "first", "key", (F.col("n") - F.col("left_out")).alias("shared"), "left_out"
+    )
+
+
+def _short_pairs(groups: DataFrame) -> DataFrame:
+    """``(first, other)``: an earlier similar set for each set below ``LONG_TITLE`` words that has one."""
+    keys = _subset_keys(groups.where(F.size("words") < LONG_TITLE))
+    counts = range(MAX_LEFT_OUT + 1)
+    earliest = (
+        keys.groupBy("key")
+        .agg(F.count("*").alias("n"), *[F.min(F.when(F.col("left_out") == a, F.col("first"))).alias(f"e{a}") for a in counts])
+        .where("n > 1")
+        .drop("n")
+    )
+    similar = [F.when(4 * (F.col("left_out") + a) <= F.col("shared"), F.col(f"e{a}")) for a in counts]
+    return (
+        _salted_join(keys, earliest, "key", "first")
+        .select("first", F.least(*similar).alias("other"))
+        .where("other < first")
+        .groupBy("first")
+        .agg(F.min("other").alias("other"))
     )
 
-    n = bands * rows
+
+def _long_pairs(groups: DataFrame, bands: int = 80, rows: int = 8) -> DataFrame:
+    """``(first, other)``: as ``_short_pairs``, for pairs with a set of ``LONG_TITLE`` words or more."""
     signature = F.transform(
-        F.sequence(F.lit(1), F.lit(n)),
-        lambda i: F.array_min(F.transform("words", lambda w: F.xxhash64(i, w))),
+        F.sequence(F.lit(1), F.lit(bands * rows)), lambda i: F.array_min(F.transform("words", lambda w: F.xxhash64(i, w)))
     )
     band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)),
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice(F.col("signature"), b * rows + 1, rows))
     )
     buckets = cut_lineage(
-        groups.select("words", "first", signature.alias("sig"))
-        .select("words", "first", F.posexplode(band_keys).alias("band", "bucket"))
+        # A partner of a long set has at least four fifths of its words.
+        groups.where(F.size("words") >= LONG_TITLE * THRESHOLD)
+        .select("first", "words", signature.alias("signature"))
+        .select("first", "words", F.explode(band_keys).alias("bucket"))
     )
-    # The earliest few members of every bucket, found by repeated partial ``min``
-    # aggregates (no window, so a bucket holding a large share of the sets never has
-    # to sit in one task); every member is compared with its buckets' heads.
-    heads = []
-    remaining = buckets
-    for level in range(neighbours):
-        head = cut_lineage(remaining.groupBy("band", "bucket").agg(F.min(F.struct("first", "words")).alias("h")))
-        heads.append(head)
-        if level + 1 < neighbours:
-            remaining = cut_lineage(
-                remaining.join(head, ["band", "bucket"]).where(F.col("first") != F.col("h.first")).drop("h")
-            )
-    via_heads = None
-    for head in heads:
-        pairs = buckets.join(head, ["band", "bucket"]).select(
-            "words", "first", F.col("h.words").alias("o_words"), F.col("h.first").alias("o_first")
+    similar = (
+        (F.col("other") < F.col("first"))
+        & (F.greatest(F.size("words"), F.size("other_words")) >= LONG_TITLE)
+        & (_jaccard(F.col("words"), F.col("other_words")) >= THRESHOLD)
+    )
+    earliest = buckets.groupBy("bucket").agg(F.min(F.struct("first", "words")).alias("e"), F.count("*").alias("n")).where("n > 1")
+    earliest = earliest.select("bucket", F.col("e.first").alias("other"), F.col("e.words").alias("other_words"))
+    found = cut_lineage(
+        _salted_join(buckets, earliest, "bucket", "first").where(similar).groupBy("first").agg(F.min("other").alias("other"))
+    )
+    others = buckets.select("bucket", F.col("first").alias("other"), F.col("words").alias("other_words"))
+    rest = (
+        buckets.join(found, "first", "left_anti").join(others, "bucket").where(similar)
+        .groupBy("first").agg(F.min("other").alias("other"))
+    )
+    return found.unionByName(rest)
+
+
+def near_duplicate_questions(posts: DataFrame) -> DataFrame:
+    """One row per post with an earlier near-duplicate: ``post_id``, ``duplicate_of``, ``jaccard``."""
+    sets = title_word_sets(posts)
+    groups = cut_lineage(
+        sets.groupBy("words").agg(F.min(F.struct("created_at", "post_id")).alias("first"), F.count("*").alias("copies"))
+    )
+    copies = (
+        _salted_join(sets, groups.where("copies > 1"), "words", "post_id")
+        .where(F.col("post_id") != F.col("first.post_id"))
+        .select("post_id", F.col("first.post_id").alias("duplicate_of"), F.lit(1.0).alias("jaccard"))
+    )
+    pairs = _short_pairs(groups).unionByName(_long_pairs(groups)).groupBy("first").agg(F.min("other").alias("other"))
+    words = groups.select("first", "words")
+    similar = (
+        pairs.join(words, "first")
+        .join(words.select(F.col("first").alias("other"), F.col("words").alias("other_words")), "other")
+        .select(
+            F.col("first.post_id").alias("post_id"), F.col("other.post_id").alias("duplicate_of"),
+            _jaccard(F.col("words"), F.col("other_words")).alias("jaccard"),
         )
-        via_heads = pairs if via_heads is None else via_heads.unionByName(pairs)
-    candidates = (
-        via_heads
-        .where(F.col("o_first").isNotNull() & (F.col("o_first") < F.col("first")))
-        .withColumn("jaccard", _jaccard(F.col("words"), F.col("o_words")))
         .where(F.col("jaccard") >= THRESHOLD)
-        .groupBy("words", "first")
-        .agg(F.min(F.struct("o_first", "jaccard")).alias("best"))
-    )
-    fuzzy = candidates.select(
-        F.col("first.post_id").alias("post_id"),
-        F.col("best.o_first.post_id").alias("duplicate_of"),
-        F.col("best.jaccard").alias("jaccard"),
     )
-    return exact.unionByName(fuzzy)
+    return copies.unionByName(similar)
