@@ -90,26 +90,45 @@ def test_build_warehouse_comments_and_posts(spark, root):
     assert posts == set(valid)
 
 
+def _fault(r):
+    if not r["id"]:
+        return "missing_id"
+    if brute.parse_time(r["post_created_utc"]) is None:
+        return "bad_post_time"
+    if r["author_createdAt"] != "Unknown" and brute.parse_time(r["author_createdAt"]) is None:
+        return "bad_author_time"
+    if r["num_comments"] is not None and r["num_comments"] < 0:
+        return "negative_count"
+    cell = (r["comments"] or "").strip()
+    return None if cell.startswith("[") and cell.endswith("]") else "bad_comments_cell"
+
+
 def test_validate_staged_rows(spark, root):
-    expect = set()
-    for r in brute.rows(root, "staged_posts"):
-        if r["id"] is None or r["id"] == "":
-            reason = "missing_id"
-        elif brute.parse_time(r["post_created_utc"]) is None:
-            reason = "bad_post_time"
-        elif r["author_createdAt"] != "Unknown" and brute.parse_time(r["author_createdAt"]) is None:
-            reason = "bad_author_time"
-        elif r["num_comments"] is not None and r["num_comments"] < 0:
-            reason = "negative_count"
-        elif not ((r["comments"] or "").strip().startswith("[") and (r["comments"] or "").strip().endswith("]")):
-            reason = "bad_comments_cell"
-        else:
-            continue
-        expect.add((r["ds"], r["row_num"], reason))
+    expect = {(r["ds"], r["row_num"], _fault(r)) for r in brute.rows(root, "staged_posts") if _fault(r)}
     got = {(r.ds, r.row_num, r.reason) for r in jobs.validate_staged_rows(spark, root).collect()}
     assert got == expect
 
 
+def test_valid_rows_land_and_bad_first_copies_do_not_keep_out_good_ones(spark, tmp_path, root):
+    from threadworks.plans import warehouse
+
+    first = {}
+    for r in brute.rows(root, "staged_posts"):
+        place = (r["ds"], r["row_num"])
+        if _fault(r) is None and (r["id"] not in first or place < first[r["id"]]):
+            first[r["id"]] = place
+    assert {r.id: r.ds for r in jobs.land_valid_rows(spark, root).collect()} == {i: ds for i, (ds, _) in first.items()}
+
+    staged = spark.read.parquet(f"{root}/staged_posts.parquet")
+    good = staged.where("id IS NOT NULL AND comments LIKE '[%]' AND num_comments >= 0 AND author_createdAt = 'Unknown'").limit(1)
+    bad = good.selectExpr(*[f"'cut off' AS {c}" if c == "comments" else "CAST(0 AS BIGINT) AS row_num" if c == "row_num" else c for c in good.columns])
+    wh = warehouse.Warehouse(str(tmp_path))
+    for _ in range(2):
+        warehouse.land_valid_rows(bad.unionByName(good), wh)
+        assert [r.reason for r in warehouse.read_quarantine(spark, wh).collect()] == ["bad_comments_cell"]
+        assert [r.comments for r in warehouse.read_raw(spark, wh).collect()] == [r.comments for r in good.collect()]
+
+
 def test_staged_reports_sql(spark, root):
     con = duck(root)
     assert_same(jobs.staged_duplicates(spark, root), con, STAGED_DUPLICATES_SQL)

@@ -270,6 +270,32 @@ def test_jdbc_export_twice_adds_nothing(spark, sf001):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, posts.collect()), key=str)
 
 
+def test_jdbc_table_refuses_a_repeated_key_and_keeps_one_copy_of_repeated_rows(spark):
+    url = jdbc.embedded_derby_url(os.path.join(_work(), "db"))
+    rows = spark.createDataFrame([("a'1", None), ("b", "x"), ("b", "x"), (None, "no key")], "k string, v string")
+    assert sorted(jdbc.export_if_absent(rows, url, "T", "k").collect()) == [("a'1", None), ("b", "x")]
+    with pytest.raises(Exception, match="duplicate key"):
+        rows.where("k = 'b'").write.jdbc(url, "T", mode="append", properties={"driver": jdbc.DERBY_DRIVER})
+
+
+def test_jdbc_replacing_export_drops_and_updates_rows(spark):
+    url = jdbc.embedded_derby_url(os.path.join(_work(), "db"))
+    schema = "d date, topics array<string>, counts map<string,bigint>"
+    day = dt.date(2025, 1, 1)
+    old = [(day + dt.timedelta(days=i), [" Physics ", "\"ü\" 🚀"], {"it's": i, "A": 2}) for i in range(20)]
+    new = [(old[0][0], [], {}), (old[5][0], ["b", "a"], {"": 1})]
+    stored = jdbc.export_replacing(spark.createDataFrame(old, schema), url, "K", "d")
+    assert stored.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, stored.collect())) == old
+    assert sorted(map(tuple, jdbc.export_replacing(spark.createDataFrame(new, schema), url, "K", "d").collect())) == new
+
+
+def test_kpi_rows_exported_over_jdbc_equal_the_computed_ones(spark, sf0001):
+    from threadworks.plans import jobs
+
+    assert sorted(jobs.export_kpis_jdbc(spark, sf0001).collect(), key=str) == sorted(jobs.kpi_daily(spark, sf0001).collect(), key=str)
+
+
 def test_export_readers_and_day_file_listing(spark, sf001):
     from threadworks.sources import exports
 

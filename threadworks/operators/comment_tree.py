@@ -22,17 +22,13 @@ from threadworks.functions.dates import epoch_to_ts
 from threadworks.operators.source_posts import latest_post_snapshots
 from threadworks.session import AlternatingState, cut_lineage
 
-SOURCE_COMMENT_COLUMNS = ("id", "parent_id", "author", "body", "created_utc", "score")
+def distinct_source_comments(source_comments: DataFrame, with_body: bool = True) -> DataFrame:
+    """One row per comment id; when fetches differ, the one with the greatest score wins.
 
-
-def distinct_source_comments(source_comments: DataFrame) -> DataFrame:
-    """One row per comment id; when fetches differ, the one with the greatest score wins."""
-    rest = ["parent_id", "author", "body", "created_utc"]
-    return (
-        source_comments.groupBy("id")
-        .agg(F.max(F.struct("score", *rest)).alias("r"))
-        .select("id", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("r.score").alias("score"))
-    )
+    The body comes last in the ordering, so rows chosen without it have the same other columns.
+    """
+    rest = ["score", "parent_id", "created_utc", "author"] + (["body"] if with_body else [])
+    return source_comments.groupBy("id").agg(F.max(F.struct(*rest)).alias("r")).select("id", "r.*")
 
 
 def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -103,7 +99,7 @@ def resolved_comment_tree(source_comments: DataFrame, source_posts: DataFrame) -
     Columns: comment_id, parent_comment_id, kind, value, depth, author_id, created_utc,
     and ``reaches_post`` (its chain ends at a post id present in ``source_posts``).
     """
-    comments = distinct_source_comments(source_comments)
+    comments = distinct_source_comments(source_comments, with_body=False)
     chains = resolve_chains(comments.select("id", "parent_id"))
     post_ids = source_posts.select(F.col("id").alias("value")).distinct().withColumn("known_post", F.lit(True))
     tree = (
@@ -168,7 +164,7 @@ def reply_pairs(tree: DataFrame, source_posts: DataFrame) -> DataFrame:
     """Who replies to whom: comment author against the author of the post or comment it answers."""
     flat = tree.where("reaches_post")
     parents = tree.select(F.col("comment_id").alias("parent_comment_id"), F.col("author_id").alias("parent_author"))
-    post_authors = latest_post_snapshots(source_posts).select(
+    post_authors = latest_post_snapshots(source_posts, with_text=False).select(
         F.col("id").alias("value"), F.col("author.id").alias("post_author")
     )
     return (

@@ -151,9 +151,11 @@ def time_to_first_comment(posts: DataFrame, comments: DataFrame, start, end) ->
 
 def dashboard_summary(posts: DataFrame, comments: DataFrame, authors: DataFrame, start, end, k: int = 5) -> DataFrame:
     """All seven dashboard metrics for one date range, in one row."""
-    active = (
-        post_frequency(posts, start, end)
-        .agg(F.count(F.when(F.col("posts") > 0, 1)).alias("active_days"))
+    post_metrics = _posts_in(posts, start, end).agg(
+        F.count(F.lit(1)).alias("total_posts"),
+        F.count_distinct(date_of("created_at")).alias("active_days"),
+        F.avg("upvotes").alias("avg_upvotes"),
+        F.try_divide(F.sum("num_comments").cast("double"), F.count(F.lit(1))).alias("comment_to_post_ratio"),
     )
     topics = most_common_topics(posts, start, end, k).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "category"))), lambda x: x["category"]).alias("top_topics")
@@ -162,11 +164,8 @@ def dashboard_summary(posts: DataFrame, comments: DataFrame, authors: DataFrame,
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "author_id"))), lambda x: x["author_id"]).alias("top_answerers")
     )
     return _combine(
-        total_posts(posts, start, end).withColumnRenamed("posts", "total_posts"),
-        active,
-        upvotes_per_post(posts, start, end).select("avg_upvotes"),
+        post_metrics,
         topics,
-        comment_to_post_ratio(posts, comments, start, end).select(F.col("reported_ratio").alias("comment_to_post_ratio")),
         answerers,
         time_to_first_comment(posts, comments, start, end).select(F.col("avg_delay_s").alias("avg_time_to_first_comment_s")),
     ).select(

@@ -349,6 +349,8 @@ def warehouse_integrity(posts: DataFrame, comments: DataFrame, authors: DataFram
     c = comments.select("post_id", "author_id", "body", "created_at")
     author_ids = authors.select("author_id").distinct()
     per_post = c.groupBy("post_id").agg(F.count(F.lit(1)).alias("stored"))
+    # Counted per author first, so that one author's many comments never meet in one task.
+    by_author = c.groupBy("author_id").agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("body") == "", 1)).alias("empty"))
     with_post = c.select("post_id", F.col("created_at").alias("c_at")).join(
         p.select("post_id", F.col("created_at").alias("p_at")), "post_id", "left"
     )
@@ -357,7 +359,7 @@ def warehouse_integrity(posts: DataFrame, comments: DataFrame, authors: DataFram
             F.count(F.when(F.col("p_at").isNull(), 1)).alias("a"),
             F.count(F.when(F.col("c_at") < F.col("p_at"), 1)).alias("b"),
         ).select(F.stack(F.lit(2), F.lit("orphan_comments"), "a", F.lit("comments_before_post"), "b").alias("rule", "violations")),
-        c.join(author_ids, "author_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
+        by_author.join(author_ids, "author_id", "left_anti").agg(F.coalesce(F.sum("n"), _zero()).alias("v"))
         .select(F.lit("comment_authors_missing").alias("rule"), F.col("v").alias("violations")),
         p.join(author_ids, "author_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
         .select(F.lit("post_authors_missing").alias("rule"), F.col("v").alias("violations")),
@@ -365,7 +367,7 @@ def warehouse_integrity(posts: DataFrame, comments: DataFrame, authors: DataFram
             F.count(F.when(F.col("category").isNull(), 1)).alias("a"),
             F.count(F.when(F.col("num_comments") < F.coalesce("stored", _zero()), 1)).alias("b"),
         ).select(F.stack(F.lit(2), F.lit("null_category_posts"), "a", F.lit("reported_below_stored"), "b").alias("rule", "violations")),
-        c.agg(F.count(F.when(F.col("body") == "", 1)).alias("v"))
+        by_author.agg(F.coalesce(F.sum("empty"), _zero()).alias("v"))
         .select(F.lit("empty_comment_bodies").alias("rule"), F.col("v").alias("violations")),
     ]
     out = parts[0]

@@ -64,8 +64,10 @@ def kpi_daily(
         c = c.join(p.select("post_id"), "post_id", "left_semi")
     elif dates is not None:
         wanted = [as_date(d) for d in dates]
-        p = p.where(date_of("created_at").isin(wanted))
-        rank_src = rank_src.where(date_of("created_at").isin(wanted))
+        # The plain range reaches the scan; the exact dates are checked within it.
+        on_dates = ts_in_range("created_at", min(wanted), max(wanted)) & date_of("created_at").isin(wanted)
+        p = p.where(on_dates)
+        rank_src = rank_src.where(on_dates)
         c = c.join(p.select("post_id"), "post_id", "left_semi")
     p = p.withColumn("post_date", date_of("created_at"))
 

@@ -12,7 +12,7 @@ each key's winner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadworks.functions.cells import decode_cells
@@ -124,15 +124,20 @@ def warehouse_authors(candidates: DataFrame) -> DataFrame:
     return first.select("author_id", "username", "created_at")
 
 
-def validate_staged_rows(staged: DataFrame) -> DataFrame:
-    """Staged rows that cannot be loaded, with the first failing rule as the reason."""
+def staged_row_fault() -> Column:
+    """Why a staged row cannot be loaded (the first failing rule), or null when it can."""
     author_time_ok = (F.col("author_createdAt") == "Unknown") | parse_time("author_createdAt").isNotNull()
     cell = F.regexp_replace(F.col("comments"), r"(?U)^\s+|\s+$", "")
-    reason = (
+    return (
         F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("missing_id"))
         .when(parse_time("post_created_utc").isNull(), F.lit("bad_post_time"))
         .when(~F.coalesce(author_time_ok, F.lit(False)), F.lit("bad_author_time"))
         .when(F.col("num_comments") < 0, F.lit("negative_count"))
         .when(~F.coalesce(cell.startswith("[") & cell.endswith("]"), F.lit(False)), F.lit("bad_comments_cell"))
     )
-    return staged.select("ds", "row_num", "id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def validate_staged_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split staged rows into those that can be loaded, unchanged, and the others' places with a reason."""
+    fault = staged_row_fault()
+    return staged.where(fault.isNull()), staged.where(fault.isNotNull()).select("ds", "row_num", "id", fault.alias("reason"))

@@ -19,7 +19,7 @@ from threadworks.operators import (
 )
 from threadworks.plans import daily_run, warehouse
 from threadworks.plans.warehouse import Warehouse
-from threadworks.session import fresh_dir
+from threadworks.session import cut_lineage, fresh_dir
 from threadworks.sources import jdbc, staging
 from threadworks.sources.tables import read_table, read_tables, table_path
 from threadworks.streaming import incremental
@@ -301,11 +301,20 @@ def staged_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return staging.staged_duplicates(_staged(spark, root))
 
 
+def _landed_valid(spark: SparkSession, root: str) -> Warehouse:
+    wh = _wh(spark, "land-valid")
+    warehouse.land_valid_rows(_staged(spark, root), wh)
+    return wh
+
+
 def validate_staged_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine failing staged rows (written, then read back)."""
-    out = fresh_dir(spark, "quarantine")
-    normalize.validate_staged_rows(_staged(spark, root)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """The quarantine table after landing every staged day file: rows that failed, with a reason."""
+    return warehouse.read_quarantine(spark, _landed_valid(spark, root))
+
+
+def land_valid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table after landing the staged rows that pass validation."""
+    return warehouse.read_raw(spark, _landed_valid(spark, root)).select(*normalize.RAW_COLUMNS)
 
 
 def land_staged_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -378,6 +387,14 @@ def export_tables_jdbc(spark: SparkSession, root: str) -> DataFrame:
     return jdbc.export_if_absent(read_table(spark, root, "posts"), url, "POSTS", "post_id")
 
 
+def export_kpis_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPI rows stored in an embedded database, stored again as a re-run does, and read back."""
+    url = jdbc.embedded_derby_url(fresh_dir(spark, "jdbc"))
+    rows = cut_lineage(kpi.kpi_daily(*_pc(spark, root)))
+    jdbc.export_replacing(rows, url, "KPI_DAILY", "kpi_date")
+    return jdbc.export_replacing(rows, url, "KPI_DAILY", "kpi_date")
+
+
 # Streams over the tables as they arrive.
 
 def stream_comment_counts(spark: SparkSession, root: str) -> DataFrame:

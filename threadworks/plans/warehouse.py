@@ -7,6 +7,7 @@ Storage layout under a warehouse root (any Hadoop URI shared by the cluster)::
     <root>/comments/comment_date=.../      comments, insert-if-absent on comment_id
     <root>/authors/                        authors, insert-if-absent on author_id
     <root>/comment_rejects/post_date=.../  records that could not be loaded
+    <root>/quarantine/                     staged rows that failed validation, with a reason
     <root>/kpi_daily/kpi_date=.../         one KPI row per date, replaced per run
 
 Every step is idempotent: a re-run writes nothing new, and the KPI step replaces its
@@ -36,6 +37,11 @@ REJECTS = T.StructType([
     T.StructField("reason", T.StringType(), True), T.StructField("post_date", T.DateType(), True),
 ])
 
+QUARANTINE = T.StructType([
+    T.StructField("ds", T.DateType(), True), T.StructField("row_num", T.LongType(), True),
+    T.StructField("id", T.StringType(), True), T.StructField("reason", T.StringType(), True),
+])
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -66,6 +72,10 @@ class Warehouse:
     def rejects(self) -> str:
         return self.table("comment_rejects")
 
+    @property
+    def quarantine(self) -> str:
+        return self.table("quarantine")
+
     @property
     def kpis(self) -> str:
         return self.table("kpi_daily")
@@ -100,12 +110,28 @@ def read_kpis(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return _read(spark, wh.kpis, KPI).select(*KPI_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return _read(spark, wh.quarantine, QUARANTINE)
+
+
 def land_staged(staged: DataFrame, wh: Warehouse) -> DataFrame:
     """Insert the batch's first row of each post id not yet in the raw table; returns the new raw rows."""
     rows = normalize.land_rows(staged).select(*[f.name for f in RAW_WITH_ORDER.fields])
     return insert_if_absent(rows, wh.raw, "id", ["post_date"])
 
 
+def land_valid_rows(staged: DataFrame, wh: Warehouse) -> DataFrame:
+    """Land the staged rows that pass validation and quarantine the others; returns the new raw rows.
+
+    Loading the same rows again changes neither table.
+    """
+    good, bad = normalize.validate_staged_rows(staged)
+    # A quarantined row may lack any column, so the whole row as text is its key.
+    bad = bad.withColumn("row_key", F.to_json(F.struct("ds", "row_num", "id", "reason"))).dropDuplicates(["row_key"])
+    insert_if_absent(bad, wh.quarantine, "row_key")
+    return land_staged(good, wh)
+
+
 def normalize_raw(raw: DataFrame, wh: Warehouse) -> DataFrame:
     """Load landed rows into posts, authors and comments (insert-if-absent) and record rejects.
 
