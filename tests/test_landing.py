@@ -90,6 +90,32 @@ def test_build_warehouse_comments_and_posts(spark, root):
     assert posts == set(valid)
 
 
+def test_build_warehouse_authors(spark, root):
+    """The first candidate by post date wins, posters before commenters, then by time and name."""
+    best = {}
+
+    def offer(author, post_date, priority, at, name, created):
+        key = (post_date, priority, at is None, at or post_date, name is None, name or "")
+        if author is not None and (author not in best or key < best[author][0]):
+            best[author] = (key, (name, created))
+
+    for r in brute.landed(root).values():
+        posted = brute.parse_time(r["post_created_utc"])
+        if posted is None:
+            continue
+        day = posted.date()
+        offer(r["author_id"], day, 0, posted, r["author"], brute.parse_time(r["author_createdAt"]))
+        for text in brute.split_cell(r["comments"])[0]:
+            e = brute.decode_record(text)
+            if e is None or any(e[f] is None for f in ("comment_id", "author_id", "body", "created_utc")):
+                continue
+            at = brute.parse_time(e["created_utc"])
+            if at is not None:
+                offer(e["author_id"], day, 1, at, e["author"], None)
+    got = {r.author_id: (r.username, r.created_at) for r in jobs.build_warehouse_authors(spark, root).collect()}
+    assert got == {a: v for a, (_, v) in best.items()}
+
+
 def _fault(r):
     if not r["id"]:
         return "missing_id"

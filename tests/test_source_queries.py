@@ -8,6 +8,7 @@ import pytest
 
 from tests import brute
 from tests.oracle import assert_same, duck, spark_rows
+from threadworks.operators.comment_tree import BEST_ANSWERS_SQL
 from threadworks.operators.source_posts import SCORE_DRIFT_SQL
 from threadworks.plans import jobs
 
@@ -156,3 +157,7 @@ def test_chain_resolution_on_built_rows(spark):
     assert got["bad"] == ("bad_parent", "q_P", None, None)
     assert got["l1"][0] == got["l2"][0] == got["l3"][0] == "cycle"
     assert got["l3"][1] is None
+
+
+def test_best_answers(spark, root):
+    assert_same(jobs.best_answers(spark, root), duck(root), BEST_ANSWERS_SQL)

@@ -36,6 +36,7 @@ CASES = {
     "answer_latency_by_category": (jobs.answer_latency_by_category, engagement.ANSWER_LATENCY_BY_CATEGORY_SQL),
     "top_answerers_by_category": (jobs.top_answerers_by_category, engagement.TOP_ANSWERERS_BY_CATEGORY_SQL),
     "returning_commenters_weekly": (jobs.returning_commenters_weekly, engagement.RETURNING_COMMENTERS_WEEKLY_SQL),
+    "author_retention_cohorts": (jobs.author_retention_cohorts, engagement.AUTHOR_RETENTION_COHORTS_SQL),
     "top_posts_daily": (jobs.top_posts_daily, engagement.TOP_POSTS_DAILY_SQL),
     "topic_trend_daily": (jobs.topic_trend_daily, engagement.TOPIC_TREND_DAILY_SQL),
     "account_age_buckets": (jobs.account_age_buckets, engagement.ACCOUNT_AGE_BUCKETS_SQL),
@@ -56,6 +57,17 @@ def test_matches_sql_odd(spark, odd, name):
     assert_same(job(spark, odd), duck(odd), sql)
 
 
+def test_dashboard_summary_equals_the_single_metrics(spark, sf001):
+    s = jobs.dashboard_summary(spark, sf001).first()
+    assert s.total_posts == jobs.total_posts(spark, sf001).first().posts > 0
+    assert s.active_days == sum(r.posts > 0 for r in jobs.post_frequency(spark, sf001).collect())
+    assert s.avg_upvotes == pytest.approx(jobs.upvotes_per_post(spark, sf001).first().avg_upvotes)
+    assert s.top_topics == [r.category for r in sorted(jobs.most_common_topics(spark, sf001).collect(), key=lambda r: r["rank"])]
+    assert s.comment_to_post_ratio == pytest.approx(jobs.comment_to_post_ratio(spark, sf001).first().reported_ratio)
+    assert s.top_answerers == [r.author_id for r in sorted(jobs.top_answerers(spark, sf001).collect(), key=lambda r: r["rank"])]
+    assert s.avg_time_to_first_comment_s == pytest.approx(jobs.time_to_first_comment(spark, sf001).first().avg_delay_s)
+
+
 def test_empty_and_reversed_ranges(spark, sf001):
     from threadworks.operators import dashboard as d
     from threadworks.sources import staging

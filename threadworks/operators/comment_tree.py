@@ -164,7 +164,7 @@ def reply_pairs(tree: DataFrame, source_posts: DataFrame) -> DataFrame:
     """Who replies to whom: comment author against the author of the post or comment it answers."""
     flat = tree.where("reaches_post")
     parents = tree.select(F.col("comment_id").alias("parent_comment_id"), F.col("author_id").alias("parent_author"))
-    post_authors = latest_post_snapshots(source_posts, with_text=False).select(
+    post_authors = latest_post_snapshots(source_posts, texts=()).select(
         F.col("id").alias("value"), F.col("author.id").alias("post_author")
     )
     return (
@@ -185,3 +185,48 @@ def reply_pairs(tree: DataFrame, source_posts: DataFrame) -> DataFrame:
 def flat_comment_events(tree: DataFrame) -> DataFrame:
     """Resolved comments as (root_post_id, author_id, created_utc) for community summaries."""
     return tree.where("reaches_post").select(F.col("value").alias("root_post_id"), "author_id", "created_utc")
+
+
+def best_answers(source_posts: DataFrame, source_comments: DataFrame) -> DataFrame:
+    """Each post's direct comment with the greatest score; ties go to the earliest, then the smallest id.
+
+    Comments by deleted accounts and removed or empty ones are no answers. Bodies are compared
+    by hash until the answers are chosen; only theirs are read.
+    """
+    body = F.regexp_replace("body", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    facts = source_comments.select(
+        "id", "score", "parent_id", "created_utc", F.col("author.id").alias("author_id"),
+        (~body.isin("", "[deleted]", "[removed]")).alias("has_text"), F.xxhash64("body").alias("body_hash"),
+    )
+    # The copy with the greatest score (then parent, then time) stands for a comment fetched more than once.
+    comments = facts.groupBy("id").agg(F.max(F.struct(*[c for c in facts.columns if c != "id"])).alias("r")).select("id", "r.*")
+    rank = F.struct(
+        F.col("score").isNull(), -F.col("score"), F.col("created_utc").isNull(), "created_utc",
+        F.col("id").alias("comment_id"), "author_id", "score", "body_hash",
+    )
+    best = (
+        comments.where(F.col("parent_id").startswith("p_") & F.col("author_id").isNotNull() & F.col("has_text"))
+        .groupBy(F.substring("parent_id", 3, 1 << 30).alias("post_id"))
+        .agg(F.min(rank).alias("a"))
+        .select("post_id", "a.comment_id", "a.author_id", "a.score", "a.body_hash")
+    )
+    titles = latest_post_snapshots(source_posts, texts=("title",)).select(F.col("id").alias("post_id"), "title")
+    bodies = source_comments.select(F.col("id").alias("comment_id"), F.xxhash64("body").alias("body_hash"), "body")
+    return (
+        best.join(titles, "post_id")
+        .join(bodies, ["comment_id", "body_hash"])
+        .groupBy("post_id", "title", "comment_id", "author_id", "score")
+        .agg(F.min("body").alias("body"))
+        .select("post_id", "title", "comment_id", "author_id", "body", "score")
+    )
+
+
+BEST_ANSWERS_SQL = """
+WITH p AS (SELECT id, arg_max(title, retrieved_utc) AS title FROM source_posts GROUP BY id),
+c AS (SELECT * FROM source_comments QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY score DESC NULLS LAST,
+                                                        parent_id DESC NULLS LAST, created_utc DESC NULLS LAST) = 1)
+SELECT p.id AS post_id, p.title, c.id AS comment_id, c.author.id AS author_id, c.body, c.score
+FROM c JOIN p ON c.parent_id = 'p_' || p.id
+WHERE c.author.id IS NOT NULL AND trim(c.body, E' \\t\\r\\n') NOT IN ('', '[deleted]', '[removed]')
+QUALIFY ROW_NUMBER() OVER (PARTITION BY p.id ORDER BY c.score DESC NULLS LAST, c.created_utc NULLS LAST, c.id) = 1
+"""

@@ -254,6 +254,35 @@ def returning_commenters_weekly(comments: DataFrame) -> DataFrame:
     )
 
 
+def author_retention_cohorts(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per first active week of known authors: how many were active in each later week, up to the last one."""
+    activity = posts.select("author_id", "created_at").unionByName(comments.select("author_id", "created_at"))
+    # An author's weeks are bounded by the calendar, so they fit in one row however active the author is.
+    authors = (
+        activity.where(known_author("author_id") & F.col("created_at").isNotNull())
+        .groupBy("author_id")
+        .agg(F.array_sort(F.collect_set(F.to_date(F.date_trunc("week", "created_at")))).alias("weeks"))
+    )
+    active = (
+        authors.select(F.col("weeks")[0].alias("cohort_week"), F.explode("weeks").alias("week"))
+        .groupBy("cohort_week", "week")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # One row per pair of weeks is left here.
+    last_week = F.max("last").over(Window.partitionBy(F.lit(1)))
+    cohorts = (
+        active.groupBy("cohort_week")
+        .agg(F.max("week").alias("last"), F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("by_week"))
+        .withColumn("weeks", (F.date_diff(last_week, "cohort_week") / 7).cast("int"))
+    )
+    size = F.col("by_week")[F.col("cohort_week")]
+    return (
+        cohorts.select("cohort_week", F.explode(F.sequence(F.lit(0), F.col("weeks"))).alias("weeks_later"), "by_week")
+        .withColumn("active_authors", F.coalesce(F.try_element_at("by_week", F.date_add("cohort_week", F.col("weeks_later") * 7)), _zero()))
+        .select("cohort_week", "weeks_later", size.alias("cohort_authors"), "active_authors", (F.col("active_authors") / size).alias("retention"))
+    )
+
+
 def top_posts_daily(posts: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC post date, the ``k`` most upvoted posts; ties broken by post id."""
     w = Window.partitionBy("post_date").orderBy(F.desc("upvotes"), F.asc("post_id"))
@@ -550,3 +579,16 @@ SELECT d AS post_date, CAST(ROW_NUMBER() OVER (PARTITION BY d ORDER BY posts DES
        term, posts
 FROM c QUALIFY rank <= 10
 """
+
+AUTHOR_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT author_id, CAST(date_trunc('week', timezone('UTC', created_at)) AS DATE) AS w
+           FROM (SELECT author_id, created_at FROM posts UNION ALL SELECT author_id, created_at FROM comments)
+           WHERE author_id <> 'Unknown' AND created_at IS NOT NULL),
+f AS (SELECT author_id, MIN(w) AS c FROM a GROUP BY author_id),
+n AS (SELECT c, COUNT(*) AS size FROM f GROUP BY c),
+g AS (SELECT c, size, unnest(range(0, CAST(((SELECT MAX(w) FROM a) - c) / 7 AS BIGINT) + 1)) AS k FROM n)
+SELECT g.c AS cohort_week, CAST(g.k AS INTEGER) AS weeks_later, g.size AS cohort_authors,
+       COUNT(a.author_id) AS active_authors, COUNT(a.author_id) / g.size AS retention
+FROM g JOIN f ON f.c = g.c LEFT JOIN a ON a.author_id = f.author_id AND a.w = g.c + CAST(g.k * 7 AS INTEGER)
+GROUP BY g.c, g.k, g.size
+"""

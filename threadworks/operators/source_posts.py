@@ -22,18 +22,19 @@ SNAPSHOT_COLUMNS = (
 TEXT_COLUMNS = ("title", "selftext", "url")
 
 
-def latest_post_snapshots(source_posts: DataFrame, with_text: bool = True) -> DataFrame:
+def latest_post_snapshots(source_posts: DataFrame, texts: tuple[str, ...] = TEXT_COLUMNS) -> DataFrame:
     """One row per post id: its snapshot with the largest ``retrieved_utc``, plus the snapshot count.
 
-    Texts come last in the ordering, so rows chosen without them have the same other columns.
+    ``texts`` names the text columns to carry along. They come last in the ordering, so rows
+    chosen without them have the same other columns.
     """
     rest = [c for c in SNAPSHOT_COLUMNS if c not in ("id", "retrieved_utc", *TEXT_COLUMNS)]
-    rest += TEXT_COLUMNS if with_text else ()
+    rest += texts
     return (
         source_posts.groupBy("id")
         .agg(F.max(F.struct("retrieved_utc", *rest)).alias("s"), F.count(F.lit(1)).alias("snapshots"))
         .select("id", "s.*", "snapshots")
-        .select(*[c for c in SNAPSHOT_COLUMNS if with_text or c not in TEXT_COLUMNS], "snapshots")
+        .select(*[c for c in SNAPSHOT_COLUMNS if c in texts or c not in TEXT_COLUMNS], "snapshots")
     )
 
 
@@ -76,7 +77,7 @@ def community_daily_summary(source_posts: DataFrame, flat_comments: DataFrame) -
     ``flat_comments`` is the resolved comment tree with ``root_post_id``, ``author_id``
     and ``created_utc``; each comment belongs to the community of its root post.
     """
-    latest = latest_post_snapshots(source_posts, with_text=False).select("id", "community", "created_utc", "score")
+    latest = latest_post_snapshots(source_posts, texts=()).select("id", "community", "created_utc", "score")
     post_events = latest.select(
         "community", date_of(epoch_to_ts("created_utc")).alias("day"),
         F.lit(1).alias("is_post"), "score", F.lit(None).cast("string").alias("author_id"),

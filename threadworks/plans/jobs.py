@@ -172,6 +172,11 @@ def returning_commenters_weekly(spark: SparkSession, root: str) -> DataFrame:
     return engagement.returning_commenters_weekly(read_table(spark, root, "comments"))
 
 
+def author_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Of the authors who first appeared in a week, the share active in each later week."""
+    return engagement.author_retention_cohorts(*_pc(spark, root))
+
+
 def top_posts_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC post date, the 10 most upvoted posts."""
     return engagement.top_posts_daily(read_table(spark, root, "posts"))
@@ -238,6 +243,11 @@ def thread_depth_stats(spark: SparkSession, root: str) -> DataFrame:
     return comment_tree.thread_depth_stats(*_tree(spark, root))
 
 
+def best_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Each exported question with its highest-scored direct answer."""
+    return comment_tree.best_answers(*read_tables(spark, root, "source_posts", "source_comments"))
+
+
 def reply_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Who replies to whom: reply counts and last reply time per author pair."""
     return comment_tree.reply_pairs(*_tree(spark, root))

@@ -79,22 +79,27 @@ def read_latest(spark: SparkSession, path: str, key: list[str], schema: T.Struct
     )
 
 
-COMMENT_COUNTS = T.StructType([
-    T.StructField("post_id", T.StringType()), T.StructField("comments", T.LongType()),
-    T.StructField("last_comment_at", T.TimestampType()), T.StructField("known_commenters", T.LongType()),
+COMMENTS_BY_AUTHOR = T.StructType([
+    T.StructField("post_id", T.StringType()), T.StructField("author_id", T.StringType()),
+    T.StructField("comments", T.LongType()), T.StructField("last_comment_at", T.TimestampType()),
 ])
 
 
 def stream_comment_counts(spark: SparkSession, comments_path: str, out: str, checkpoint: str) -> DataFrame:
-    """Running per-post comment count, latest comment time and distinct known commenters."""
+    """Running per-post comment count, latest comment time and distinct known commenters.
+
+    State and stored rows are per post and author, so none grows with a post's commenters.
+    """
     stream = file_stream(spark, comments_path, COMMENTS)
-    counts = stream.groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("comments"),
-        F.max("created_at").alias("last_comment_at"),
-        F.size(F.collect_set(F.when(known_author("author_id"), F.col("author_id")))).cast("long").alias("known_commenters"),
+    counts = stream.groupBy("post_id", "author_id").agg(
+        F.count(F.lit(1)).alias("comments"), F.max("created_at").alias("last_comment_at")
     )
     _run(counts.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
-    return read_latest(spark, out, ["post_id"], COMMENT_COUNTS)
+    return read_latest(spark, out, ["post_id", "author_id"], COMMENTS_BY_AUTHOR).groupBy("post_id").agg(
+        F.sum("comments").alias("comments"),
+        F.max("last_comment_at").alias("last_comment_at"),
+        F.count(F.when(known_author("author_id"), 1)).alias("known_commenters"),
+    )
 
 
 HOURLY = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("comments", T.LongType())])
