@@ -67,9 +67,8 @@ def test_land_staged_posts(spark, root):
         assert g.post_created_utc == brute.parse_time(r["post_created_utc"])
 
 
-def test_build_warehouse_comments_and_posts(spark, root):
-    first = brute.landed(root)
-    valid = {i: r for i, r in first.items() if brute.parse_time(r["post_created_utc"]) is not None}
+def _warehouse_comments(valid):
+    """Comment rows that normalising the landed rows ``valid`` writes."""
     best = {}
     for pid, r in valid.items():
         recs, _ = brute.split_cell(r["comments"])
@@ -84,12 +83,39 @@ def test_build_warehouse_comments_and_posts(spark, root):
             key = (pd_, r["ds"], r["row_num"], pos)
             if e["comment_id"] not in best or key < best[e["comment_id"]][0]:
                 best[e["comment_id"]] = (key, (pid, e["author_id"], e["body"], t))
-    got = {r.comment_id: (r.post_id, r.author_id, r.body, r.created_at) for r in jobs.build_warehouse_comments(spark, root).collect()}
-    assert got == {k: v[1] for k, v in best.items()}
+    return {k: v[1] for k, v in best.items()}
+
+
+def _comment_rows(df):
+    return {r.comment_id: (r.post_id, r.author_id, r.body, r.created_at) for r in df.collect()}
+
+
+def test_build_warehouse_comments_and_posts(spark, root):
+    valid = {i: r for i, r in brute.landed(root).items() if brute.parse_time(r["post_created_utc"]) is not None}
+    assert _comment_rows(jobs.build_warehouse_comments(spark, root)) == _warehouse_comments(valid)
     posts = {r.post_id for r in jobs.build_warehouse_posts(spark, root).collect()}
     assert posts == set(valid)
 
 
+def test_normalize_one_day(spark, root):
+    day = {i: r for i, r in brute.landed(root).items() if str(brute.parse_time(r["post_created_utc"])).startswith(jobs.SINGLE_DAY)}
+    assert _comment_rows(jobs.normalize_day_single(spark, root)) == _warehouse_comments(day)
+
+
+def test_one_day_end_to_end(spark, sf001):
+    rows = jobs.run_day_single(spark, sf001).collect()
+    keys = {(r.table_name, r.row_key) for r in rows}
+    assert len(keys) == len(rows)
+    source = {
+        p["id"] for p in brute.rows(sf001, "source_posts")
+        if p["community"] == jobs.DEFAULT_COMMUNITY and 0 <= p["created_utc"] - 1736553600 < 86400
+    }
+    assert {k for t, k in keys if t == "posts"} == {k for t, k in keys if t == "raw_posts"} == source
+    assert {r.post_id for r in rows if r.table_name == "comments"} <= source
+    assert {r.author_id for r in rows if r.table_name in ("posts", "comments")} == {k for t, k in keys if t == "authors"}
+    assert {k for t, k in keys if t == "kpi_aggregates"} <= {jobs.SINGLE_DAY}
+
+
 def test_build_warehouse_authors(spark, root):
     """The first candidate by post date wins, posters before commenters, then by time and name."""
     best = {}

@@ -27,6 +27,8 @@ from threadworks.streaming import incremental
 # The "selected timeline" of the range jobs: the whole span of the forum history.
 RANGE_START = "2025-01-01"
 RANGE_END = "2025-03-08"
+# The date the single-date jobs run for when none is named.
+SINGLE_DAY = "2025-01-11"
 
 
 def _pc(spark: SparkSession, root: str):
@@ -356,6 +358,14 @@ def normalize_day(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read_comments(spark, _built(spark, root))
 
 
+def normalize_day_single(spark: SparkSession, root: str, ds: str = SINGLE_DAY) -> DataFrame:
+    """Land every staged day file, normalise the posts of one date only; the comment rows written."""
+    wh = _wh(spark, "warehouse")
+    warehouse.land_staged(_staged(spark, root), wh)
+    warehouse.normalize_day(spark, wh, ds)
+    return warehouse.read_comments(spark, wh)
+
+
 def build_warehouse_posts(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse posts table built from all landed rows."""
     return warehouse.read_posts(spark, _built(spark, root))
@@ -391,6 +401,13 @@ def run_day(spark: SparkSession, root: str) -> DataFrame:
     return daily_run.run_days_batch(spark, sp, sc, _wh(spark, "run"), RANGE_START, RANGE_END, DEFAULT_COMMUNITY)
 
 
+def run_day_single(spark: SparkSession, root: str, ds: str = SINGLE_DAY) -> DataFrame:
+    """One date run end to end from empty storage; every row it stored, with its table's name and its key."""
+    wh = _wh(spark, "run")
+    daily_run.run_day(spark, *read_tables(spark, root, "source_posts", "source_comments"), wh, ds, DEFAULT_COMMUNITY)
+    return warehouse.stored_rows(spark, wh)
+
+
 def export_tables_jdbc(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse posts copied into an embedded database over JDBC (insert-if-absent), read back."""
     url = jdbc.embedded_derby_url(fresh_dir(spark, "jdbc"))

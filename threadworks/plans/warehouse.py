@@ -114,6 +114,32 @@ def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return _read(spark, wh.quarantine, QUARANTINE)
 
 
+def stored_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """All rows of the raw, posts, comments, authors and KPI tables as one table, to check a run as a whole.
+
+    Columns that a table lacks are null in its rows.
+    """
+    raw = read_raw(spark, wh).select(
+        F.col("id").alias("row_key"), "author_id", F.col("author").alias("username"), "title", "category", "body", "url",
+        F.col("post_created_utc").alias("created_at"), "num_comments", "upvotes",
+    )
+    tables = {
+        "posts": read_posts(spark, wh).withColumn("row_key", F.col("post_id")),
+        "raw_posts": raw,
+        "comments": read_comments(spark, wh).withColumnRenamed("comment_id", "row_key"),
+        "authors": read_authors(spark, wh).withColumn("row_key", F.col("author_id")),
+        "kpi_aggregates": read_kpis(spark, wh).withColumn("row_key", F.col("kpi_date").cast("string")).drop("kpi_date"),
+    }
+    rows = None
+    for name, table in tables.items():
+        table = table.withColumn("table_name", F.lit(name))
+        rows = table if rows is None else rows.unionByName(table, allowMissingColumns=True)
+    return rows.select(
+        "table_name", "row_key", "post_id", "author_id", "username", "title", "category", "body", "url", "created_at",
+        "num_comments", "upvotes", *[c for c in KPI_COLUMNS if c != "kpi_date"],
+    )
+
+
 def land_staged(staged: DataFrame, wh: Warehouse) -> DataFrame:
     """Insert the batch's first row of each post id not yet in the raw table; returns the new raw rows."""
     rows = normalize.land_rows(staged).select(*[f.name for f in RAW_WITH_ORDER.fields])
