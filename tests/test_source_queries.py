@@ -161,3 +161,18 @@ def test_chain_resolution_on_built_rows(spark):
 
 def test_best_answers(spark, root):
     assert_same(jobs.best_answers(spark, root), duck(root), BEST_ANSWERS_SQL)
+
+
+def test_staged_days_hold_every_extracted_post(spark, sf0001):
+    """Every post of the community is extracted with its own comments, staged and read back."""
+    expect = {p["id"] for p in brute.rows(sf0001, "source_posts") if p["community"] == jobs.DEFAULT_COMMUNITY}
+    rooted = defaultdict(set)
+    for comment, (kind, post, _) in brute.resolve(sf0001).items():
+        if kind == "post":
+            rooted[post].add(comment)
+    extracted = jobs.extract_day(spark, sf0001).collect()
+    assert {r.id for r in extracted} == expect
+    for r in extracted:
+        assert sorted(c.comment_id for c in r.comments) == sorted(rooted[r.id])
+        assert [c.created_utc for c in r.comments] == sorted(c.created_utc for c in r.comments)
+    assert sorted(r.id for r in jobs.stage_day_csv(spark, sf0001).collect()) == sorted(expect)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadworks.functions.cells import encode_comments
-from threadworks.functions.dates import as_date
+from threadworks.functions.dates import date_of, epoch_to_ts
 from threadworks.operators import (
     approx, classify, comment_tree, daily, dashboard, engagement, extract, graph, kpi, normalize, similar,
     source_posts,
@@ -282,11 +282,19 @@ def _wh(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(fresh_dir(spark, name))
 
 
+def _post_dates(posts: DataFrame) -> tuple:
+    """The first and last UTC date with an exported post."""
+    day = date_of(epoch_to_ts("created_utc"))
+    dates = posts.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    return dates["first"] or RANGE_START, dates["last"] or RANGE_START
+
+
 def extract_day(spark: SparkSession, root: str) -> DataFrame:
     """Every date's extract in one pass (each post lies in exactly one date)."""
     tree, sp = _tree(spark, root)
     sc = read_table(spark, root, "source_comments")
-    rows, _ = extract.extract_day(sp, sc, tree, RANGE_START, DEFAULT_COMMUNITY, last_ds=RANGE_END)
+    first, last = _post_dates(sp)
+    rows, _ = extract.extract_day(sp, sc, tree, first, DEFAULT_COMMUNITY, last_ds=last)
     return rows
 
 
@@ -294,12 +302,13 @@ def stage_day_csv(spark: SparkSession, root: str) -> DataFrame:
     """Stage every date's extract under its date folder, then read all day folders back."""
     tree, sp = _tree(spark, root)
     sc = read_table(spark, root, "source_comments")
-    rows, _ = extract.extract_day(sp, sc, tree, RANGE_START, DEFAULT_COMMUNITY, last_ds=RANGE_END)
+    first, last = _post_dates(sp)
+    rows, _ = extract.extract_day(sp, sc, tree, first, DEFAULT_COMMUNITY, last_ds=last)
     stage = fresh_dir(spark, "stage")
     staged = rows.withColumn("comments", encode_comments("comments")).withColumn(
         "ds", F.to_date(F.col("post_created_utc"))
     )
-    staging.write_days_csv(staged, stage, RANGE_START, RANGE_END)
+    staging.write_days_csv(staged, stage, first, last)
     return staging.read_days_csv(spark, stage)
 
 
@@ -452,15 +461,6 @@ def stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _dates(start, end):
-    import datetime as dt
-
-    d, last = as_date(start), as_date(end)
-    while d <= last:
-        yield d
-        d += dt.timedelta(days=1)
-
-
 # Approximate aggregates, near-duplicate titles and category prediction.
 
 def approx_distinct_commenters_daily(spark: SparkSession, root: str) -> DataFrame:
