@@ -49,7 +49,8 @@ def docs(spark):
     return spark.createDataFrame(texts(), "doc_id long, text string").selectExpr("*", "'kept' AS n_words", "1 AS set").repartition(3)
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_all_pairs(docs, percent):
     sets = {}
     for i, t in texts():
         w = (t or "").encode().lower().split()
@@ -61,10 +62,10 @@ def test_near_duplicates_equal_all_pairs(docs):
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = root(a), root(b)
                 parent[max(x, y)] = min(x, y)
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs, percent=percent).collect()}
     assert found == {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
 
 

@@ -8,6 +8,8 @@ diagonals are merged to find notices with words added or left out.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,7 +50,8 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     best share of a template found). Null and empty texts have no words. Rows that repeat
     an id and the number of words give one row.
     """
-    words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", -1), "")
+    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase, ascii_lowercase)
+    words = F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", -1), "")
     texts = docs.select(F.col(id_column).alias("id"), words.alias("words"))
     # Pair i is words i - 1 and i; pair 0 stands for the document itself.
     pairs = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("a"), F.col("words").alias("b"))

@@ -23,8 +23,9 @@ from threadworks.llm.batches import Words, lists, mix, with_text_columns
 from threadworks.session import AlternatingState, cut_lineage
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 32, 8
-BINS = BANDS * ROWS
+BINS = 256
+#: At a similarity of 0.8, about 2 in 10,000 pairs share no band; at 0.85, 1 in a million.
+BANDS, ROWS = 36, 7
 SKETCH_WORDS = 16
 #: Ids of up to so many documents (8 bytes each) are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
@@ -60,7 +61,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
         if len(empty):
             order = _ORDER[empty, tried]
             source[empty] = order[np.arange(len(empty)), full[order].argmax(axis=1)]
-    rows = shingles[at[source]].reshape(BANDS, ROWS)
+    rows = shingles[at[source[: BANDS * ROWS]]].reshape(BANDS, ROWS)
     return mix((mix(rows) * _ROW_KEY).sum(axis=1, dtype=np.uint64) + _BAND_KEY)
 
 
@@ -135,7 +136,7 @@ def components(links: DataFrame) -> DataFrame:
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centres)
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every document.
 
     Two documents are linked when their shingle sets' similarity is at least ``percent``

@@ -62,8 +62,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of near-duplicate documents and the one to keep of each."""
-    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+    """Groups of documents at least 85% alike and the one to keep of each."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), percent=85)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
