@@ -227,3 +227,49 @@ def test_ingest_resumes_after_a_stop_between_steps(spark, tmp_path, sf0001, monk
             with pytest.raises(Exception, match="stopped for the test"):
                 ingest(step)
         assert ingest(step) == whole
+
+
+def test_load_audit_counts_every_row_and_record(spark, root):
+    staged = brute.rows(root, "staged_posts")
+    count = {r["ds"]: [0] * 8 for r in staged}
+    first = {}
+    for r in staged:
+        count[r["ds"]][0] += 1
+        if _fault(r):
+            count[r["ds"]][1] += 1
+            continue
+        if r["id"] not in first or (r["ds"], r["row_num"]) < (first[r["id"]]["ds"], first[r["id"]]["row_num"]):
+            first[r["id"]] = r
+    seen = set()
+    for r in sorted(first.values(), key=lambda r: (brute.parse_time(r["post_created_utc"]).date(), r["ds"], r["row_num"])):
+        c = count[r["ds"]]
+        c[2] += 1
+        recs, cut = brute.split_cell(r["comments"])
+        for e in [*map(brute.decode_record, recs), *([None] if cut else [])]:
+            c[4] += 1
+            if e is None or any(e[f] is None for f in ("comment_id", "author_id", "body", "created_utc")) or brute.parse_time(e["created_utc"]) is None:
+                c[5] += 1
+            else:
+                c[7 if e["comment_id"] in seen else 6] += 1
+                seen.add(e["comment_id"])
+    for c in count.values():
+        c[3] = c[0] - c[1] - c[2]
+    assert {r[0]: list(r[1:]) for r in jobs.load_audit_daily(spark, root).collect()} == count
+
+
+def test_kpi_backfill_counts_missing_categories_and_drops_stale_dates(spark, tmp_path, root):
+    from pyspark.sql import functions as F
+
+    from threadworks.operators.kpi import KPI_DAILY_SQL
+    from threadworks.plans import warehouse
+
+    wh = jobs._built(spark, root)
+    con = duck(root)
+    for name, table in (("posts", warehouse.read_posts(spark, wh).fillna({"category": "NaN"})), ("comments", warehouse.read_comments(spark, wh))):
+        table.write.parquet(f"{tmp_path}/{name}")
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path}/{name}/*.parquet')")
+    warehouse.backfill_kpis(spark, wh)
+    stale = warehouse.read_kpis(spark, wh).limit(1).withColumn("kpi_date", F.lit("2031-01-01").cast("date"))
+    stale.write.mode("append").partitionBy("kpi_date").parquet(wh.kpis)
+    warehouse.backfill_kpis(spark, wh)
+    assert_same(warehouse.read_kpis(spark, wh), con, KPI_DAILY_SQL)

@@ -10,11 +10,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
+from tests.oracle import assert_same, duck
 from threadworks.functions.cells import decode_cells
 from threadworks.operators import kpi, normalize
 from threadworks.operators.comment_tree import resolved_comment_tree
 from threadworks.operators.extract import extract_day
-from threadworks.plans import daily_run, warehouse
+from threadworks.plans import daily_run, jobs, warehouse
 from threadworks.plans.warehouse import Warehouse
 from threadworks.schemas import COMMENTS, POSTS
 from threadworks.sources import jdbc, staging
@@ -340,3 +342,28 @@ def test_csv_round_trip_hostile_text(spark):
         r = back[f"i{n:03d}"]
         want = None if v == "" else v
         assert (r.title, r.body, r.category, r.comments, r.upvotes, r.num_comments) == (want, want, want, want, n, -n), repr(v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unanswered_alerts_equal_sql(spark, scale):
+    root = data_dir(scale)
+    assert_same(jobs.stream_unanswered_alerts(spark, root), duck(root), incremental.UNANSWERED_ALERTS_SQL)
+
+
+def test_late_comment_withdraws_an_alert(spark, tmp_path):
+    """Made-up questions and comments that arrive over three runs of the same stream."""
+    def arrive(kind, schema, **row):
+        row = {k: dt.datetime.fromisoformat(v) if k == "created_at" else v for k, v in row.items()}
+        spark.createDataFrame([tuple(row.get(f) for f in schema.fieldNames())], schema).write.mode("append").parquet(f"{tmp_path}/{kind}")
+
+    def flagged():
+        rows = incremental.stream_unanswered_alerts(spark, f"{tmp_path}/posts", f"{tmp_path}/comments", f"{tmp_path}/out", f"{tmp_path}/progress")
+        return [r.post_id for r in rows.collect()]
+
+    arrive("posts", POSTS, post_id="a", title="why", created_at="2025-01-01T00:00:00")
+    arrive("comments", COMMENTS, comment_id="x", post_id="gone", created_at="2025-01-01T23:59:59")
+    assert flagged() == []
+    arrive("comments", COMMENTS, comment_id="y", post_id="a", created_at="2025-01-02T00:00:01")
+    assert flagged() == ["a"] and flagged() == ["a"]
+    arrive("comments", COMMENTS, comment_id="z", post_id="a", created_at="2025-01-02T00:00:00")
+    assert flagged() == []

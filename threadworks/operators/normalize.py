@@ -12,6 +12,8 @@ each key's winner.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from threadworks.functions.cells import decode_cells
 from threadworks.functions.dates import date_of, parse_time
 from threadworks.operators.loads import first_row_per_key
 from threadworks.schemas import RAW_POSTS
+from threadworks.session import cut_lineage
 
 RAW_COLUMNS = [f.name for f in RAW_POSTS.fields]
 
@@ -141,3 +144,32 @@ def validate_staged_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split staged rows into those that can be loaded, unchanged, and the others' places with a reason."""
     fault = staged_row_fault()
     return staged.where(fault.isNull()), staged.where(fault.isNotNull()).select("ds", "row_num", "id", fault.alias("reason"))
+
+
+def load_audit(staged: DataFrame) -> DataFrame:
+    """Per ``ds``: what became of its staged rows and of the comment records of its landed rows.
+
+    staged_rows = quarantined + landed + skipped (id landed from an earlier row), and
+    comment_records = rejected + loaded + repeated (id loaded from an earlier record).
+    """
+    good, _ = validate_staged_rows(staged)
+    raw = cut_lineage(land_rows(good).select("id", "post_date", "ds", "row_num", "comments"))
+    records = decode_comment_cells(raw).withColumn("rejected", _reject_reason().isNotNull())
+    places = raw.select(F.col("id").alias("post_id"), "post_date", "ds", "row_num")
+    records = records.select("post_id", "pos", "comment_id", "rejected").join(places, "post_id")
+    first = records.where("NOT rejected").groupBy("comment_id").agg(F.min(F.struct("post_date", "ds", "row_num", "pos")).alias("r"))
+
+    counts = (
+        staged.groupBy("ds").agg(F.count("*").alias("staged_rows"), F.count(staged_row_fault()).alias("quarantined")),
+        raw.groupBy("ds").agg(F.count("*").alias("landed")),
+        records.groupBy("ds").agg(F.count("*").alias("comment_records"), F.count_if("rejected").alias("rejected")),
+        first.groupBy(F.col("r.ds").alias("ds")).agg(F.count("*").alias("loaded")),
+    )
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    total = merged.groupBy("ds").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in merged.columns if c != "ds"])
+    return total.select(
+        "ds", "staged_rows", "quarantined", "landed",
+        (F.col("staged_rows") - F.col("quarantined") - F.col("landed")).alias("skipped"),
+        "comment_records", "rejected", "loaded",
+        (F.col("comment_records") - F.col("rejected") - F.col("loaded")).alias("repeated"),
+    )

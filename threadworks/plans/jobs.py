@@ -404,6 +404,18 @@ def write_kpis_day(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read_kpis(spark, wh)
 
 
+def backfill_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI table of the whole history, rebuilt from the staged day files; a missing category counts as 'NaN'."""
+    wh = _built(spark, root)
+    warehouse.backfill_kpis(spark, wh)
+    return warehouse.read_kpis(spark, wh)
+
+
+def load_audit_daily(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every staged row and comment record of each day file."""
+    return normalize.load_audit(_staged(spark, root))
+
+
 def run_day(spark: SparkSession, root: str) -> DataFrame:
     """Every date of the history run end to end from empty storage; the stored KPI table."""
     sp, sc = read_tables(spark, root, "source_posts", "source_comments")
@@ -461,6 +473,14 @@ def stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_unanswered_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Questions that got no comment within 24 hours, watched while posts and comments stream in."""
+    work = fresh_dir(spark, "unanswered-alerts")
+    return incremental.stream_unanswered_alerts(
+        spark, table_path(root, "posts"), table_path(root, "comments"), f"{work}/out", f"{work}/checkpoint"
+    )
+
+
 # Approximate aggregates, near-duplicate titles and category prediction.
 
 def approx_distinct_commenters_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadworks.functions.dates import as_date
+from threadworks.functions.dates import as_date, date_of
 from threadworks.operators import kpi, normalize
 from threadworks.operators.loads import insert_if_absent, overwrite_partition, read_stored
 from threadworks.schemas import AUTHORS, COMMENTS, KPI, KPI_COLUMNS, POSTS, RAW_POSTS
@@ -226,3 +226,14 @@ def replace_kpi_dates(
 def write_kpis_dates(spark: SparkSession, wh: Warehouse, dates: DataFrame) -> list:
     """Replace the stored KPI rows of the touched ``dates`` from the warehouse tables."""
     return replace_kpi_dates(read_posts(spark, wh), read_comments(spark, wh), wh.kpis, dates)
+
+
+def backfill_kpis(spark: SparkSession, wh: Warehouse, no_category: str = "NaN") -> list:
+    """Rebuild the stored KPI rows of the whole history, with missing categories as the text ``no_category``.
+
+    Stored dates are replaced too, so a date that no longer has posts or comments loses its row.
+    """
+    posts = read_posts(spark, wh).fillna({"category": no_category})
+    comments = read_comments(spark, wh)
+    dates = posts.select(date_of("created_at").alias("d")).union(comments.select(date_of("created_at")))
+    return replace_kpi_dates(posts, comments, wh.kpis, dates.union(read_kpis(spark, wh).select("kpi_date")))

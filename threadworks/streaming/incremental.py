@@ -122,6 +122,54 @@ def stream_dedup_source_comments(spark: SparkSession, source_comments_path: str,
     return spark.read.schema(SOURCE_COMMENTS).parquet(out)
 
 
+#: Questions without a comment in their first 24 hours, once the data has reached that deadline.
+UNANSWERED_ALERTS_SQL = """
+WITH clock AS (
+    SELECT max(created_at) AS now FROM (SELECT created_at FROM posts UNION ALL SELECT created_at FROM comments)
+), answers AS (
+    SELECT post_id, min(created_at) AS first_at FROM comments GROUP BY post_id
+), due AS (
+    SELECT post_id, title, created_at, created_at + INTERVAL 24 HOUR AS alert_at FROM posts
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY created_at DESC NULLS LAST, title DESC NULLS LAST) = 1
+)
+SELECT post_id, title, created_at, alert_at
+FROM due LEFT JOIN answers USING (post_id) CROSS JOIN clock
+WHERE alert_at <= now AND (first_at IS NULL OR first_at > alert_at)
+"""
+
+POST_ANSWERS = T.StructType([
+    T.StructField("post_id", T.StringType()),
+    T.StructField("post", T.StructType([T.StructField("created_at", T.TimestampType()), T.StructField("title", T.StringType())])),
+    T.StructField("first_comment_at", T.TimestampType()), T.StructField("last_comment_at", T.TimestampType()),
+])
+
+
+def stream_unanswered_alerts(spark: SparkSession, posts_path: str, comments_path: str, out: str, checkpoint: str) -> DataFrame:
+    """Posts that got no comment within 24 hours, as far as the posts and comments received tell.
+
+    The state per post is its first and last comment time, so events may arrive in any order.
+    The flags are derived from it when read: a late comment dated in time withdraws one.
+    """
+    posts = file_stream(spark, posts_path, POSTS).select(
+        "post_id", F.struct("created_at", "title").alias("post"), F.lit(None).cast("timestamp").alias("commented_at")
+    )
+    comments = file_stream(spark, comments_path, COMMENTS).select(
+        "post_id", F.lit(None).cast(POST_ANSWERS["post"].dataType).alias("post"), F.col("created_at").alias("commented_at")
+    )
+    answers = posts.unionByName(comments).groupBy("post_id").agg(
+        F.max("post").alias("post"), F.min("commented_at").alias("first_comment_at"), F.max("commented_at").alias("last_comment_at")
+    )
+    _run(answers.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
+
+    latest = read_latest(spark, out, ["post_id"], POST_ANSWERS)
+    now = latest.agg(F.max(F.greatest("post.created_at", "last_comment_at"))).first()[0]
+    due = latest.where("post IS NOT NULL").select(
+        "post_id", "post.title", "post.created_at", F.expr("post.created_at + INTERVAL 24 HOURS").alias("alert_at"), "first_comment_at"
+    )
+    unanswered = F.col("first_comment_at").isNull() | (F.col("first_comment_at") > F.col("alert_at"))
+    return due.where((F.col("alert_at") <= F.lit(now)) & unanswered).drop("first_comment_at")
+
+
 def stream_kpi_refresh(spark: SparkSession, posts_path: str, comments_path: str, root: str, checkpoint: str) -> DataFrame:
     """Keep stored KPI rows current while posts and comments arrive.
 
