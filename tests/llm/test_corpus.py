@@ -237,6 +237,27 @@ def test_shards_differ_by_one_and_keep_copies(spark):
     assert all(len(s) == 1 for s in groups.values())
 
 
+def test_shards_keep_copies_beside_a_group_larger_than_a_shard(spark):
+    rows = [(i if i < 4790 else None, "hot" if i % 3 == 0 else f"pair {i // 6} {i % 3}" if i < 2400 else None) for i in range(4800)]
+    found = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, link string"), shards=16).collect()
+    groups = defaultdict(set)
+    for r in found:
+        groups[r.link].add(r.shard)
+    assert Counter(r.shard for r in found) == dict.fromkeys(range(16), 300)
+    assert len(groups.pop("hot")) == 6 and len(groups.pop(None)) > 1
+    assert len(groups) == 800 and all(len(s) == 1 for s in groups.values())
+
+
+def test_shards_split_few_groups_when_all_documents_are_linked(spark):
+    rows = [(i, f"group {i // 7}") for i in range(700)]
+    found = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, link string"), shards=16).collect()
+    groups = defaultdict(set)
+    for r in found:
+        groups[r.link].add(r.shard)
+    assert sorted(Counter(r.shard for r in found).values()) == [43] * 4 + [44] * 12
+    assert sum(len(s) > 1 for s in groups.values()) < 16
+
+
 def test_chats_are_repaired_at_least_cost(spark):
     turns = [
         (1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "a"), (2, 1, "user", "b"), (2, 2, "assistant", "c"),

@@ -1,9 +1,10 @@
 """Balanced shards that keep linked documents together, by label propagation.
 
-Documents start in shards of equal count. In each round the documents of a link group ask
-to move to the shard that already holds most of the group. Quotas, worked out from how
-many ask to go from each shard to each other one, admit only as many as there are unlinked
-documents to send back in exchange, so every shard keeps its exact count.
+Every document starts with a shard as its label. The documents of a link group are all
+neighbours, so each takes the label that most of its group has. Groups ask for the shard of
+their label, largest first. One that finds no room there goes whole to the fullest shard that
+still has room for it. Only a group that fits nowhere is split: it fills the emptiest
+shard and asks again with the rest. Unlinked documents fill what is left, so every shard gets its exact count.
 """
 
 from __future__ import annotations
@@ -18,96 +19,84 @@ from threadworks.session import cut_lineage
 NUMBERED_ROWS = 5_000
 
 
-def numbered(rows: DataFrame, by: list[str], total: int, name: str) -> DataFrame:
+def numbered(rows: DataFrame, by: list[str], total: int, name: str, key: tuple[str, ...] = ("id", "copy")) -> DataFrame:
     """``rows`` with a number, gapless from 0, within each group of ``by``.
 
-    A large group is numbered in parts by the hash of the id, each part after those before it.
+    A large group is numbered in parts by the hash of the key, each part after those before it.
     """
     parts = 1 + total // NUMBERED_ROWS
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "copy"), F.lit(parts)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(*key), F.lit(parts)))
     counts = rows.groupBy(*by, "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(*by, "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    within = F.row_number().over(Window.partitionBy(*by, "part").orderBy("id", "copy")) - 1
+    within = F.row_number().over(Window.partitionBy(*by, "part").orderBy(*key)) - 1
     return rows.withColumn(name, within).join(counts, [*by, "part"]).withColumn(name, F.col(name) + F.col("earlier")).drop("part", "earlier")
 
 
-def quotas(wishes: dict[tuple[int, int], int], free: list[int]) -> dict[tuple[int, int], int]:
-    """How many of the wished moves (from, to) can be admitted.
+def places(asked: dict[tuple[int, int], int], room: list[int]) -> tuple[list[tuple], list[tuple]]:
+    """Where groups go, given how many of each (label, size) there are and the room of each shard.
 
-    A shard may gain at most as many documents as it has unlinked ones to give away.
+    First (label, size, first, last, place) for groups by their number. A place below the number of
+    shards is a shard. Others are pools, whose documents go by their number: (pool, first,
+    last, shard). The first pool holds the unlinked documents, each other one a group that is split.
     """
-    allowed = dict(wishes)
-    while True:
-        over = None
-        for shard in range(len(free)):
-            gain = sum(n * ((b == shard) - (a == shard)) for (a, b), n in allowed.items())
-            if gain > free[shard]:
-                over = shard, gain - free[shard]
-                break
-        if over is None:
-            return allowed
-        shard, excess = over
-        for move in sorted(m for m in allowed if m[1] == shard):
-            less = min(excess, allowed[move])
-            allowed[move] -= less
-            excess -= less
-
-
-def exchanges(allowed: dict[tuple[int, int], int], shards: int) -> list[tuple[int, int, int, int]]:
-    """Unlinked documents to send back: (from, first, last, to), by their number in the shard."""
-    gain = [sum(n * ((b == s) - (a == s)) for (a, b), n in allowed.items()) for s in range(shards)]
-    out, lacks = [], [[s, -g] for s, g in enumerate(gain) if g < 0]
-    for shard, surplus in enumerate(gain):
-        first = 0
-        while surplus > 0:
-            lack = lacks[-1]
-            n = min(surplus, lack[1])
-            out.append((shard, first, first + n, lack[0]))
-            first, surplus, lack[1] = first + n, surplus - n, lack[1] - n
-            if not lack[1]:
-                lacks.pop()
-    return out
-
-
-def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 3, id_column: str = "doc_id", link: str = "link") -> DataFrame:
+    shards, room = range(len(room)), list(room)
+    whole, pooled, pool = [], [], len(room)
+    for label, size in sorted(asked, key=lambda kind: (-kind[1], kind[0])):
+        first, last = 0, asked[label, size]
+        for shard in [label, *sorted(shards, key=lambda s: room[s])]:
+            n = min(last - first, room[shard] // size)
+            if n:
+                whole.append((label, size, first, first + n, shard))
+                first, room[shard] = first + n, room[shard] - n * size
+        for group in range(first, last):
+            pool, done = pool + 1, 0
+            whole.append((label, size, group, group + 1, pool))
+            while done < size:
+                fits = [s for s in shards if room[s] >= size - done]
+                shard = min(fits, key=lambda s: room[s]) if fits else max(shards, key=lambda s: room[s])
+                n = min(size - done, room[shard])
+                pooled.append((pool, done, done + n, shard))
+                done, room[shard] = done + n, room[shard] - n
+    done = 0
+    for shard in shards:
+        pooled.append((len(room), done, done + room[shard], shard))
+        done += room[shard]
+    return whole, pooled
+
+
+def balanced_shards(docs: DataFrame, shards: int = 16, id_column: str = "doc_id", link: str = "link") -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, the place within it, gapless from 0.
 
     Documents with equal ``link`` are neighbours; a null link has none. Shards differ by one
-    document at most. ``rounds`` limits the moves, which only improve the links kept. A
-    group larger than a shard is split. Rows repeated in full are told apart by a count.
+    document at most. A group is split only if no shard has room for all of it; fewer groups
+    than there are shards can be. Rows repeated in full are told apart by a count.
     """
+    spark = docs.sparkSession
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
-    rows = docs.select(F.struct(*[f"`{c}`" for c in kept]).alias("row"), F.col(id_column).alias("id"), F.col(link).alias("link"))
+    # Within a struct, null ids are equal, so the joins keep them.
+    rows = docs.select(F.struct(*[f"`{c}`" for c in kept]).alias("row"), F.struct(id_column).alias("id"), F.col(link).alias("link"))
     again = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("row")))
     rows = cut_lineage(rows.withColumn("copy", again))
-    sizes = rows.where("link IS NOT NULL").groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
-    linked = rows.join(sizes, "link", "left_semi").select("id", "copy", "link")
-    places = rows.select("id", "copy").join(linked, ["id", "copy"], "left")
     total = rows.count()
-    places = numbered(places.withColumn("all", F.lit(0)), ["all"], total, "slot")
-    places = cut_lineage(places.select("id", "copy", "link", (F.col("slot") % shards).cast("int").alias("shard")))
-    for _ in range(rounds):
-        held = places.where("link IS NOT NULL").groupBy("link", "shard").agg(F.count("*").alias("n"))
-        best = held.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard")).alias("best"))
-        wishes = places.where("link IS NOT NULL").join(best.select("link", F.col("best.shard").alias("goal")), "link")
-        wishes = cut_lineage(wishes.where("shard != goal").select("id", "copy", "shard", "goal"))
-        asked = {(r.shard, r.goal): r["count"] for r in wishes.groupBy("shard", "goal").count().collect()}  # shards squared
-        free = [0] * shards
-        for r in places.where("link IS NULL").groupBy("shard").count().collect():
-            free[r.shard] = r["count"]
-        allowed = {m: n for m, n in quotas(asked, free).items() if n}
-        if not allowed:
-            break
-        spark = docs.sparkSession
-        limits = spark.createDataFrame([(a, b, n) for (a, b), n in allowed.items()], "shard int, goal int, quota long")
-        back = spark.createDataFrame(exchanges(allowed, shards), "shard int, first long, last long, goal int")
-        moves = numbered(wishes, ["shard", "goal"], total, "nth").join(F.broadcast(limits), ["shard", "goal"]).where("nth < quota")
-        spare = numbered(places.where("link IS NULL"), ["shard"], total, "nth").join(F.broadcast(back), "shard").where("nth >= first AND nth < last")
-        moves = moves.select("id", "copy", "goal").unionByName(spare.select("id", "copy", "goal"))
-        places = places.join(moves, ["id", "copy"], "left").select("id", "copy", "link", F.coalesce("goal", "shard").alias("shard"))
-        places = cut_lineage(places)
-    placed = numbered(places.select("id", "copy", "shard"), ["shard"], total, "slot")
+    linked = rows.where("link IS NOT NULL").select("id", "copy", "link")
+    labels = linked.groupBy("link", F.pmod(F.xxhash64("id", "copy"), F.lit(shards)).cast("int").alias("label")).agg(F.count("*").alias("n"))
+    groups = labels.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "label"), "label")).alias("most"), F.sum("n").alias("size"))
+    groups = cut_lineage(groups.where("size > 1").select("link", F.col("most.label").alias("label"), "size"))
+    # Sizes add up to the documents at most, so there are few different ones: under 200,000 kinds for a billion documents.
+    asked = {(r.label, r.size): r["count"] for r in groups.groupBy("label", "size").count().collect()}
+    whole, pooled = places(asked, [total // shards + (s < total % shards) for s in range(shards)])
+    whole = spark.createDataFrame(whole, "label int, size long, first long, last long, place int")
+    pooled = spark.createDataFrame(pooled, "place int, first long, last long, shard int")
+
+    groups = numbered(groups, ["label", "size"], total, "nth", ("link",)).join(F.broadcast(whole), ["label", "size"])
+    placed = linked.join(groups.where("nth >= first AND nth < last").select("link", "place"), "link", "left").select("id", "copy", "place")
+    alone = rows.where("link IS NULL").select("id", "copy", F.lit(None).cast("int").alias("place"))
+    placed = cut_lineage(placed.unionByName(alone).withColumn("place", F.coalesce("place", F.lit(shards))))
+    spread = numbered(placed.where(F.col("place") >= shards), ["place"], total, "nth").join(F.broadcast(pooled), "place")
+    spread = spread.where("nth >= first AND nth < last").select("id", "copy", "shard")
+    placed = cut_lineage(placed.where(F.col("place") < shards).select("id", "copy", F.col("place").alias("shard")).unionByName(spread))
+    placed = numbered(placed, ["shard"], total, "slot")
     return rows.select("id", "copy", "row").join(placed, ["id", "copy"]).select("row.*", "shard", "slot")
 
 
