@@ -115,6 +115,24 @@ def test_strict_personal_data_and_redaction(spark, docs):
     assert clean == {1: "call me at [PHONE] or order 123-456-7890", 2: "write [EMAIL] é [EMAIL]", 3: None}
 
 
+def test_positive_examples_are_proposed_whole(spark):
+    rows = [(f"the {before}{re.sub('#', '5', value)} and then", re.sub("#", "5", value)) for before, value, good in personal_data._EXAMPLES if good]
+    docs = spark.createDataFrame(rows, "text string, value string")
+    proposed = personal_data._proposed(docs.text, personal_data._matches(docs.text, personal_data.STRICT["card"]))
+    for r in docs.select("value", *[spans.alias(kind) for kind, spans in proposed.items()]).collect():
+        assert r.value in {s.value for kind in proposed for s in r[kind] or []}
+
+
+def test_phone_numbers_in_any_blocks_are_redacted(spark):
+    # These numbers are made up for the test.
+    numbers = ["2125550100", "0171 5550123", "01 55 50 10 00", "(212)555-0100", "0171/5550123"]
+    rows = [(i, f"please call {n}, thanks") for i, n in enumerate(numbers)]
+    other = ["call me on 2025-01-03, thanks", "it has 12345678 rows", "call f1234567890a", "my card is 4111 1111 1111 1112, thanks"]
+    rows += list(enumerate(other, start=len(rows)))
+    clean = [r.text for r in personal_data.redacted(spark.createDataFrame(rows, "id int, text string")).orderBy("id").collect()]
+    assert clean == ["please call [PHONE], thanks"] * len(numbers) + other[:3] + ["my card is [CARD], thanks"]
+
+
 def test_license_places(spark, docs):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     for i, t in texts():

@@ -1,7 +1,7 @@
 """Personal data in texts: patterns propose spans, boosted trees choose among the doubtful ones.
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers; what
-they find always counts. Loose patterns also propose numbers without a country code,
+they find always counts. Loose patterns also propose every run of 7 to 15 digits,
 cards with a wrong check digit and addresses spelled out with "[at]". Gradient-boosted trees
 judge those by their format and the words around them. The threshold is calibrated on
 held-out examples. The trees become one SQL expression, so a text is judged within its row.
@@ -35,10 +35,12 @@ STRICT = {
 }
 LOOSE = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}{{1,64}}+\x20?[\[({{]at[\])}}]\x20?[A-Za-z0-9-]{{1,64}}(?:\x20?(?:\.|[\[({{]dot[\])}}])\x20?[A-Za-z0-9-]{{1,64}}){{1,4}}",
-    "phone": r"(?<![0-9A-Za-z.+-])(?:\([0-9]{2,5}\)|[0-9]{2,5})[\x20./-]{1,2}[0-9]{3,4}(?:[\x20.-][0-9]{2,4}){0,3}(?![0-9A-Za-z]|[.-][0-9])",
+    "phone": r"\(?(?<![0-9])[0-9](?:[\x20()./-]{0,3}[0-9]){6,14}(?![0-9])",
 }
 _HINT = r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|mail|e-mail|contact|reach|write|card|visa|mastercard|pay|whatsapp)\b"
 _OTHER = r"(?i)\b(?:order|invoice|version|isbn|page|pages|ref|item|serial|part|section|total|row|table|sum|code|no|nr)\b"
+#: Dates and spans of years at the start of a number.
+_DATE = r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}[\x20/-]{1,3}(?:19|20)[0-9]{2})(?![0-9])"
 
 #: Made-up contexts and number formats (# is a random digit), and whether they are personal data.
 _EXAMPLES = [
@@ -48,6 +50,10 @@ _EXAMPLES = [
     ("order ", "###-###-####", 0), ("invoice no ", "#### #### ####", 0), ("", "### #### ###", 0), ("rows ", "### ### ###", 0),
     ("version ", "##.###.####", 0), ("isbn ", "978-#-####-####-#", 0), ("in total ", "## ### ###", 0), ("", "################", 0),
     ("serial ", "#### #### #### ####", 0), ("part ", "###-####", 0), ("and the ", "##/####", 0), ("", "##-####-###", 0),
+    ("call ", "###555####", 1), ("or ", "(###)555-####", 1), ("phone ", "0# ## ## ## ##", 1), ("mobile ", "0##########", 1),
+    ("tel: ", "0###/#######", 1), ("fax ", "555-####", 1),
+    ("call me on ", "20##-0#-1#", 0), ("", "1#.0#.20##", 0), ("mail of ", "20##-1#-0# 1#:##", 0), ("from ", "19##-20##", 0), ("", "########", 0),
+    ("", "##########", 0), ("id ", "##########", 0), ("about ", "#.########", 0), ("key ", "c########f", 0), ("call ", "f##########a", 0),
 ]
 
 
@@ -99,12 +105,14 @@ def _features(text: Column, span: Column, kind: str) -> Column:
     value = span["value"]
     first = F.greatest(span["start"] - CONTEXT, F.lit(0))
     before = F.substring(text, first + 1, span["start"] - first)
+    around = F.concat(F.substring(before, -1, 1), F.lit(" "), F.substring(text, span["end"] + 1, F.lit(1)))
     digits = F.length(_digits(value))
     parts = [
         F.lit(KINDS.index(kind)), digits, F.length(value) - digits, F.size(F.split(value, "[^0-9]+", -1)),
         F.startswith(value, F.lit("(")).cast("int"), F.startswith(value, F.lit("0")).cast("int"),
         F.regexp_like(before, F.lit(_HINT)).cast("int"), F.regexp_like(before, F.lit(_OTHER)).cast("int"),
         _passes_luhn(value).cast("int") if kind == "card" else F.lit(0),
+        F.regexp_like(value, F.lit(_DATE)).cast("int"), F.regexp_like(around, F.lit("[A-Za-z]")).cast("int"),
     ]
     return F.array(*[p.cast("double") for p in parts])
 
@@ -140,10 +148,12 @@ def fitted_score(spark: SparkSession) -> tuple[str, float]:
     rows = F.array(*[F.struct(*map(F.lit, e)) for e in _EXAMPLES])
     made = spark.range(TRAINING_ROWS, numPartitions=4).select("id", rows[(F.col("id") % len(_EXAMPLES)).cast("int")].alias("e"))
     digit = F.transform(F.split("e.col2", ""), lambda c, i: F.when(c == "#", (F.abs(F.xxhash64("id", i)) % 10).cast("string")).otherwise(c))
-    made = made.select("id", F.concat(F.lit("the "), "e.col1", F.array_join(digit, ""), F.lit(" and then")).alias("text"), F.col("e.col3").cast("double").alias("label"))
+    made = made.select("id", F.concat(F.lit("the "), "e.col1", F.array_join(digit, ""), F.lit(" and then")).alias("text"), F.col("e.col3").cast("double").alias("label"), F.length("e.col2").alias("size"))
     text = F.col("text")
     spans = _scored(text, _proposed(text, _matches(text, STRICT["card"])), lambda f: f)
-    rows = made.select("id", "label", F.inline(spans)).select((F.col("id") % 4 == 0).alias("held"), "label", F.col("score").alias("f"))
+    # A part of an example's number is no example of personal data.
+    rows = made.select("id", "label", "size", F.inline(spans)).where("label = 0 OR end - start = size")
+    rows = rows.select(F.expr(f"id div {len(_EXAMPLES)} % 4 = 0").alias("held"), "label", F.col("score").alias("f"))
     rows = rows.withColumn("features", array_to_vector("f"))
     model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7).fit(rows.where("NOT held"))
     trees = [_tree_sql(t.toDebugString.strip().split("\n")[1:]) for t in model.trees]
@@ -179,6 +189,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     found = found.select(*[f"`{c}`" for c in kept], strict.alias("base_spans"), chosen.alias("doubtful"))
     likely = F.expr(f"filter(transform(doubtful, d -> struct(d.kind, d.start, d.end, {re.sub(r'\bf\[', 'd.score[', score)} AS score)), d -> d.score >= {threshold!r}D)") if threshold < float("inf") else F.expr("filter(doubtful, d -> false)")
     free = F.filter(likely, lambda d: ~F.exists("base_spans", lambda b: (d["start"] < b["end"]) & (b["start"] < d["end"])))
+    # A part of a card number can look like a phone number.
+    within = lambda d, c: (d["kind"] > c["kind"]) & (c["start"] <= d["start"]) & (d["end"] <= c["end"])
+    free = F.filter(free, lambda d: ~F.exists(free, lambda c: within(d, c)))
     plain = F.transform(free, lambda d: F.struct(d["kind"].alias("kind"), d["start"].alias("start"), d["end"].alias("end")))
     return found.withColumn("spans", F.array_sort(F.concat("base_spans", plain))).drop("doubtful")
 
