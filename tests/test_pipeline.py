@@ -31,6 +31,21 @@ def _work():
     return tempfile.mkdtemp(prefix="tw-test-")
 
 
+def test_kpi_jobs_cover_every_date_with_posts(spark, sf0001):
+    root, year = _work(), 365 * 86400
+    for name in ("posts", "comments"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        rows.withColumn("created_at", F.col("created_at") + F.expr("INTERVAL 365 DAYS")).write.parquet(f"{root}/{name}.parquet")
+    for name in ("source_posts", "source_comments"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        later = (F.col("created_utc") + year).cast(rows.schema["created_utc"].dataType)
+        rows.withColumn("created_utc", later).write.parquet(f"{root}/{name}.parquet")
+    want = {r.kpi_date for r in jobs.kpi_daily(spark, root).collect()}
+    assert want and {r.kpi_date for r in jobs.write_kpis_day(spark, root).collect()} == want
+    found = {r.kpi_date for r in jobs.run_day(spark, root).collect()}
+    assert found and min(found) >= dt.date(2026, 1, 1)
+
+
 def test_golden_kpi_row(spark):
     posts = [
         ("p0", "2025-03-09 22:00:00", "Physics", 4, 2), ("p1", "2025-03-10 00:00:00", "Biology", 10, 9),

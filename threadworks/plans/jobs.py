@@ -398,7 +398,7 @@ def write_kpis_day(spark: SparkSession, root: str) -> DataFrame:
     """
     posts, comments = _pc(spark, root)
     wh = _wh(spark, "kpis")
-    days = dashboard.date_range(spark, RANGE_START, RANGE_END, "d")
+    days = posts.select(date_of("created_at").alias("d"))
     for _ in range(2):
         warehouse.replace_kpi_dates(posts, comments, wh.kpis, days)
     return warehouse.read_kpis(spark, wh)
@@ -419,7 +419,8 @@ def load_audit_daily(spark: SparkSession, root: str) -> DataFrame:
 def run_day(spark: SparkSession, root: str) -> DataFrame:
     """Every date of the history run end to end from empty storage; the stored KPI table."""
     sp, sc = read_tables(spark, root, "source_posts", "source_comments")
-    return daily_run.run_days_batch(spark, sp, sc, _wh(spark, "run"), RANGE_START, RANGE_END, DEFAULT_COMMUNITY)
+    first, last = _post_dates(sp.where(F.col("community") == DEFAULT_COMMUNITY))
+    return daily_run.run_days_batch(spark, sp, sc, _wh(spark, "run"), first, last, DEFAULT_COMMUNITY)
 
 
 def run_day_single(spark: SparkSession, root: str, ds: str = SINGLE_DAY) -> DataFrame:
