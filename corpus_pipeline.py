@@ -24,10 +24,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, and all others."""
-    dropped = cut_lineage(near_duplicates(docs).where("NOT kept").select("doc_id"))
+    """One row of each group of near duplicates, that with the smallest id, and all others.
+
+    Ids may repeat or be null, so each row gets a key of its own.
+    """
+    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    groups = cut_lineage(near_duplicates(rows, "row_key").select("row_key", "component_id"))
+    in_order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(in_order).alias("first"))
+    dropped = cut_lineage(groups.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key"))
     few = dropped.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(F.broadcast(dropped) if few else dropped, "row_key", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from threadworks.llm import chat_format, license_scan, near_duplicates, packing, personal_data, quality_rules
 from threadworks.llm import sentence_pieces, sharding, token_coder, token_files, vector_search
 
@@ -69,6 +70,14 @@ def test_near_duplicates_equal_all_pairs(docs, percent):
     assert found == {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c"))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, three), (None, one), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (2, two), (3, three), (None, None)])
+
+
 def test_quality_measures_and_ablation(docs):
     ledger = quality_rules.quality_ledger(docs)
     found = {r.doc_id: r for r in ledger.collect()}
