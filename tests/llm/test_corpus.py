@@ -161,6 +161,12 @@ def test_license_places(spark, docs):
     assert (row.labels, row.base_labels) == ("mit", "") and 0.7 <= row.score < 1
 
 
+def test_notice_followed_by_its_own_words_counts(spark):
+    text = "released into the public domain the public domain the public domain"
+    row = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert (row.labels, row.score) == ("public-domain", 1.0)
+
+
 def test_packing_holds_every_token_once(docs):
     from tokenizers import Tokenizer
 

@@ -67,16 +67,18 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     in_order = Window.partitionBy(*template).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > DRIFT, F.lit(False)) | F.col("phrase")
     runs = diagonals.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
-    runs = runs.groupBy(*template, "run").agg(
-        F.expr("bit_or(found)").alias("found"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high")
-    )
-    share = F.bit_count("found") / F.col("pairs")
-    runs = runs.withColumn("share", F.when(F.col("high") - F.col("low") <= F.col("pairs"), share).otherwise(0.0))
+    # A run can be wider than its template, so each diagonal is merged with those up to a template's length after it.
+    longest = max(len(words.split()) for words in NOTICES)
+    after = Window.partitionBy(*template, "run").orderBy("diagonal").rangeBetween(0, longest)
+    runs = runs.withColumn("near", F.collect_list(F.struct("diagonal", "found")).over(after))
+    near = F.filter("near", lambda d: d["diagonal"] - F.col("diagonal") <= F.col("pairs"))
+    found = F.aggregate(near, F.lit(0).cast("long"), lambda done, d: done.bitwiseOR(d["found"]))
+    runs = runs.withColumn("share", F.bit_count(found) / F.col("pairs"))
     base = F.col("phrase") & (F.col("share") == 1)
     counts = base | (~F.col("phrase") & (F.col("share") >= COVERAGE))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return runs.groupBy("id", "n_words").agg(
-        F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("low"))).alias("first_word"),
-        F.max(F.when(base, F.col("low"))).alias("last_word"), labels(base).alias("base_labels"), labels(counts).alias("labels"),
+        F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("diagonal"))).alias("first_word"),
+        F.max(F.when(base, F.col("diagonal"))).alias("last_word"), labels(base).alias("base_labels"), labels(counts).alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
     ).withColumnRenamed("id", id_column)
