@@ -92,18 +92,18 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The white-space separated words of a slice of texts.
+    """The words of a slice of texts, separated by white space or the bytes marked in ``between``.
 
     ``doc``, ``start`` and ``end`` give each word's text and bytes; ``hash`` is 64 bits
     of its characters, with A-Z as a-z when ``lower`` is set.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool):
+    def __init__(self, texts: pa.Array, lower: bool, between: np.ndarray = _SPACE):
         self.data, self.at = text_buffers(texts)
         n = len(self.data)
         first = np.zeros(n + 1, bool)
         first[self.at] = True
-        self.space = _SPACE[self.data]
+        self.space = between[self.data]
         inside = ~self.space
         before, after = np.ones(n, bool), np.ones(n, bool)
         before[1:], after[:-1] = self.space[:-1], self.space[1:]

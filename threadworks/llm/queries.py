@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadworks.llm import (
-    chat_format, license_scan, near_duplicates, packing, personal_data, quality_rules, sentence_pieces, sharding, token_files, vector_search,
+    chat_format, license_scan, near_duplicates, packing, personal_data, quality_rules, ranked_search, sentence_pieces, sharding, source_mixing,
+    token_files, vector_search, whitening,
 )
 from threadworks.session import fresh_dir
 from threadworks.sources.tables import read_table
@@ -79,3 +80,20 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     token_files.write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1, lower=True)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def ranked_benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
+    items = read_table(spark, root, "benchmark").select(F.col("item_id").alias("item"), "text")
+    return ranked_search.ranked_documents(docs, items).select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the sixteen most variable directions, uncorrelated and of variance one."""
+    return whitening.whitened(whitening.scaled_vectors(read_table(spark, root, "embeddings"))).withColumnRenamed("id", "vec_id")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How often a mix of all sources by weight takes each document."""
+    return source_mixing.mixing_digest(read_table(spark, root, "documents"))
