@@ -319,3 +319,39 @@ def test_empty_tables(spark):
         assert made.count() == 0
     vectors = spark.createDataFrame([], "id long, v array<long>")
     assert vector_search.top_inner_products(vectors, vectors).count() == 0
+
+
+def test_stages_keep_columns_with_clashing_names(spark, tmp_path):
+    """All texts, numbers and names here are made up."""
+    rng = np.random.default_rng(9)
+    words = [f"{a}{b}{c}" for a in "bdfk" for b in "aeiou" for c in ("n", "r", "st")]
+    prose = lambda: " ".join(rng.choice(words, 80))
+    texts = [prose() + " mail ann@example.com", prose(), prose(), None, "", "too short"]
+    texts += [texts[1], texts[0]]
+    rows = [(i, t, None if t is None else len(t)) for i, t in enumerate(texts)] + [(1, texts[1], len(texts[1])), (None, prose(), 0)]
+    extra = ["n_words", "failed", "row_key", "spans", "base_spans", "doubtful", "made", "row", "component_id", "copy"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long").repartition(3)
+    docs = docs.selectExpr("*", *[f"concat('{c} of ', doc_id) AS {c}" for c in extra])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before = {tuple(r) for r in docs.collect()}
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        assert docs.columns == ["doc_id", "text", "n_chars", *extra]
+        kept = docs.collect()
+        if name != "personal data":
+            assert {tuple(r) for r in kept} <= before
+        assert all(r[c] == (None if r.doc_id is None else f"{c} of {r.doc_id}") for r in kept for c in extra)
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept) == [(False, 0), (False, 1), (False, 2), (True, 0)]
+    clean = next(r for r in kept if r.doc_id == 0)
+    assert clean.text.endswith(" mail [EMAIL]") and clean.n_chars == len(clean.text)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert {r.doc_id for r in pieces} == {0, 1, 2, None} and all(len(r.ids) == 4 * r.length for r in pieces)
+
+
+def test_pipeline_on_a_table_of_documents(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in texts()], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, rows in (("some", docs), ("none", docs.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    found = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    assert found and {r.doc_id for r in found} <= {i for i, t in texts() if len((t or "").split()) >= 50}
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").isEmpty()

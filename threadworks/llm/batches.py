@@ -1,7 +1,8 @@
 """Columns computed from whole texts, one Arrow batch at a time, and numpy word hashes.
 
 ``with_text_columns`` runs a function over slices of a few megabytes of text, so the
-memory of a task does not grow with its partition; a longer text is a slice of its own.
+memory of a task does not grow with its partition; a longer text is a slice of its own. Only the
+text goes to Python and only the new columns come back.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
 
@@ -38,23 +41,44 @@ def text_slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
         first = last
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From now on the session sends rows to Python in batches of about BATCH_BYTES, unless it is set to less.
+
+    By default a batch is bounded by its number of rows first, which long texts make large.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = spark.conf.get(key).removesuffix("b")
+    if not now.isdigit() or int(now) > BATCH_BYTES:
+        spark.conf.set(key, str(BATCH_BYTES))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_columns(
     df: DataFrame, text: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]], keep_text: bool = True
 ) -> DataFrame:
     """``df`` with the columns ``compute`` makes of the text column; they replace columns of the same names."""
+    bound_batches(df.sparkSession)
     gone = {f.name.lower() for f in fields} | (set() if keep_text else {text.lower()})
-    kept = [f for f in df.schema.fields if f.name.lower() not in gone]
-    schema = StructType([*kept, *fields])
-    names = schema.fieldNames()
-    at = next((i for i, f in enumerate(kept) if f.name == text), len(kept))
-    source = df.select(*[df[f"`{f.name}`"] for f in kept], *([df[f"`{text}`"].alias("text to read")] if at == len(kept) else []))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, at):
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *compute(part.column(at))], names)
-
-    return source.mapInArrow(run, schema)
+    kept = [f"`{c}`" for c in df.columns if c.lower() not in gone]
+    names = [f.name for f in fields]
+
+    @F.arrow_udf(StructType(fields))
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [pa.StructArray.from_arrays(compute(part.column(0)), names) for part in text_slices(batch, 0)]
+        return pa.concat_arrays(parts)
+
+    made = free_name(df, "made")
+    # Otherwise a filter on the new columns would compute them a second time.
+    computed = run.asNondeterministic()(df[f"`{text}`"])
+    return df.select(*kept, computed.alias(made)).select(*kept, *[F.col(made)[n].alias(n) for n in names])
 
 
 def lists(rows: np.ndarray) -> pa.Array:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import re
 
-
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadworks.llm.batches import free_name
+
 KINDS = ("email", "ip", "card", "phone")
 #: Examples that the trees are fitted and calibrated on; they are made up from ``_EXAMPLES``.
 TRAINING_ROWS = 4000
@@ -179,21 +180,23 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     empty = F.array().cast(SPANS)
     kept = [c for c in docs.columns if c.lower() not in ("base_spans", "spans")]
-    found = docs.select(*[f"`{c}`" for c in kept], *[F.coalesce(_matches(body, p), empty).alias(f"strict {k}") for k, p in STRICT.items()])
+    strict_name = {k: free_name(docs, f"strict {k}") for k in STRICT}
+    found = docs.select(*[f"`{c}`" for c in kept], *[F.coalesce(_matches(body, p), empty).alias(strict_name[k]) for k, p in STRICT.items()])
+
     def valid(kind: str) -> Column:
-        spans = F.filter(f"strict {kind}", lambda s: _is_valid(kind, s["value"]))
+        spans = F.filter(strict_name[kind], lambda s: _is_valid(kind, s["value"]))
         return F.transform(spans, lambda s: F.struct(F.lit(KINDS.index(kind)).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
     strict = F.concat(*map(valid, KINDS))
-    chosen = _scored(body, _proposed(body, F.col("strict card")), lambda f: f)
-    found = found.select(*[f"`{c}`" for c in kept], strict.alias("base_spans"), chosen.alias("doubtful"))
-    likely = F.expr(f"filter(transform(doubtful, d -> struct(d.kind, d.start, d.end, {re.sub(r'\bf\[', 'd.score[', score)} AS score)), d -> d.score >= {threshold!r}D)") if threshold < float("inf") else F.expr("filter(doubtful, d -> false)")
+    chosen = _scored(body, _proposed(body, F.col(strict_name["card"])), lambda f: f)
+    found = found.select(*[f"`{c}`" for c in kept], strict.alias("base_spans"), chosen.alias("spans"))
+    likely = F.expr(f"filter(transform(spans, d -> struct(d.kind, d.start, d.end, {re.sub(r'\bf\[', 'd.score[', score)} AS score)), d -> d.score >= {threshold!r}D)") if threshold < float("inf") else F.expr("filter(spans, d -> false)")
     free = F.filter(likely, lambda d: ~F.exists("base_spans", lambda b: (d["start"] < b["end"]) & (b["start"] < d["end"])))
     # A part of a card number can look like a phone number.
     within = lambda d, c: (d["kind"] > c["kind"]) & (c["start"] <= d["start"]) & (d["end"] <= c["end"])
     free = F.filter(free, lambda d: ~F.exists(free, lambda c: within(d, c)))
     plain = F.transform(free, lambda d: F.struct(d["kind"].alias("kind"), d["start"].alias("start"), d["end"].alias("end")))
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", plain))).drop("doubtful")
+    return found.withColumn("spans", F.array_sort(F.concat("base_spans", plain)))
 
 
 def spans_text(spans: str) -> Column:
