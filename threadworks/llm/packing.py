@@ -24,6 +24,9 @@ from threadworks.llm.batches import text_slices
 from threadworks.llm.token_ids import encode_texts, store_for
 from threadworks.session import cut_lineage
 
+#: Numbers of pieces by length and task (16 bytes each) are broadcast up to so many; more are joined by shuffle.
+BROADCAST_COUNTS = 1_000_000
+
 
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, id_column: str, text: str) -> DataFrame:
     """One row per piece: its document, number, start, length, ids and where its task numbered it.
@@ -114,6 +117,9 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
     tasks = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = tasks.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    tasks = cut_lineage(tasks)
+    if tasks.count() <= BROADCAST_COUNTS:
+        tasks = F.broadcast(tasks)
     counts = np.zeros(size + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most ``size`` rows
         counts[length] = n
