@@ -31,30 +31,13 @@ def distinct_source_comments(source_comments: DataFrame, with_body: bool = True)
     return source_comments.groupBy("id").agg(F.max(F.struct(*rest)).alias("r")).select("id", "r.*")
 
 
-def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Resolve ``(id, parent_id)`` rows to where their chain ends.
+def follow_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Follow every open row of ``(id, ptr, dist, kind, value)`` to the end of its chain.
 
-    Returns ``(comment_id, parent_comment_id, kind, value, depth)``: ``kind`` is
-    ``post`` (``value`` = root post id, ``depth`` = comments on the chain), or a break:
-    ``missing_parent`` / ``bad_parent`` (``value`` = the parent_id text where it stops)
-    or ``cycle`` (``value`` null).
+    A row is open while ``kind`` is null: it is ``dist`` steps below the row ``ptr``, and takes that
+    row's end. A pointer to no row ends in ``missing_parent``. Rows still open in the result loop.
     """
-    pid = F.col("parent_id")
-    is_post = pid.startswith("p_")
-    is_reply = pid.startswith("c_")
-    rest = F.substring(pid, 3, 1 << 30)
-    base = nodes.select(
-        F.col("id"),
-        F.when(is_reply, rest).alias("parent_comment_id"),
-    )
-    state = nodes.select(
-        F.col("id"),
-        F.when(is_reply, rest).alias("ptr"),
-        F.lit(1).alias("dist"),
-        F.when(is_post, F.lit("post")).when(~is_reply | pid.isNull(), F.lit("bad_parent")).alias("kind"),
-        F.when(is_post, rest).when(~is_reply | pid.isNull(), pid).alias("value"),
-    )
-    rounds = AlternatingState(nodes.sparkSession, "chains")
+    rounds = AlternatingState(state.sparkSession, "chains")
     state = rounds.store(state)
     open_rows = state.where(F.col("kind").isNull()).count()
     for _ in range(max_rounds):
@@ -84,6 +67,33 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     else:
         if open_rows:
             raise RuntimeError(f"reply chains are still open after {max_rounds} rounds")
+    return state
+
+
+def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Resolve ``(id, parent_id)`` rows to where their chain ends.
+
+    Returns ``(comment_id, parent_comment_id, kind, value, depth)``: ``kind`` is
+    ``post`` (``value`` = root post id, ``depth`` = comments on the chain), or a break:
+    ``missing_parent`` / ``bad_parent`` (``value`` = the parent_id text where it stops)
+    or ``cycle`` (``value`` null).
+    """
+    pid = F.col("parent_id")
+    is_post = pid.startswith("p_")
+    is_reply = pid.startswith("c_")
+    rest = F.substring(pid, 3, 1 << 30)
+    base = nodes.select(
+        F.col("id"),
+        F.when(is_reply, rest).alias("parent_comment_id"),
+    )
+    state = nodes.select(
+        F.col("id"),
+        F.when(is_reply, rest).alias("ptr"),
+        F.lit(1).alias("dist"),
+        F.when(is_post, F.lit("post")).when(~is_reply | pid.isNull(), F.lit("bad_parent")).alias("kind"),
+        F.when(is_post, rest).when(~is_reply | pid.isNull(), pid).alias("value"),
+    )
+    state = follow_chains(state, max_rounds)
     resolved = state.select(
         "id",
         F.coalesce("kind", F.lit("cycle")).alias("kind"),

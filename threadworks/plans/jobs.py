@@ -474,6 +474,14 @@ def stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_reply_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every exported comment with its question and depth, attached while posts and comments stream in."""
+    work = fresh_dir(spark, "reply-index")
+    return incremental.stream_reply_index(
+        spark, table_path(root, "source_posts"), table_path(root, "source_comments"), f"{work}/index", f"{work}/checkpoint"
+    )
+
+
 def stream_unanswered_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Questions that got no comment within 24 hours, watched while posts and comments stream in."""
     work = fresh_dir(spark, "unanswered-alerts")

@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 from threadworks.functions.dates import date_of, known_author
 from threadworks.operators.loads import read_stored
 from threadworks.plans import warehouse
+from threadworks.plans.reply_index import ReplyIndex
 from threadworks.plans.warehouse import Warehouse
-from threadworks.schemas import COMMENTS, POSTS, SOURCE_COMMENTS, STAGED_CSV, STAGED_POSTS
+from threadworks.schemas import COMMENTS, POSTS, SOURCE_COMMENTS, SOURCE_POSTS, STAGED_CSV, STAGED_POSTS
 from threadworks.session import cut_lineage, use_utc
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -122,6 +123,28 @@ def stream_dedup_source_comments(spark: SparkSession, source_comments_path: str,
     return spark.read.schema(SOURCE_COMMENTS).parquet(out)
 
 
+def stream_reply_index(
+    spark: SparkSession, posts_path: str, comments_path: str, root: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Attach every exported comment to its question while posts and comments arrive in any order.
+
+    Both streams are merged, so one batch number covers what arrived of each. A replayed batch
+    replaces its own rows of the stored index.
+    """
+    options = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    posts = file_stream(spark, posts_path, SOURCE_POSTS, **options).select(
+        F.lit(True).alias("is_post"), "id", F.lit(None).cast("string").alias("parent_id"), F.lit(None).cast("long").alias("score")
+    )
+    comments = file_stream(spark, comments_path, SOURCE_COMMENTS, **options).select(F.lit(False).alias("is_post"), "id", "parent_id", "score")
+    index = ReplyIndex(spark, root)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        index.add(batch.where("NOT is_post"), batch.where("is_post"), batch_id)
+
+    _run(posts.unionByName(comments).writeStream.foreachBatch(load), checkpoint)
+    return index.rows()
+
+
 #: Questions without a comment in their first 24 hours, once the data has reached that deadline.
 UNANSWERED_ALERTS_SQL = """
 WITH clock AS (
