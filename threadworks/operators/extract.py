@@ -52,7 +52,9 @@ def nest_comments(posts: DataFrame, tree: DataFrame, source_comments: DataFrame)
     """Attach to each post the ordered list of comments rooted at it (empty when none)."""
     rooted = tree.where("reaches_post").select("comment_id", F.col("value").alias("post_id"))
     rooted = rooted.join(posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
-    comments = distinct_source_comments(source_comments).select(
+    # Only the posts' own comments are shuffled with their bodies to drop repeated fetches.
+    wanted = source_comments.join(rooted.select(F.col("comment_id").alias("id")), "id", "left_semi")
+    comments = distinct_source_comments(wanted).select(
         F.col("id").alias("comment_id"), "author", "body", "created_utc", "score"
     )
     record = F.struct(
@@ -85,12 +87,15 @@ def extract_day(
 ) -> tuple[DataFrame, DataFrame]:
     """The day's extract rows (twelve columns, ``comments`` nested) and the rejected posts.
 
+    A post without an id or a time lies in no day, so every run reports all such posts of the community.
     ``limit`` keeps only the newest ``limit`` posts of the listing, as a capped
     newest-first listing would; by default every post of the day is kept. ``last_ds``
     extracts every date from ``ds`` to ``last_ds`` in one pass (each post lies in one date).
     """
+    _, undated = reject_bad_posts(source_posts.where(F.col("community") == F.lit(community)))
     posts = day_posts(source_posts, ds, community, limit, last_ds)
-    good, rejects = reject_bad_posts(posts, require_author)
+    good, rejects = reject_bad_posts(posts.where("id IS NOT NULL"), require_author)
+    rejects = rejects.select(*undated.columns).unionByName(undated)
     shaped = good.select(
         "id", "title", F.col("selftext").alias("body"), F.col("link_flair_text").alias("category"),
         default_unknown(F.col("author.name")).alias("author"),

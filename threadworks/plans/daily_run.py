@@ -1,8 +1,8 @@
 """The daily end-to-end job: extract, stage, land, normalise and store the day's KPI row.
 
 ``run_day`` is one re-runnable job for one date; ``run_days`` runs a range of dates in
-ascending order. The reply trees of the source export are resolved once per job
-(``comment_tree.resolved_comment_tree``) and shared by every day's extract.
+ascending order. A single date keeps the reply trees of the source export in the warehouse's
+stored index (``plans.reply_index``), so a run follows only comments that are new since the last one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from threadworks.operators.comment_tree import resolved_comment_tree
 from threadworks.operators.extract import extract_day
 from threadworks.operators.loads import overwrite_partition, read_stored
 from threadworks.plans import warehouse
+from threadworks.plans.reply_index import ReplyIndex
 from threadworks.plans.warehouse import Warehouse
 from threadworks.session import cut_lineage
 from threadworks.sources.staging import read_day_csv, write_day_csv
@@ -37,7 +38,9 @@ def run_day(
 ) -> None:
     """Extract, stage, land, normalise and replace the KPI row of one date."""
     if tree is None:
-        tree = resolved_comment_tree(source_comments, source_posts)
+        index = ReplyIndex(spark, wh.table("reply_index"))
+        index.add(source_comments, source_posts, index.next_batch())
+        tree = index.tree()
     day = as_date(ds)
     extract, rejects = extract_day(source_posts, source_comments, tree, day, community)
     overwrite_partition(rejects.withColumn("ds", F.lit(day)), wh.table("extract_rejects"), "ds", day.isoformat())

@@ -75,7 +75,8 @@ class ReplyIndex:
         Either may repeat what is stored. A better copy of a stored comment replaces it; if that names
         another parent, the comments whose chains had the same end are followed anew.
         """
-        posts.select("id").distinct().write.mode("overwrite").parquet(f"{self.posts}/batch_id={batch_id}")
+        posts = posts.select("id").distinct().join(self._stored(self.posts, POST_IDS, batch_id).select("id"), "id", "left_anti")
+        posts.write.mode("overwrite").parquet(f"{self.posts}/batch_id={batch_id}")
         stored = self._stored(self.replies, ROWS, batch_id)
         arrived = cut_lineage(_best(comments.select(F.col("id").alias("comment_id"), "score", "parent_id")))
         known = self._newest_of(stored, arrived)
