@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute
 from tests.oracle import assert_same, duck
-from threadworks.plans import jobs
+from threadworks.plans import jobs, warehouse
+from threadworks.sources import staging
 from threadworks.sources.staging import STAGED_DAYS_REPORT_SQL_TEMPLATE, STAGED_DUPLICATES_SQL
+from threadworks.streaming import incremental
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -273,3 +278,36 @@ def test_kpi_backfill_counts_missing_categories_and_drops_stale_dates(spark, tmp
     stale.write.mode("append").partitionBy("kpi_date").parquet(wh.kpis)
     warehouse.backfill_kpis(spark, wh)
     assert_same(warehouse.read_kpis(spark, wh), con, KPI_DAILY_SQL)
+
+
+def test_rows_are_numbered_by_file_name_whatever_the_files_sizes(spark, tmp_path):
+    """Of a post in two part files the first file's copy lands, though the second file is larger and read first."""
+    row = ("first", "t", "b", None, "ann", "u1", "Unknown", "2025-01-05 10:00:00", 1, 0, "u", "[]")
+    small = spark.createDataFrame([("same", *row[1:]), row], staging.STAGED_CSV)
+    large = spark.createDataFrame([("same", "other", "x" * 200_000, *row[3:]), ("last", *row[1:])], staging.STAGED_CSV)
+    for name, rows in (("part-0", small), ("part-1", large)):
+        rows.coalesce(1).write.options(**staging.CSV_WRITE).csv(f"{tmp_path}/{name}")
+        (tmp_path / "days" / "ds=2025-01-05").mkdir(parents=True, exist_ok=True)
+        written = next((tmp_path / name).glob("*.csv"))
+        (tmp_path / "days" / "ds=2025-01-05" / f"{name} é.csv").write_bytes(written.read_bytes())
+    for rows in (staging.read_day_csv(spark, f"{tmp_path}/days", "2025-01-05"), staging.read_days_csv(spark, f"{tmp_path}/days", with_position=True)):
+        assert [(r.id, r.title) for r in rows.orderBy("row_num").collect()] == [("same", "t"), ("first", "t"), ("same", "other"), ("last", "t")]
+    wh = warehouse.Warehouse(f"{tmp_path}/wh")
+    incremental.ingest_new_days(spark, f"{tmp_path}/days", wh, f"{tmp_path}/checkpoint")
+    assert {r.id: r.title for r in warehouse.read_raw(spark, wh).collect()} == {"same": "t", "first": "t", "last": "t"}
+
+
+def test_one_date_reads_only_the_comments_on_its_posts(spark, tmp_path, sf0001):
+    """The filter on the post's date reaches the scan, and each file holds that date's comments together."""
+    wh = warehouse.Warehouse(f"{tmp_path}/wh")
+    warehouse.land_staged(spark.read.parquet(f"{sf0001}/staged_posts.parquet"), wh)
+    warehouse.normalize_raw(warehouse.read_raw(spark, wh), wh)
+    comments = warehouse.read_dated_comments(spark, wh)
+    plan = comments.where("post_date = DATE '2025-01-11'")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(post_date,2025-01-11)" in plan
+    posts = warehouse.read_posts(spark, wh)
+    wrong = comments.join(posts.withColumnRenamed("created_at", "posted"), "post_id").where("post_date != to_date(posted)")
+    assert wrong.isEmpty()
+    for file in Path(wh.comments).rglob("*.parquet"):
+        dates = pq.read_table(file, columns=["post_date"], partitioning=None)["post_date"].to_pylist()
+        assert dates == sorted(dates)

@@ -35,12 +35,14 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def insert_if_absent(
-    batch: DataFrame, path: str, key: list[str] | str, partition_by: list[str] | None = None
+    batch: DataFrame, path: str, key: list[str] | str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
 ) -> DataFrame:
     """Append the rows of ``batch`` whose key is not stored at ``path`` yet; return those rows.
 
     ``batch`` must already hold at most one row per key (see ``first_row_per_key``).
-    The returned DataFrame reads back exactly the appended rows.
+    The result is not stored apart: each use computes it anew from ``batch`` and the keys stored
+    before this call. ``cluster_by`` sorts the rows of each partition, so that a filter on those
+    columns reads only the row groups it needs.
     """
     spark = batch.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
@@ -57,8 +59,9 @@ def insert_if_absent(
         # Range-partition on (partition column, key) before a partitioned append: each task
         # then covers a contiguous run of dates and writes few files, and a date holding a
         # large share of the rows is split across tasks instead of landing in one.
-        new_rows = new_rows.repartitionByRange(*partition_by, *keys)
-        writer = new_rows.write.mode("append").partitionBy(*partition_by)
+        order = [*partition_by, *(cluster_by or []), *keys]
+        new_rows = new_rows.repartitionByRange(*order)
+        writer = (new_rows.sortWithinPartitions(*order) if cluster_by else new_rows).write.mode("append").partitionBy(*partition_by)
     else:
         writer = new_rows.write.mode("append")
     writer.parquet(path)

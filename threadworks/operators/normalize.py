@@ -96,7 +96,7 @@ def warehouse_comments(loadable: DataFrame) -> DataFrame:
     """One row per comment id: the record of the earliest landed row, then the earliest place in its cell."""
     first = first_row_per_key(loadable, "comment_id", ["post_date", "ds", "row_num", "pos"])
     return first.select(
-        "comment_id", "post_id", "author_id", "body", "created_at", date_of("created_at").alias("comment_date")
+        "comment_id", "post_id", "author_id", "body", "created_at", "post_date", date_of("created_at").alias("comment_date")
     )
 
 

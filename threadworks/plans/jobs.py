@@ -8,16 +8,19 @@ whole history the tables cover.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadworks.functions.cells import encode_comments
-from threadworks.functions.dates import date_of, epoch_to_ts
+from threadworks.functions.dates import date_of, epoch_to_ts, ts_in_range
 from threadworks.operators import (
     approx, classify, comment_tree, daily, dashboard, engagement, extract, graph, kpi, normalize, similar,
     source_posts,
 )
 from threadworks.plans import daily_run, warehouse
+from threadworks.plans.rollups import DashboardRollups
 from threadworks.plans.warehouse import Warehouse
 from threadworks.session import cut_lineage, fresh_dir
 from threadworks.sources import jdbc, staging
@@ -289,27 +292,29 @@ def _post_dates(posts: DataFrame) -> tuple:
     return dates["first"] or RANGE_START, dates["last"] or RANGE_START
 
 
-def extract_day(spark: SparkSession, root: str) -> DataFrame:
-    """Every date's extract in one pass (each post lies in exactly one date)."""
+def _staged_extract(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write every date's extract to ``<out>/days`` and the rejected posts to ``<out>/rejects``; the extract's rows."""
     tree, sp = _tree(spark, root)
     sc = read_table(spark, root, "source_comments")
     first, last = _post_dates(sp)
-    rows, _ = extract.extract_day(sp, sc, tree, first, DEFAULT_COMMUNITY, last_ds=last)
+    rows, rejects = extract.extract_day(sp, sc, tree, first, DEFAULT_COMMUNITY, last_ds=last)
+    rows = cut_lineage(rows)
+    rejects.write.parquet(f"{out}/rejects")
+    staged = rows.withColumn("comments", encode_comments("comments")).withColumn("ds", F.to_date("post_created_utc"))
+    staging.write_days_csv(staged, f"{out}/days", first, last)
     return rows
 
 
+def extract_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every date's extract in one pass (each post lies in exactly one date), staged as CSV with its rejects beside it."""
+    return _staged_extract(spark, root, fresh_dir(spark, "stage"))
+
+
 def stage_day_csv(spark: SparkSession, root: str) -> DataFrame:
     """Stage every date's extract under its date folder, then read all day folders back."""
-    tree, sp = _tree(spark, root)
-    sc = read_table(spark, root, "source_comments")
-    first, last = _post_dates(sp)
-    rows, _ = extract.extract_day(sp, sc, tree, first, DEFAULT_COMMUNITY, last_ds=last)
     stage = fresh_dir(spark, "stage")
-    staged = rows.withColumn("comments", encode_comments("comments")).withColumn(
-        "ds", F.to_date(F.col("post_created_utc"))
-    )
-    staging.write_days_csv(staged, stage, first, last)
-    return staging.read_days_csv(spark, stage)
+    _staged_extract(spark, root, stage)
+    return staging.read_days_csv(spark, f"{stage}/days")
 
 
 def staged_days_report(spark: SparkSession, root: str) -> DataFrame:
@@ -430,6 +435,25 @@ def run_day_single(spark: SparkSession, root: str, ds: str = SINGLE_DAY) -> Data
     return warehouse.stored_rows(spark, wh)
 
 
+#: Dates whose posts and comments are brought into the rollups together when several are waiting.
+ROLLUP_DAYS = 7
+
+
+def refresh_dashboard_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals per topic, kept while posts and comments arrive date by date; the last arrival comes twice."""
+    posts, comments = _pc(spark, root)
+    rollups = DashboardRollups(spark, fresh_dir(spark, "rollups"))
+    ends = posts.select("created_at").union(comments.select("created_at")).agg(F.min(date_of("created_at")).alias("first"), F.max(date_of("created_at")).alias("last")).first()
+    day = ends["first"]
+    while day is not None and day <= ends["last"]:
+        until = min(day + timedelta(days=ROLLUP_DAYS - 1), ends["last"])
+        arrived = [df.where(ts_in_range("created_at", day, until)) for df in (posts, comments)]
+        for _ in range(2 if until == ends["last"] else 1):
+            rollups.refresh(*arrived, day)
+        day = until + timedelta(days=1)
+    return rollups.totals()
+
+
 def export_tables_jdbc(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse posts copied into an embedded database over JDBC (insert-if-absent), read back."""
     url = jdbc.embedded_derby_url(fresh_dir(spark, "jdbc"))

@@ -4,7 +4,7 @@ Storage layout under a warehouse root (any Hadoop URI shared by the cluster)::
 
     <root>/raw_posts/post_date=.../        raw rows, insert-if-absent on id
     <root>/posts/post_date=.../            posts, insert-if-absent on post_id
-    <root>/comments/comment_date=.../      comments, insert-if-absent on comment_id
+    <root>/comments/comment_date=.../      comments, insert-if-absent on comment_id, sorted by their post's date
     <root>/authors/                        authors, insert-if-absent on author_id
     <root>/comment_rejects/post_date=.../  records that could not be loaded
     <root>/quarantine/                     staged rows that failed validation, with a reason
@@ -31,7 +31,7 @@ from threadworks.session import cut_lineage
 
 RAW_WITH_ORDER = T.StructType(RAW_POSTS.fields + [T.StructField("row_num", T.LongType(), True)])
 POSTS_STORED = T.StructType(POSTS.fields + [T.StructField("post_date", T.DateType(), True)])
-COMMENTS_STORED = T.StructType(COMMENTS.fields + [T.StructField("comment_date", T.DateType(), True)])
+COMMENTS_STORED = T.StructType(COMMENTS.fields + [T.StructField("post_date", T.DateType(), True), T.StructField("comment_date", T.DateType(), True)])
 REJECTS = T.StructType([
     T.StructField("post_id", T.StringType(), True), T.StructField("pos", T.IntegerType(), True),
     T.StructField("reason", T.StringType(), True), T.StructField("post_date", T.DateType(), True),
@@ -102,6 +102,11 @@ def read_comments(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return _read(spark, wh.comments, COMMENTS_STORED).select(*[f.name for f in COMMENTS.fields])
 
 
+def read_dated_comments(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The comments with ``comment_date`` and their post's ``post_date``, by which the table is laid out."""
+    return _read(spark, wh.comments, COMMENTS_STORED)
+
+
 def read_authors(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return _read(spark, wh.authors, AUTHORS)
 
@@ -173,7 +178,7 @@ def normalize_raw(raw: DataFrame, wh: Warehouse) -> DataFrame:
     insert_if_absent(normalize.warehouse_posts(raw), wh.posts, "post_id", ["post_date"])
     insert_if_absent(normalize.warehouse_authors(normalize.author_candidates(raw, loadable)), wh.authors, "author_id")
     insert_if_absent(rejects.fillna({"pos": -1}), wh.rejects, ["post_id", "pos"], ["post_date"])
-    return insert_if_absent(normalize.warehouse_comments(loadable), wh.comments, "comment_id", ["comment_date"])
+    return insert_if_absent(normalize.warehouse_comments(loadable), wh.comments, "comment_id", ["comment_date"], ["post_date"])
 
 
 def normalize_day(spark: SparkSession, wh: Warehouse, ds) -> DataFrame:
@@ -186,15 +191,15 @@ def write_kpis_day(spark: SparkSession, wh: Warehouse, ds) -> None:
     """Recompute the KPI row of ``ds`` from the stored tables and replace that date's stored row.
 
     Posts come from the ``post_date=ds`` partition only and ranked comments from the
-    ``comment_date=ds`` partition only; comments on the day's posts (any date) are a
-    three-column scan semi-joined to the day's post ids.
+    ``comment_date=ds`` partition only. Comments on the day's posts can have any date; they stand
+    together in each partition, so row-group statistics on ``post_date`` skip the others.
     """
     day = as_date(ds)
     posts = _read(spark, wh.posts, POSTS_STORED).where(F.col("post_date") == F.lit(day))
     stored_comments = _read(spark, wh.comments, COMMENTS_STORED)
     row = kpi.kpi_daily(
         posts.select(*[f.name for f in POSTS.fields]),
-        stored_comments.select(*[f.name for f in COMMENTS.fields]),
+        stored_comments.where(F.col("post_date") == F.lit(day)),
         day,
         rank_comments=stored_comments.where(F.col("comment_date") == F.lit(day)),
     )
@@ -202,7 +207,7 @@ def write_kpis_day(spark: SparkSession, wh: Warehouse, ds) -> None:
 
 
 def replace_kpi_dates(
-    posts: DataFrame, comments: DataFrame, kpi_path: str, dates: DataFrame, as_loaded_daily: bool = False
+    posts: DataFrame, comments: DataFrame, kpi_path: str, dates: DataFrame, as_loaded_daily: bool = False, rank_comments: DataFrame | None = None
 ) -> list:
     """Recompute the KPI rows of every date in ``dates`` (column ``d``) and replace them at ``kpi_path``.
 
@@ -214,7 +219,7 @@ def replace_kpi_dates(
     touched = sorted({r["d"] for r in dates.where(F.col("d").isNotNull()).distinct().collect()})
     if not touched:
         return touched
-    rows = cut_lineage(kpi.kpi_daily(posts, comments, dates=touched, as_loaded_daily=as_loaded_daily))
+    rows = cut_lineage(kpi.kpi_daily(posts, comments, dates=touched, as_loaded_daily=as_loaded_daily, rank_comments=rank_comments))
     present = {r["kpi_date"] for r in rows.select("kpi_date").collect()}
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kpi_date").parquet(kpi_path)
     for d in touched:
@@ -224,8 +229,15 @@ def replace_kpi_dates(
 
 
 def write_kpis_dates(spark: SparkSession, wh: Warehouse, dates: DataFrame) -> list:
-    """Replace the stored KPI rows of the touched ``dates`` from the warehouse tables."""
-    return replace_kpi_dates(read_posts(spark, wh), read_comments(spark, wh), wh.kpis, dates)
+    """Replace the stored KPI rows of the touched ``dates``, reading only those dates of the warehouse tables."""
+    dates = dates.where(F.col("d").isNotNull()).distinct()
+    touched = [r.d for r in dates.collect()]
+    posts = _read(spark, wh.posts, POSTS_STORED).where(F.col("post_date").isin(touched))
+    comments = _read(spark, wh.comments, COMMENTS_STORED)
+    return replace_kpi_dates(
+        posts, comments.where(F.col("post_date").isin(touched)), wh.kpis, spark.createDataFrame([(d,) for d in touched], "d date"),
+        rank_comments=comments.where(F.col("comment_date").isin(touched)),
+    )
 
 
 def backfill_kpis(spark: SparkSession, wh: Warehouse, no_category: str = "NaN") -> list:

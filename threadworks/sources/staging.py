@@ -52,22 +52,31 @@ def write_day_csv(extract: DataFrame, root: str, ds) -> str:
 def read_day_csv(spark: SparkSession, root: str, ds) -> DataFrame:
     """Read one staged day with the declared schema; fails when the day was never written.
 
-    Adds ``ds`` and ``row_num`` (increasing with the row's place in its file), captured
-    at read time, before any shuffle.
+    Adds ``ds`` and ``row_num``, which follows the names of the day's part files and the row's
+    place in its file.
     """
     path = day_folder(root, ds)
     df = spark.read.schema(STAGED_CSV).options(**CSV_READ).csv(path)
     return _with_position(df, F.lit(as_date(ds)))
 
 
+def numbered_rows(rows: DataFrame, names: list[str]) -> DataFrame:
+    """``rows`` as read from files, with ``row_num`` in place of ``file_name``; ``names`` are all files in order.
+
+    Spark packs files into tasks by size, so the order in which it reads them is not that of their names.
+    """
+    # Within a task rows are numbered as they are read, and a multi-line CSV file is never split.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    order = rows.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "file_name string, file_order long")
+    rows = rows.withColumn("place", place).join(order, "file_name", "left")
+    known = F.coalesce("file_order", F.raise_error(F.concat(F.lit("file without a place in the order: "), "file_name")).cast("long"))
+    return rows.withColumn("row_num", F.shiftleft(known, 33) + F.col("place")).drop("file_name", "file_order", "place")
+
+
 def _with_position(df: DataFrame, ds: Column) -> DataFrame:
-    # monotonically_increasing_id numbers rows in read order inside each input partition;
-    # a multi-line CSV file is never split, so the order of rows within a file is kept.
-    return df.select(
-        ds.alias("ds"),
-        F.monotonically_increasing_id().alias("row_num"),
-        *[F.col(f.name) for f in STAGED_CSV.fields],
-    )
+    names = sorted({f.rsplit("/", 1)[-1] for f in df.inputFiles()})
+    rows = numbered_rows(df.select("*", "_metadata.file_name"), names)
+    return rows.select(ds.alias("ds"), "row_num", *[f.name for f in STAGED_CSV.fields])
 
 
 def staged_days_report(staged: DataFrame, start, end) -> DataFrame:
@@ -154,7 +163,7 @@ def read_days_csv(spark: SparkSession, root: str, with_position: bool = False) -
     schema = T.StructType(STAGED_CSV.fields + [T.StructField("ds", T.DateType(), True)])
     df = spark.read.schema(schema).options(**CSV_READ).csv(root)
     if with_position:
-        return df.select("ds", F.monotonically_increasing_id().alias("row_num"), *[f.name for f in STAGED_CSV.fields])
+        return _with_position(df, F.col("ds"))
     return df.select(*[f.name for f in STAGED_CSV.fields])
 
 

@@ -242,11 +242,11 @@ def stream_kpi_refresh(spark: SparkSession, posts_path: str, comments_path: str,
 def ingest_new_days(spark: SparkSession, stage_root: str, wh: Warehouse, checkpoint: str, fmt: str = "csv", max_files: int | None = None) -> DataFrame:
     """Land staged day files as they arrive, normalise each batch and refresh touched KPI rows.
 
-    ``fmt="csv"`` reads the staged CSV day folders (``ds`` from the folder name, a
-    row position assigned per batch); ``fmt="parquet"`` reads day files whose rows
+    ``fmt="csv"`` reads the staged CSV day folders (``ds`` from the folder name,
+    rows numbered in the order of the file names); ``fmt="parquet"`` reads day files whose rows
     already carry ``ds`` and ``row_num``. Returns the raw table after the run.
     """
-    from threadworks.sources.staging import CSV_READ
+    from threadworks.sources.staging import CSV_READ, numbered_rows
 
     options = dict(CSV_READ) if fmt == "csv" else {}
     if max_files:
@@ -256,18 +256,23 @@ def ingest_new_days(spark: SparkSession, stage_root: str, wh: Warehouse, checkpo
     else:
         schema = STAGED_POSTS
     stream = file_stream(spark, stage_root, schema, fmt, **options)
+    if fmt == "csv":
+        stream = stream.select("*", "_metadata.file_name")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = batch
         if "row_num" not in rows.columns:
-            rows = rows.withColumn("row_num", F.monotonically_increasing_id())
+            names = sorted(r.file_name for r in rows.select("file_name").distinct().collect())
+            rows = numbered_rows(rows, names)
         ids = cut_lineage(rows.select("id").distinct())
         warehouse.land_staged(rows, wh)
         # Everything after landing starts from the stored rows of the batch's ids, not from those just
         # added: a batch replayed after a stop adds none, but may not have come further.
         raw = cut_lineage(warehouse.read_raw(spark, wh).join(ids, "id", "left_semi"))
         warehouse.normalize_raw(raw, wh)
-        comments = warehouse.read_comments(spark, wh).join(ids.withColumnRenamed("id", "post_id"), "post_id", "left_semi")
+        post_dates = [r.post_date for r in raw.where("post_date IS NOT NULL").select("post_date").distinct().collect()]
+        comments = warehouse.read_dated_comments(spark, wh).where(F.col("post_date").isin(post_dates))
+        comments = comments.join(ids.withColumnRenamed("id", "post_id"), "post_id", "left_semi")
         touched = raw.select(F.col("post_date").alias("d")).unionByName(comments.select(date_of("created_at").alias("d")))
         warehouse.write_kpis_dates(spark, wh, touched)
 
