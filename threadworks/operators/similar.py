@@ -53,7 +53,7 @@ def _jaccard(a, b) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def _salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Join many rows with the one row of their key; the rows of one key go to ``SALTS`` tasks."""
     rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     per_key = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
@@ -99,7 +99,7 @@ def _short_pairs(groups: DataFrame) -> DataFrame:
     )
     similar = [F.when(4 * (F.col("left_out") + a) <= F.col("shared"), F.col(f"e{a}")) for a in counts]
     return (
-        _salted_join(keys, earliest, "key", "first")
+        salted_join(keys, earliest, "key", "first")
         .select("first", F.least(*similar).alias("other"))
         .where("other < first")
         .groupBy("first")
@@ -129,7 +129,7 @@ def _long_pairs(groups: DataFrame, bands: int = 80, rows: int = 8) -> DataFrame:
     earliest = buckets.groupBy("bucket").agg(F.min(F.struct("first", "words")).alias("e"), F.count("*").alias("n")).where("n > 1")
     earliest = earliest.select("bucket", F.col("e.first").alias("other"), F.col("e.words").alias("other_words"))
     found = cut_lineage(
-        _salted_join(buckets, earliest, "bucket", "first").where(similar).groupBy("first").agg(F.min("other").alias("other"))
+        salted_join(buckets, earliest, "bucket", "first").where(similar).groupBy("first").agg(F.min("other").alias("other"))
     )
     others = buckets.select("bucket", F.col("first").alias("other"), F.col("words").alias("other_words"))
     rest = (
@@ -146,7 +146,7 @@ def near_duplicate_questions(posts: DataFrame) -> DataFrame:
         sets.groupBy("words").agg(F.min(F.struct("created_at", "post_id")).alias("first"), F.count("*").alias("copies"))
     )
     copies = (
-        _salted_join(sets, groups.where("copies > 1"), "words", "post_id")
+        salted_join(sets, groups.where("copies > 1"), "words", "post_id")
         .where(F.col("post_id") != F.col("first.post_id"))
         .select("post_id", F.col("first.post_id").alias("duplicate_of"), F.lit(1.0).alias("jaccard"))
     )

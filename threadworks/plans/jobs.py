@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threadworks.functions.cells import encode_comments
 from threadworks.functions.dates import date_of, epoch_to_ts, ts_in_range
 from threadworks.operators import (
-    approx, classify, comment_tree, daily, dashboard, engagement, extract, graph, kpi, normalize, similar,
+    approx, classify, comment_tree, daily, dashboard, engagement, extract, graph, kpi, normalize, related, similar,
     source_posts,
 )
 from threadworks.plans import daily_run, warehouse
@@ -536,6 +536,11 @@ def near_duplicate_questions(spark: SparkSession, root: str) -> DataFrame:
     return similar.near_duplicate_questions(read_table(spark, root, "posts"))
 
 
+def related_answered_questions(spark: SparkSession, root: str) -> DataFrame:
+    """For every question without a comment, the three answered questions with the most similar titles."""
+    return related.related_answered_questions(*_pc(spark, root))
+
+
 def predict_missing_category(spark: SparkSession, root: str) -> DataFrame:
     """A predicted category for every post without one."""
     return classify.predict_missing_category(read_table(spark, root, "posts"))
