@@ -19,7 +19,7 @@ from threadworks.operators import (
     approx, classify, comment_tree, daily, dashboard, engagement, extract, graph, kpi, normalize, related, similar,
     source_posts,
 )
-from threadworks.plans import daily_run, warehouse
+from threadworks.plans import daily_run, post_history, warehouse
 from threadworks.plans.rollups import DashboardRollups
 from threadworks.plans.warehouse import Warehouse
 from threadworks.session import cut_lineage, fresh_dir
@@ -416,6 +416,21 @@ def backfill_kpis(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read_kpis(spark, wh)
 
 
+#: Day files that are added to the post history together when several are waiting.
+HISTORY_FILES = 14
+
+
+def build_post_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each staged post, added while the day files arrive; the last ones come twice."""
+    staged = _staged(spark, root)
+    path = fresh_dir(spark, "post-history")
+    days = sorted(r.ds for r in staged.where("ds IS NOT NULL").select("ds").distinct().collect())
+    groups = [days[i : i + HISTORY_FILES] for i in range(0, len(days), HISTORY_FILES)]
+    for group in groups + groups[-1:]:
+        post_history.add_day_files(staged.where(F.col("ds").between(group[0], group[-1])), path, group[0])
+    return post_history.post_history(spark, path)
+
+
 def load_audit_daily(spark: SparkSession, root: str) -> DataFrame:
     """What became of every staged row and comment record of each day file."""
     return normalize.load_audit(_staged(spark, root))
