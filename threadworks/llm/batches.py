@@ -28,12 +28,12 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
-def text_slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows holding at most SLICE_BYTES of text, or one row."""
+def text_slices(batch: pa.RecordBatch, text: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows holding at most ``size`` bytes of text, or one row."""
     _, at = text_buffers(batch.column(text))
     first = 0
     while first < len(batch):
-        last = int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(at, at[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(batch))
         yield batch.slice(first, last - first)
         first = last

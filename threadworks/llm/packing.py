@@ -24,6 +24,10 @@ from threadworks.llm.batches import text_slices
 from threadworks.llm.token_ids import encode_texts, store_for
 from threadworks.session import cut_lineage
 
+#: Text that is tokenized at once.
+SLICE_BYTES = 1 << 20
+#: Distinct text pieces whose ids a worker remembers.
+KNOWN_PIECES = 200_000
 #: Numbers of pieces by length and task (16 bytes each) are broadcast up to so many; more are joined by shuffle.
 BROADCAST_COUNTS = 1_000_000
 
@@ -40,9 +44,9 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, id_
     schema = StructType([docs.schema["id"], StructField("piece", IntegerType(), False), *longs, StructField("ids", BinaryType(), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, task = store_for(tokenizer), TaskContext.get().partitionId()
+        store, task = store_for(tokenizer, most=KNOWN_PIECES), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
-        for part in (p for batch in batches for p in text_slices(batch, 1)):
+        for part in (p for batch in batches for p in text_slices(batch, 1, SLICE_BYTES)):
             ids, at = encode_texts(store, part.column(1))
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
             at = at + np.arange(len(at))

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from threadworks.llm.batches import text_buffers
 
-#: Distinct pieces a worker keeps; beyond it the store starts anew, which costs time only.
+#: Distinct pieces a worker keeps, at about 300 bytes each; beyond it those used only once are forgotten, which costs time only.
 KNOWN_PIECES = 1_000_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
@@ -50,29 +50,41 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 class PieceStore:
     """Remembers what ``encode`` made of each piece, and puts texts together from it."""
 
-    def __init__(self, encode):
-        self.encode = encode
-        self.clear()
-
-    def clear(self) -> None:
+    def __init__(self, encode, most: int = KNOWN_PIECES):
+        self.encode, self.most = encode, most
         self.known: dict[bytes, int] = {}
         self.at = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
+        self.again = np.zeros(0, bool)
+
+    def forget(self) -> None:
+        """Keep the pieces that several slices had, or none if these are too many as well."""
+        kept = np.flatnonzero(self.again)
+        kept = kept if len(kept) <= self.most // 2 else kept[:0]
+        pieces = list(self.known)
+        self.known = {pieces[row]: i for i, row in enumerate(kept.tolist())}
+        count = self.at[kept + 1] - self.at[kept]
+        at = np.concatenate([[0], np.cumsum(count)])
+        self.ids = self.ids[np.repeat(self.at[kept] - at[:-1], count) + np.arange(at[-1])]
+        self.at, self.again = at, np.zeros(len(kept), bool)
 
     def rows(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in order, and how many each piece has."""
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > KNOWN_PIECES:
-            self.clear()
+        if len(self.known) > self.most:
+            self.forget()
         row = np.array(list(map(self.known.get, distinct)), float)  # not a number where a piece is new
-        at = np.flatnonzero(np.isnan(row))
+        new = np.isnan(row)
+        at = np.flatnonzero(new)
+        self.again[row[~new].astype(np.int64)] = True
         if len(at):
             new = [distinct[i] for i in at]
             made = self.encode(new)
             row[at] = np.arange(len(self.known), len(self.known) + len(new))
             self.known.update(zip(new, row[at].astype(int).tolist(), strict=True))
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))])
+            self.again = np.append(self.again, np.zeros(len(new), bool))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.int32)])
         row = row.astype(np.int64)[coded.indices.to_numpy()]
         count = self.at[row + 1] - self.at[row]
@@ -97,8 +109,8 @@ def encode_texts(store: PieceStore, texts: pa.Array, cuts=safe_cuts, lower: bool
 _stores: dict[str, PieceStore] = {}
 
 
-def store_for(path: str, lower: bool = False) -> PieceStore:
-    """The worker's store for a tokenizer file of byte-level BPE. ``lower``: the tokenizer lower-cases."""
+def store_for(path: str, lower: bool = False, most: int = KNOWN_PIECES) -> PieceStore:
+    """The worker's store for a tokenizer file of byte-level BPE. ``lower``: the tokenizer lower-cases; ``most``: pieces kept."""
     if path not in _stores:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -123,5 +135,5 @@ def store_for(path: str, lower: bool = False) -> PieceStore:
                 out[i] = e.ids
             return out
 
-        _stores[path] = PieceStore(encode)
+        _stores[path] = PieceStore(encode, most)
     return _stores[path]
