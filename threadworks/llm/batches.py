@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 BATCH_BYTES = 4 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
