@@ -291,6 +291,40 @@ def test_shards_split_few_groups_when_all_documents_are_linked(spark):
     assert sum(len(s) > 1 for s in groups.values()) < 16
 
 
+def test_documents_ask_for_the_shard_of_most_neighbours(spark):
+    rng = np.random.default_rng(3)
+    label = {u: int(rng.integers(4)) for u in range(40)}
+    pairs = sorted({tuple(sorted(rng.choice(40, 2, replace=False).tolist())) for _ in range(90)})
+    placed = spark.createDataFrame([(u, k, 1, label[u]) for k, pair in enumerate(pairs) for u in pair], "unit long, key long, n long, label int")
+    filled = [0.5, 1.0, 0.25, 0.9]
+    hot = placed.where("key < 3").select("key").distinct()
+    found = {r.unit: r for r in sharding.wishes(placed, sharding.votes(placed, 4), hot, filled).collect()}
+    for u in {u for pair in pairs for u in pair}:
+        near = [label[a + b - u] for a, b in pairs if u in (a, b)]
+        suits = [near.count(s) / len(near) - filled[s] for s in range(4)]
+        assert suits[found[u].goal] == pytest.approx(max(suits), abs=1e-5)
+        assert found[u].gain == pytest.approx(max(suits) - suits[label[u]], abs=1e-5)
+
+
+def test_quotas_admit_what_gains_most():
+    asked = [(0, 1, 5, 10), (0, 1, 2, 10), (2, 1, 2, 10), (1, 0, 0, 4)]
+    assert sharding.quotas(asked, {0: 30, 1: 20, 2: 10}, 30) == [(1, 5, 1.0), (1, 2, 0.2), (0, 0, 1.0)]
+
+
+def test_linked_pairs_of_documents_share_a_shard(spark):
+    """Communities of ten documents, one key that a third of all have, and ids that occur twice or never.
+
+    Labels drawn at random would cut seven of eight pairs.
+    """
+    docs = spark.createDataFrame([(i if i else None, None) for i in range(1200)] + [(7, None)], "doc_id long, link string")
+    pairs = [(i, i + step) for i in range(1, 800) for step in range(1, 6) if i % 10 + step < 10]
+    links = [(i, f"{a}-{b}") for a, b in pairs for i in (a, b)] + [(i, "common") for i in range(800, 1200)] + [(5000, "1-2"), (3, None)]
+    found = sharding.balanced_shards(docs, shards=8, links=spark.createDataFrame(links, "id long, key string")).collect()
+    assert sorted(Counter(r.shard for r in found).values()) == [150] * 7 + [151]
+    shard = {r.doc_id: r.shard for r in found}
+    assert sum(shard[a] != shard[b] for a, b in pairs) < len(pairs) / 4
+
+
 def test_chats_are_repaired_at_least_cost(spark):
     turns = [
         (1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "a"), (2, 1, "user", "b"), (2, 2, "assistant", "c"),
