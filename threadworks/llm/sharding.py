@@ -110,9 +110,11 @@ def wishes(placed: DataFrame, counts: DataFrame, hot: DataFrame, filled: list[fl
     near = F.array(*[F.sum(o / F.col("every")) for o in others])
     near = join_spread(placed, counts, "key", hot, "unit").groupBy("unit", "label").agg(near.alias("near"))
     every = F.aggregate("near", F.lit(0.0), lambda done, n: done + n)
-    suits = F.array(*[F.round(F.col("near")[s] / every - part, 6) for s, part in enumerate(filled)])
-    near = near.where(every > 0).withColumn("near", suits)
+    suits = F.array(*[F.round(F.try_divide(F.col("near")[s], every) - part, 6) for s, part in enumerate(filled)])
+    # Units whose neighbours are all within themselves get nulls and no wish.
+    near = near.withColumn("near", suits)
     most = F.array_max("near")
+    near = near.where(most.isNotNull())
     return near.select("unit", (F.array_position("near", most) - 1).cast("int").alias("goal"), (most - F.col("near")[F.col("label")]).alias("gain"))
 
 
