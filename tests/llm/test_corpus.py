@@ -297,8 +297,8 @@ def test_documents_ask_for_the_shard_of_most_neighbours(spark):
     pairs = sorted({tuple(sorted(rng.choice(40, 2, replace=False).tolist())) for _ in range(90)})
     placed = spark.createDataFrame([(u, k, 1, label[u]) for k, pair in enumerate(pairs) for u in pair], "unit long, key long, n long, label int")
     filled = [0.5, 1.0, 0.25, 0.9]
-    hot = placed.where("key < 3").select("key").distinct()
-    found = {r.unit: r for r in sharding.wishes(placed, sharding.votes(placed, 4), hot, filled).collect()}
+    placed = sharding.dealt(placed, "key", placed.where("key < 3").select("key").distinct(), "unit")
+    found = {r.unit: r for r in sharding.wishes(placed, sharding.votes(placed, 4), filled).collect()}
     for u in {u for pair in pairs for u in pair}:
         near = [label[a + b - u] for a, b in pairs if u in (a, b)]
         suits = [near.count(s) / len(near) - filled[s] for s in range(4)]

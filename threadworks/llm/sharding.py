@@ -84,22 +84,31 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return cut_lineage(sizes.where(F.col("n") * 1000 > total).select(key))
 
 
+def dealt(rows: DataFrame, key: str, hot: DataFrame, by: str) -> DataFrame:
+    """``rows`` with ``parts``, over how many tasks their key is dealt, and ``part``, theirs by the hash of ``by``."""
+    rows = rows.join(F.broadcast(hot.select(key, F.lit(HOT_PARTS).alias("parts"))), key, "left")
+    rows = rows.withColumn("parts", F.coalesce("parts", F.lit(1)))
+    return rows.withColumn("part", F.pmod(F.xxhash64(by), F.col("parts")).cast("int"))
+
+
+def for_each_part(few: DataFrame) -> DataFrame:
+    """Rows that stand once per key, repeated for every part of it."""
+    return few.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+
 def join_spread(rows: DataFrame, few: DataFrame, key: str, hot: DataFrame, by: str, how: str = "inner") -> DataFrame:
-    """``rows`` joined to ``few``, which has a key once; rows of a hot key are dealt over tasks by the hash of ``by``."""
-    hot = F.broadcast(hot.select(key, F.lit(HOT_PARTS).alias("parts")))
-    parts = F.coalesce("parts", F.lit(1))
-    rows = rows.join(hot, key, "left").withColumn("part", F.pmod(F.xxhash64(by), parts).cast("int")).drop("parts")
-    few = few.join(hot, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
-    return rows.join(few, [key, "part"], how).drop("part")
+    """``rows`` joined to ``few``, which has a key once; the rows of a hot key are dealt over tasks."""
+    few = for_each_part(dealt(few, key, hot, key).drop("part"))
+    return dealt(rows, key, hot, by).drop("parts").join(few, [key, "part"], how).drop("part")
 
 
 def votes(placed: DataFrame, shards: int) -> DataFrame:
     """Per link key, ``every``: how many documents have it, and ``at``: how many of them each shard holds."""
     held = [F.sum(F.when(F.col("label") == s, F.col("n")).otherwise(0)) for s in range(shards)]
-    return placed.groupBy("key").agg(F.sum("n").alias("every"), F.array(*held).alias("at"))
+    return placed.groupBy("key").agg(F.sum("n").alias("every"), F.array(*held).alias("at"), F.max("parts").alias("parts"))
 
 
-def wishes(placed: DataFrame, counts: DataFrame, hot: DataFrame, filled: list[float]) -> DataFrame:
+def wishes(placed: DataFrame, counts: DataFrame, filled: list[float]) -> DataFrame:
     """(unit, goal, gain): the shard that suits a unit best, and how much better than its own.
 
     A shard suits by its share of the unit's neighbours less how far it is ``filled``, so a group moves
@@ -108,7 +117,7 @@ def wishes(placed: DataFrame, counts: DataFrame, hot: DataFrame, filled: list[fl
     """
     others = [F.col("at")[s] - F.when(F.col("label") == s, F.col("n")).otherwise(0) for s in range(len(filled))]
     near = F.array(*[F.sum(o / F.col("every")) for o in others])
-    near = join_spread(placed, counts, "key", hot, "unit").groupBy("unit", "label").agg(near.alias("near"))
+    near = placed.drop("parts").join(for_each_part(counts), ["key", "part"]).groupBy("unit", "label").agg(near.alias("near"))
     every = F.aggregate("near", F.lit(0.0), lambda done, n: done + n)
     suits = F.array(*[F.round(F.try_divide(F.col("near")[s], every) - part, 6) for s, part in enumerate(filled)])
     # Units whose neighbours are all within themselves get nulls and no wish.
@@ -141,7 +150,8 @@ def propagate(units: DataFrame, members: DataFrame, shards: int, room: float) ->
 
     ``members`` says how many documents n of a unit have a link key.
     """
-    spark, hot = units.sparkSession, hot_keys(members, "key")
+    spark = units.sparkSession
+    members = cut_lineage(dealt(members, "key", hot_keys(members, "key"), "unit"))
     cuts, least = [], units
     for turn in count():
         placed = members.join(units.select("unit", "label"), "unit")
@@ -155,7 +165,7 @@ def propagate(units: DataFrame, members: DataFrame, shards: int, room: float) ->
             return least
         load = {r.label: r.n for r in units.groupBy("label").agg(F.sum("size").alias("n")).collect()}
         filled = [min(1.0, load.get(s, 0) / room) for s in range(shards)]
-        asks = wishes(placed, counts, hot, filled).where((F.col("gain") > 0) & (F.pmod(F.xxhash64("unit"), F.lit(2)) == turn % 2))
+        asks = wishes(placed, counts, filled).where((F.col("gain") > 0) & (F.pmod(F.xxhash64("unit"), F.lit(2)) == turn % 2))
         asks = cut_lineage(asks.join(units, "unit").withColumn("level", F.floor(4 * F.log2("gain")).cast("int")))
         kinds = asks.groupBy("label", "goal", "level").agg(F.sum("size").alias("n")).collect()
         admitted = spark.createDataFrame(quotas([tuple(r) for r in kinds], load, room), "goal int, level int, share double")
