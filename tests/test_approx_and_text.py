@@ -166,3 +166,14 @@ def test_near_duplicates_among_long_titles(spark):
         base = rng.choice(bases)
         titles.append(sorted({f"v{rng.randrange(900)}" if rng.random() < 0.08 else w for w in base}))
     assert _recall_on(spark, titles, range(1500)) >= 0.999
+
+
+def test_exploded_title_keys_are_not_broadcast(spark):
+    """The keys of all titles together are far larger than the titles, so no driver can hold them."""
+    titles = [(f"p{i:04}", f"made up title {i} about thing{i % 40} number{i % 90}", None) for i in range(2000)]
+    posts = spark.createDataFrame(titles, "post_id string, title string, created_at timestamp")
+    groups = similar.cut_lineage(
+        similar.title_word_sets(posts).groupBy("words").agg(F.min(F.struct("created_at", "post_id")).alias("first"))
+    )
+    for pairs in (similar._short_pairs(groups), similar.near_duplicate_questions(posts)):
+        assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
