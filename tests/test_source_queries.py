@@ -176,3 +176,14 @@ def test_staged_days_hold_every_extracted_post(spark, sf0001):
         assert sorted(c.comment_id for c in r.comments) == sorted(rooted[r.id])
         assert [c.created_utc for c in r.comments] == sorted(c.created_utc for c in r.comments)
     assert sorted(r.id for r in jobs.stage_day_csv(spark, sf0001).collect()) == sorted(expect)
+
+
+def test_pagerank_needs_few_rounds(spark):
+    """Authors who reply to many others at random, and some who never reply."""
+    from threadworks.operators.graph import pagerank
+
+    pairs = spark.range(3000).selectExpr(
+        "concat('a', pmod(xxhash64(id), 200)) AS from_author_id", "concat('a', pmod(xxhash64(id, 1), 300)) AS to_author_id", "1L AS replies"
+    )
+    ranks = pagerank(pairs, max_rounds=60).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9

@@ -80,7 +80,7 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, b
     redistribution of dangling rank, ``r`` is the normalised solution of
     ``x = d * P^T x + (1-d)/N`` (dangling rows of ``P`` left empty), so the iteration needs
     no global sum per round: ``block`` rounds are chained lazily, stored once, and checked
-    once. Iteration stops when the last round's total change guarantees every rank within
+    once. After each block all values are scaled to the total that the fixed point asks for. Iteration stops when the last round's total change guarantees every rank within
     ``rel_error`` of the fixed point (relative), and ranks are normalised to sum 1.
     """
     nodes = _nodes(pairs)
@@ -116,10 +116,14 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, b
             )
         rounds += block
         stored = blocks.store(cur.join(prev.select("v", F.col("x").alias("old")), "v"))
-        delta = stored.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
+        delta, last, before = stored.agg(F.sum(F.abs(F.col("x") - F.col("old"))), F.sum("x"), F.sum("old")).first()
         x = stored.select("v", "x")
         if delta is None or delta < tol:
             break
+        # The total converges slowest, by the damping factor a round. One more round from ``old`` times
+        # this scale would leave it as it is, so the next block starts there.
+        scale = (1.0 - damping) / (before - last + 1.0 - damping)
+        x = x.select("v", (scale * (F.col("x") - F.lit(teleport)) + F.lit(teleport)).alias("x"))
     else:
         raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
