@@ -187,3 +187,13 @@ def test_pagerank_needs_few_rounds(spark):
     )
     ranks = pagerank(pairs, max_rounds=60).collect()
     assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
+
+
+def test_resolved_comments_are_stored_once(spark, tmp_path, monkeypatch):
+    from threadworks.operators import comment_tree
+
+    monkeypatch.setattr(comment_tree, "fresh_dir", lambda spark, name: str(tmp_path))
+    nodes = [(f"t{i}", "p_x") for i in range(500)] + [(f"c{i}", f"c_c{i - 1}" if i else "c_t0") for i in range(40)]
+    resolved = comment_tree.resolve_chains(spark.createDataFrame(nodes, "id string, parent_id string"))
+    assert {r.comment_id: r.depth for r in resolved.collect()} == {n: int(n[1:]) + 2 if n[0] == "c" else 1 for n, _ in nodes}
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() < 500 + 7 * 40

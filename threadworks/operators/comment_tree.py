@@ -7,10 +7,10 @@ export, a malformed parent) and can loop.
 Resolution is pointer jumping over DataFrames. Every unresolved comment keeps a pointer
 to an ancestor and the number of steps to it; each round replaces the pointer with the
 ancestor's own pointer, so the distance covered doubles and a chain of depth ``d`` is
-resolved in about ``log2(d)`` rounds, each one shuffle join of the still-unresolved rows
-against the current state. State is checkpointed to the shared checkpoint folder every
-round, so lineage stays short and a lost executor costs one round. A round that
-resolves nothing proves the remaining chains loop.
+resolved in about ``log2(d)`` rounds, each one join of the still-unresolved rows
+against all rows. Every round stores only the rows it followed in the shared checkpoint
+folder, so resolved rows are written once, lineage stays short and a lost executor costs
+one round. A round that resolves nothing proves the remaining chains loop.
 """
 
 from __future__ import annotations
@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from threadworks.functions.dates import epoch_to_ts
 from threadworks.operators.source_posts import latest_post_snapshots
-from threadworks.session import AlternatingState, cut_lineage
+from threadworks.session import cut_lineage, fresh_dir
+
+#: Unresolved rows that every task can hold; once no more are left, resolved rows need no shuffle.
+FEW_OPEN = 200_000
+
 
 def distinct_source_comments(source_comments: DataFrame, with_body: bool = True) -> DataFrame:
     """One row per comment id; when fetches differ, the one with the greatest score wins.
@@ -37,37 +41,44 @@ def follow_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
     A row is open while ``kind`` is null: it is ``dist`` steps below the row ``ptr``, and takes that
     row's end. A pointer to no row ends in ``missing_parent``. Rows still open in the result loop.
     """
-    rounds = AlternatingState(state.sparkSession, "chains")
-    state = rounds.store(state)
-    open_rows = state.where(F.col("kind").isNull()).count()
+    spark, schema = state.sparkSession, state.schema
+    base = fresh_dir(spark, "chains")
+    paths: list[str] = []
+
+    def stored(rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """Store a round's rows; all rows that have ended by now, the rows still open and their number."""
+        paths.append(f"{base}/{len(paths)}")
+        rows.write.parquet(paths[-1])
+        still_open = spark.read.schema(schema).parquet(paths[-1]).where(F.col("kind").isNull())
+        return spark.read.schema(schema).parquet(*paths).where(F.col("kind").isNotNull()), still_open, still_open.count()
+
+    ended, still_open, open_rows = stored(state)
     for _ in range(max_rounds):
         if open_rows == 0:
             break
-        ahead = state.select(
+        ahead = ended.unionByName(still_open).select(
             F.col("id").alias("a_id"), F.col("ptr").alias("a_ptr"), F.col("dist").alias("a_dist"),
             F.col("kind").alias("a_kind"), F.col("value").alias("a_value"),
         )
+        if open_rows <= FEW_OPEN:
+            wanted = still_open.select(F.col("ptr").alias("a_id")).distinct()
+            ahead = F.broadcast(ahead.join(F.broadcast(wanted), "a_id", "left_semi"))
         found = F.col("a_id").isNotNull()
-        stepped = (
-            state.where(F.col("kind").isNull())
-            .join(ahead, F.col("ptr") == F.col("a_id"), "left")
-            .select(
-                "id",
-                F.when(found & F.col("a_kind").isNull(), F.col("a_ptr")).alias("ptr"),
-                F.when(found, F.col("dist") + F.col("a_dist")).otherwise(F.col("dist")).alias("dist"),
-                F.when(found, F.col("a_kind")).otherwise(F.lit("missing_parent")).alias("kind"),
-                F.when(found, F.col("a_value")).otherwise(F.concat(F.lit("c_"), F.col("ptr"))).alias("value"),
-            )
+        stepped = still_open.join(ahead, F.col("ptr") == F.col("a_id"), "left").select(
+            "id",
+            F.when(found & F.col("a_kind").isNull(), F.col("a_ptr")).alias("ptr"),
+            F.when(found, F.col("dist") + F.col("a_dist")).otherwise(F.col("dist")).alias("dist"),
+            F.when(found, F.col("a_kind")).otherwise(F.lit("missing_parent")).alias("kind"),
+            F.when(found, F.col("a_value")).otherwise(F.concat(F.lit("c_"), F.col("ptr"))).alias("value"),
         )
-        state = rounds.store(state.where(F.col("kind").isNotNull()).unionByName(stepped))
-        still_open = state.where(F.col("kind").isNull()).count()
-        if still_open == open_rows:
+        before = open_rows
+        ended, still_open, open_rows = stored(stepped)
+        if open_rows == before:
             break
-        open_rows = still_open
     else:
         if open_rows:
             raise RuntimeError(f"reply chains are still open after {max_rounds} rounds")
-    return state
+    return ended.unionByName(still_open)
 
 
 def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -109,7 +120,7 @@ def resolved_comment_tree(source_comments: DataFrame, source_posts: DataFrame) -
     Columns: comment_id, parent_comment_id, kind, value, depth, author_id, created_utc,
     and ``reaches_post`` (its chain ends at a post id present in ``source_posts``).
     """
-    comments = distinct_source_comments(source_comments, with_body=False)
+    comments = cut_lineage(distinct_source_comments(source_comments, with_body=False))
     chains = resolve_chains(comments.select("id", "parent_id"))
     post_ids = source_posts.select(F.col("id").alias("value")).distinct().withColumn("known_post", F.lit(True))
     tree = (
