@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -311,3 +312,16 @@ def test_one_date_reads_only_the_comments_on_its_posts(spark, tmp_path, sf0001):
     for file in Path(wh.comments).rglob("*.parquet"):
         dates = pq.read_table(file, columns=["post_date"], partitioning=None)["post_date"].to_pylist()
         assert dates == sorted(dates)
+
+
+def test_many_days_are_staged_without_another_copy(spark, tmp_path):
+    rows = spark.range(600).selectExpr(
+        "CAST(id AS string) AS id", *[f"'x' AS {c}" for c in ("title", "body", "category", "author", "author_id", "author_createdAt", "post_created_utc")],
+        "id AS upvotes", "id AS num_comments", "'u' AS url", "'[]' AS comments", "date_add(DATE'2025-01-01', CAST(id % 3 AS int)) AS ds",
+    )
+    kept = lambda: len(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/threadworks/state-*"))
+    before = kept()
+    staging.write_days_csv(rows, str(tmp_path), "2025-01-01", "2025-01-04")
+    assert kept() == before
+    assert staging.read_days_csv(spark, str(tmp_path)).count() == 600
+    assert all(0 < len(glob.glob(f"{tmp_path}/ds=2025-01-0{d}/*.csv")) <= staging.DAY_PARTS for d in (1, 2, 3))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from threadworks.functions.dates import as_date
 from threadworks.operators.dashboard import date_range
 from threadworks.schemas import STAGED_CSV
-from threadworks.session import cut_lineage
 
 CSV_WRITE = {
     "header": "true",
@@ -36,6 +35,9 @@ CSV_READ = {
     "encoding": "UTF-8",
 }
 
+#: Most files of a date when many dates are written at once.
+DAY_PARTS = 16
+
 
 def day_folder(root: str, ds) -> str:
     """The object key prefix of a staged day: ``<root>/ds=YYYY-MM-DD``."""
@@ -144,13 +146,14 @@ def write_days_csv(rows: DataFrame, root: str, start, end) -> None:
 
     A date without rows gets a folder without rows, so nothing staged for it earlier remains.
     """
-    rows = cut_lineage(rows.repartitionByRange("ds", "id"))
     present = {r["ds"] for r in rows.select("ds").distinct().collect()}
     day, last = as_date(start), as_date(end)
     while day <= last:
         if day not in present:
             write_day_csv(rows.limit(0), root, day)
         day += timedelta(days=1)
+    # A task gets whole parts of dates, so a date has at most DAY_PARTS files.
+    rows = rows.repartition("ds", F.pmod(F.xxhash64("id"), F.lit(DAY_PARTS)))
     rows.select(*[f.name for f in STAGED_CSV.fields], "ds").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("ds").options(**CSV_WRITE).csv(root)
