@@ -40,9 +40,13 @@ def land_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def decode_comment_cells(raw: DataFrame) -> DataFrame:
-    """One row per record of every landed comments cell, decoded (see ``functions.cells``)."""
-    return decode_cells(raw, "comments", keep=("id",)).withColumnRenamed("id", "post_id")
+#: The columns that order the landed rows.
+LANDED_ORDER = ("post_date", "ds", "row_num")
+
+
+def decode_comment_cells(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record of every landed comments cell, decoded (see ``functions.cells``), with the columns ``keep``."""
+    return decode_cells(raw, "comments", keep=("id", *keep)).withColumnRenamed("id", "post_id")
 
 
 def _reject_reason():
@@ -69,12 +73,10 @@ def comment_rejects(raw: DataFrame, decoded: DataFrame | None = None) -> DataFra
 
 
 def loadable_comments(raw: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
-    """Decoded records that pass every check, with the landed row's order keys."""
-    decoded = decode_comment_cells(raw) if decoded is None else decoded
-    order = raw.select(F.col("id").alias("post_id"), "post_date", "ds", "row_num")
+    """Decoded records that pass every check, with the landed row's order keys (``LANDED_ORDER``), which ``decoded`` must hold."""
+    decoded = decode_comment_cells(raw, LANDED_ORDER) if decoded is None else decoded
     return (
-        decoded.where(_reject_reason().isNull())
-        .join(order, "post_id")
+        decoded.where(_reject_reason().isNull() & F.col("post_id").isNotNull())
         .select(
             "comment_id", "post_id", "author_id", "author", "body",
             parse_time("created_utc").alias("created_at"),

@@ -170,7 +170,7 @@ def normalize_raw(raw: DataFrame, wh: Warehouse) -> DataFrame:
     daily job) or many (a rebuild); winners are chosen by post date first either way.
     """
     raw = raw.where(F.col("post_date").isNotNull())
-    decoded = normalize.decode_comment_cells(raw)
+    decoded = normalize.decode_comment_cells(raw, normalize.LANDED_ORDER)
     loadable = normalize.loadable_comments(raw, decoded)
     rejects = normalize.comment_rejects(raw, decoded).join(
         raw.select(F.col("id").alias("post_id"), "post_date"), "post_id"

@@ -70,7 +70,7 @@ def numbered_rows(rows: DataFrame, names: list[str]) -> DataFrame:
     # Within a task rows are numbered as they are read, and a multi-line CSV file is never split.
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     order = rows.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "file_name string, file_order long")
-    rows = rows.withColumn("place", place).join(order, "file_name", "left")
+    rows = rows.withColumn("place", place).join(F.broadcast(order), "file_name", "left")
     known = F.coalesce("file_order", F.raise_error(F.concat(F.lit("file without a place in the order: "), "file_name")).cast("long"))
     return rows.withColumn("row_num", F.shiftleft(known, 33) + F.col("place")).drop("file_name", "file_order", "place")
 
