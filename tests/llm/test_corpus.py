@@ -12,11 +12,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from threadworks.llm import chat_format, license_scan, near_duplicates, packing, personal_data, quality_rules
-from threadworks.llm import sentence_pieces, sharding, token_coder, token_files, vector_search
+from threadworks.llm import sentence_pieces, sharding, token_coder, token_files, token_ids, vector_search
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD = [
@@ -230,6 +231,19 @@ def test_token_blocks_round_trip_and_damage():
         token_coder.decode_block(block[:-1] + bytes([block[-1] ^ 1]))
 
 
+@pytest.mark.parametrize(("name", "lower"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_words_before_symbols_are_encoded_once(name, lower):
+    from tokenizers import Tokenizer
+
+    path, signs = f"{TOKENIZERS}/{name}", "!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
+    tokenizer = Tokenizer.from_file(path)
+    store = token_ids.PieceStore(lambda pieces: [e.ids for e in tokenizer.encode_batch([p.decode() for p in pieces], add_special_tokens=False)])
+    rows = [f"a plain{c} b" for c in signs] + ["x<|endoftext|>y", "it's_a b|c 1=\u0338 é~'s $'ll a'$ A-B"]
+    ids, at = token_ids.encode_texts(store, pa.array(rows), lower=lower)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:], strict=False)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in rows]
+    assert [p for p in store.known if b"plain" in p] == [b" plain"]
+
+
 def test_token_files_keep_document_order(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 

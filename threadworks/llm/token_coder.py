@@ -34,8 +34,8 @@ class Model:
         self.vocabulary = vocabulary
         self.last = np.zeros(lanes, np.int64)
         self.pair = np.zeros(lanes, np.int64)
-        self.next = [np.zeros(vocabulary, np.int64), np.zeros(CONTEXTS, np.int64)]
-        self.sure = [np.zeros(vocabulary, np.int64), np.zeros(CONTEXTS, np.int64)]
+        # For the last id and for the last two: the id expected next, times 4, plus the confidence in it.
+        self.next_one, self.next_two = np.zeros(vocabulary, np.int64), np.zeros(CONTEXTS, np.int64)
         self.right = np.tile(np.array([2.0, 1.0, 4.0]), (16, 1))
         self.counts = np.ones(vocabulary, np.int64)
         self.seen: list[np.ndarray] = []
@@ -55,23 +55,29 @@ class Model:
             share = np.maximum(1, self.right / self.right.sum(1, keepdims=True) * (SHARE - 3)).astype(np.int64)
             share[:, 2] = SHARE - share[:, 0] - share[:, 1]
             self.edges = np.concatenate([np.zeros((16, 1), np.int64), np.cumsum(share, 1)], 1).astype(np.uint64).reshape(-1)
-        self.one, self.two = self.next[0].take(self.last), self.next[1].take(self.pair)
-        self.sure_one, self.sure_two = self.sure[0].take(self.last), self.sure[1].take(self.pair)
+            self.sizes, self.shares = self.counts.astype(np.uint64), np.diff(self.edges, append=self.edges[-1:])
+            self.fresh = True
+        one, two = self.next_one.take(self.last), self.next_two.take(self.pair)
+        self.one, self.two = one >> 2, two >> 2
+        self.sure_one, self.sure_two = one & 3, two & 3
         self.context = (self.sure_two * 4 + self.sure_one) * 4
 
     def place(self, ids: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id in the table of frequencies; all of it for an id already predicted."""
-        start = self.sums.take(ids)
         other = kind == 2
-        return start * other, np.where(other, self.sums.take(ids + 1) - start, np.uint64(self.total))
+        return self.sums.take(ids) * other, np.where(other, self.sizes.take(ids), np.uint64(self.total))
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids whose parts of the table of frequencies hold the values."""
+        if self.fresh:
+            self.holder, self.fresh = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.counts), False
+        return self.holder.take(values.astype(np.int64))
 
     def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
         self.seen.append(ids)
         self.outcomes.append(self.context + kind)
-        for order, at, guess, sure in ((0, self.last, self.one, self.sure_one), (1, self.pair, self.two, self.sure_two)):
-            hit = guess == ids
-            self.next[order][at] = np.where(hit | (sure > 0), guess, ids)
-            self.sure[order][at] = _SURER.take(sure * 2 + hit)
+        for table, at, guess, sure in ((self.next_one, self.last, self.one, self.sure_one), (self.next_two, self.pair, self.two, self.sure_two)):
+            table[at] = np.where(sure > 0, guess, ids) * 4 + _SURER.take(sure * 2 + (guess == ids))
         self.pair = (self.last * 0x9E3779B1 + ids * 0x85EBCA77 >> 7) & (CONTEXTS - 1)
         self.last = ids
         self.step += 1
@@ -109,8 +115,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     for row in grid:
         model.predict()
         kind = np.where(row == model.two, 0, 2 - (row == model.one))
-        start = model.edges.take(model.context + kind)
-        low, span = _narrow(low, span, start, model.edges.take(model.context + kind + 1) - start, SHARE)
+        chosen = model.context + kind
+        low, span = _narrow(low, span, model.edges.take(chosen), model.shares.take(chosen), SHARE)
         low, span = _narrow(low, span, *model.place(row, kind), model.total)
         full = _full(low, span)
         owners.append(full)
@@ -148,12 +154,12 @@ def decode_block(block: bytes) -> np.ndarray:
         model.predict()
         value = (code - low) // (span // np.uint64(SHARE))
         kind = (value >= model.edges.take(model.context + 1)).astype(np.int64) + (value >= model.edges.take(model.context + 2))
-        start = model.edges.take(model.context + kind)
-        low, span = _narrow(low, span, start, model.edges.take(model.context + kind + 1) - start, SHARE)
+        chosen = model.context + kind
+        low, span = _narrow(low, span, model.edges.take(chosen), model.shares.take(chosen), SHARE)
         row = np.where(kind == 0, model.two, model.one)
         rest = np.flatnonzero(kind == 2)
         value = (code[rest] - low[rest]) // (span[rest] // np.uint64(model.total))
-        row[rest] = np.searchsorted(model.sums, np.minimum(value, np.uint64(model.total - 1)), "right") - 1
+        row[rest] = model.find(np.minimum(value, np.uint64(model.total - 1)))
         low, span = _narrow(low, span, *model.place(row, kind), model.total)
         full = _full(low, span)
         code[full] = code[full] << _WORD | words[np.minimum(at[full], len(words) - 1)]

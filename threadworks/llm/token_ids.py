@@ -8,8 +8,9 @@ batches of the same worker; the ids of a text are those of its pieces in order.
 
 from __future__ import annotations
 
+import os
 import re
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from threadworks.llm.batches import text_buffers
 KNOWN_PIECES = 1_000_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
-_STOP = np.isin(np.arange(256), list(b",.;:!?"))
+#: Other white space starts with these bytes; what stands there is never cut.
+_WIDE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+#: Not the apostrophe, which may belong to the letters after it, nor the bar, which special tokens have after letters.
+_STOP = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"))
 _ALNUM = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -30,10 +34,10 @@ _ONE_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """Whether neighbouring tokens always part before a byte."""
     space = _SPACE[data]
-    # Other white space starts with these bytes; what stands there is never cut.
-    wide = np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))
-    for i in np.flatnonzero(wide):
-        space[i : i + 3] = True
+    wide = _WIDE[data]
+    space |= wide
+    space[1:] |= wide[:-1]
+    space[2:] |= wide[:-2]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     lone = ~before & ~after
@@ -71,22 +75,21 @@ class PieceStore:
     def rows(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in order, and how many each piece has."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.most:
             self.forget()
-        row = np.array(list(map(self.known.get, distinct)), float)  # not a number where a piece is new
-        new = np.isnan(row)
-        at = np.flatnonzero(new)
-        self.again[row[~new].astype(np.int64)] = True
+        row = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        at = np.flatnonzero(row < 0)
+        self.again[row[row >= 0]] = True
         if len(at):
             new = [distinct[i] for i in at]
             made = self.encode(new)
             row[at] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(new, row[at].astype(int).tolist(), strict=True))
+            self.known.update(zip(new, row[at].tolist(), strict=True))
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))])
             self.again = np.append(self.again, np.zeros(len(new), bool))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.int32)])
-        row = row.astype(np.int64)[coded.indices.to_numpy()]
+        row = row[coded.indices.to_numpy()]
         count = self.at[row + 1] - self.at[row]
         shift = self.at[row] - np.cumsum(count) + count
         return self.ids[np.repeat(shift, count) + np.arange(count.sum())], count
@@ -112,6 +115,8 @@ _stores: dict[str, PieceStore] = {}
 def store_for(path: str, lower: bool = False, most: int = KNOWN_PIECES) -> PieceStore:
     """The worker's store for a tokenizer file of byte-level BPE. ``lower``: the tokenizer lower-cases; ``most``: pieces kept."""
     if path not in _stores:
+        # Spark runs a task on each core; threads of the library's own would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -128,7 +133,7 @@ def store_for(path: str, lower: bool = False, most: int = KNOWN_PIECES) -> Piece
             for i, t in enumerate(texts):
                 if _ONE_WORD.fullmatch(t, t[:1] == " "):
                     t = t.strip(" ").lower() if lower else t
-                    out[i] = [x.id for x in model.tokenize(t.translate(shown))]
+                    out[i] = [x.id for x in model.tokenize(t if lower and t.isascii() else t.translate(shown))]
                 else:
                     rest.append(i)
             for i, e in zip(rest, tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False), strict=True):
