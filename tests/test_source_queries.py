@@ -197,3 +197,33 @@ def test_resolved_comments_are_stored_once(spark, tmp_path, monkeypatch):
     resolved = comment_tree.resolve_chains(spark.createDataFrame(nodes, "id string, parent_id string"))
     assert {r.comment_id: r.depth for r in resolved.collect()} == {n: int(n[1:]) + 2 if n[0] == "c" else 1 for n, _ in nodes}
     assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() < 500 + 7 * 40
+
+
+def test_followed_chains_lie_apart_from_open_ones(spark, tmp_path, monkeypatch):
+    """A round can then read the open rows without all those that have ended."""
+    from threadworks.operators import comment_tree
+
+    monkeypatch.setattr(comment_tree, "fresh_dir", lambda spark, name: str(tmp_path))
+    nodes = [(f"t{i}", "p_x") for i in range(50)] + [("r1", "c_t0"), ("r2", "c_r1"), (None, "p_x"), ("lost", None)]
+    resolved = comment_tree.resolve_chains(spark.createDataFrame(nodes, "id string, parent_id string")).collect()
+    assert {r.comment_id: r.depth for r in resolved if r.comment_id[0] != "t"} == {"r1": 2, "r2": 3, "lost": None}
+    assert {r.id for r in spark.read.parquet(f"{tmp_path}/round=0/open=true").collect()} == {"r1", "r2"}
+
+
+def test_extract_reads_reply_tree_and_comments_once(spark):
+    from threadworks.operators.extract import extract_day
+    from threadworks.schemas import SOURCE_COMMENTS, SOURCE_POSTS
+
+    # Made-up export: a post, one comment fetched three times, a comment without an id, and a post without a time.
+    day = 1735689600.0
+    posts = [(i, "c", "t", None, None, None, at, 1, 1, "u", day) for i, at in (("p", day), ("undated", None))]
+    comments = [("a", "p_p", None, body, day, score) for body, score in (("old", 1), ("new", 5), ("new", 5))] + [(None, "p_p", None, "x", day, 1)]
+    posts, comments = spark.createDataFrame(posts, SOURCE_POSTS), spark.createDataFrame(comments, SOURCE_COMMENTS)
+    tree = spark.createDataFrame([("a", "p", True), ("b", "p", False)], "comment_id string, value string, reaches_post boolean")
+    rows, rejects = extract_day(posts, comments, tree, "2025-01-01", "c")
+    (row,) = rows.collect()
+    assert (row.id, [(c.comment_id, c.body, c.upvotes) for c in row.comments]) == ("p", [("a", "new", 5)])
+    assert [(r.id, r.reject_reason) for r in rejects.collect()] == [("undated", "missing_time")]
+    leaves = lambda df: df._jdf.queryExecution().analyzed().collectLeaves().size()
+    assert leaves(rows) == 4  # the posts, their ids, the tree and the comments
+    assert leaves(rejects) == 1

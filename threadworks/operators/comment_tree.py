@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadworks.functions.dates import epoch_to_ts
 from threadworks.operators.source_posts import latest_post_snapshots
@@ -26,13 +27,15 @@ from threadworks.session import cut_lineage, fresh_dir
 FEW_OPEN = 200_000
 
 
-def distinct_source_comments(source_comments: DataFrame, with_body: bool = True) -> DataFrame:
+def distinct_source_comments(source_comments: DataFrame, with_body: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per comment id; when fetches differ, the one with the greatest score wins.
 
     The body comes last in the ordering, so rows chosen without it have the same other columns.
+    ``keep`` names further columns to carry along, which must be equal in all rows of an id.
     """
     rest = ["score", "parent_id", "created_utc", "author"] + (["body"] if with_body else [])
-    return source_comments.groupBy("id").agg(F.max(F.struct(*rest)).alias("r")).select("id", "r.*")
+    chosen = source_comments.groupBy("id").agg(F.max(F.struct(*rest)).alias("r"), *[F.min(c).alias(c) for c in keep])
+    return chosen.select("id", "r.*", *keep)
 
 
 def follow_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -41,27 +44,28 @@ def follow_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
     A row is open while ``kind`` is null: it is ``dist`` steps below the row ``ptr``, and takes that
     row's end. A pointer to no row ends in ``missing_parent``. Rows still open in the result loop.
     """
-    spark, schema = state.sparkSession, state.schema
+    spark = state.sparkSession
     base = fresh_dir(spark, "chains")
-    paths: list[str] = []
-
-    def stored(rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """Store a round's rows; all rows that have ended by now, the rows still open and their number."""
-        paths.append(f"{base}/{len(paths)}")
-        rows.write.parquet(paths[-1])
-        still_open = spark.read.schema(schema).parquet(paths[-1]).where(F.col("kind").isNull())
-        return spark.read.schema(schema).parquet(*paths).where(F.col("kind").isNotNull()), still_open, still_open.count()
-
-    ended, still_open, open_rows = stored(state)
-    for _ in range(max_rounds):
+    schema = T.StructType([*state.schema.fields, T.StructField("round", T.IntegerType()), T.StructField("open", T.BooleanType())])
+
+    def stored(rows: DataFrame, at: int) -> tuple[DataFrame, DataFrame, int]:
+        """Store a round's rows; the newest state of every row, the rows still open and their number."""
+        # Open rows lie in a folder of their own, so what has been followed further is not read again.
+        rows.withColumn("open", F.col("kind").isNull()).write.partitionBy("open").parquet(f"{base}/round={at}")
+        rounds = spark.read.schema(schema).parquet(base)
+        still_open = rounds.where(F.col("open") & (F.col("round") == at)).select(*state.columns)
+        return rounds.where(~F.col("open") | (F.col("round") == at)).select(*state.columns), still_open, still_open.count()
+
+    newest, still_open, open_rows = stored(state, 0)
+    for at in range(1, max_rounds + 1):
         if open_rows == 0:
             break
-        ahead = ended.unionByName(still_open).select(
+        ahead = newest.select(
             F.col("id").alias("a_id"), F.col("ptr").alias("a_ptr"), F.col("dist").alias("a_dist"),
             F.col("kind").alias("a_kind"), F.col("value").alias("a_value"),
         )
         if open_rows <= FEW_OPEN:
-            wanted = still_open.select(F.col("ptr").alias("a_id")).distinct()
+            wanted = still_open.select(F.col("ptr").alias("a_id"))
             ahead = F.broadcast(ahead.join(F.broadcast(wanted), "a_id", "left_semi"))
         found = F.col("a_id").isNotNull()
         stepped = still_open.join(ahead, F.col("ptr") == F.col("a_id"), "left").select(
@@ -72,19 +76,19 @@ def follow_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(found, F.col("a_value")).otherwise(F.concat(F.lit("c_"), F.col("ptr"))).alias("value"),
         )
         before = open_rows
-        ended, still_open, open_rows = stored(stepped)
+        newest, still_open, open_rows = stored(stepped, at)
         if open_rows == before:
             break
     else:
         if open_rows:
             raise RuntimeError(f"reply chains are still open after {max_rounds} rounds")
-    return ended.unionByName(still_open)
+    return newest
 
 
 def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Resolve ``(id, parent_id)`` rows to where their chain ends.
+    """Resolve ``(id, parent_id)`` rows to where their chain ends; further columns are carried along.
 
-    Returns ``(comment_id, parent_comment_id, kind, value, depth)``: ``kind`` is
+    Returns ``(comment_id, parent_comment_id, ..., kind, value, depth)``: ``kind`` is
     ``post`` (``value`` = root post id, ``depth`` = comments on the chain), or a break:
     ``missing_parent`` / ``bad_parent`` (``value`` = the parent_id text where it stops)
     or ``cycle`` (``value`` null).
@@ -96,6 +100,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     base = nodes.select(
         F.col("id"),
         F.when(is_reply, rest).alias("parent_comment_id"),
+        *[c for c in nodes.columns if c not in ("id", "parent_id")],
     )
     state = nodes.select(
         F.col("id"),
@@ -121,18 +126,11 @@ def resolved_comment_tree(source_comments: DataFrame, source_posts: DataFrame) -
     and ``reaches_post`` (its chain ends at a post id present in ``source_posts``).
     """
     comments = cut_lineage(distinct_source_comments(source_comments, with_body=False))
-    chains = resolve_chains(comments.select("id", "parent_id"))
+    chains = resolve_chains(comments.select("id", "parent_id", F.col("author.id").alias("author_id"), "created_utc"))
     post_ids = source_posts.select(F.col("id").alias("value")).distinct().withColumn("known_post", F.lit(True))
-    tree = (
-        chains.join(post_ids, "value", "left")
-        .join(
-            comments.select(F.col("id").alias("comment_id"), F.col("author.id").alias("author_id"), "created_utc"),
-            "comment_id",
-        )
-        .select(
-            "comment_id", "parent_comment_id", "kind", "value", "depth", "author_id", "created_utc",
-            ((F.col("kind") == "post") & F.col("known_post").isNotNull()).alias("reaches_post"),
-        )
+    tree = chains.join(post_ids, "value", "left").select(
+        "comment_id", "parent_comment_id", "kind", "value", "depth", "author_id", "created_utc",
+        ((F.col("kind") == "post") & F.col("known_post").isNotNull()).alias("reaches_post"),
     )
     return cut_lineage(tree)
 

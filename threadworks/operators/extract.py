@@ -50,13 +50,10 @@ def reject_bad_posts(posts: DataFrame, require_author: bool = False) -> tuple[Da
 
 def nest_comments(posts: DataFrame, tree: DataFrame, source_comments: DataFrame) -> DataFrame:
     """Attach to each post the ordered list of comments rooted at it (empty when none)."""
-    rooted = tree.where("reaches_post").select("comment_id", F.col("value").alias("post_id"))
+    rooted = tree.where("reaches_post").select(F.col("comment_id").alias("id"), F.col("value").alias("post_id"))
     rooted = rooted.join(posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
-    # Only the posts' own comments are shuffled with their bodies to drop repeated fetches.
-    wanted = source_comments.join(rooted.select(F.col("comment_id").alias("id")), "id", "left_semi")
-    comments = distinct_source_comments(wanted).select(
-        F.col("id").alias("comment_id"), "author", "body", "created_utc", "score"
-    )
+    # Only the posts' own comments are grouped with their bodies to drop repeated fetches; each brings its post along.
+    comments = distinct_source_comments(source_comments.join(rooted, "id"), keep=("post_id",)).withColumnRenamed("id", "comment_id")
     record = F.struct(
         F.col("comment_id"),
         default_unknown(F.col("author.name")).alias("author"),
@@ -66,8 +63,7 @@ def nest_comments(posts: DataFrame, tree: DataFrame, source_comments: DataFrame)
         F.col("score").alias("upvotes"),
     )
     lists = (
-        rooted.join(comments, "comment_id")
-        .groupBy("post_id")
+        comments.groupBy("post_id")
         .agg(F.array_sort(F.collect_list(F.struct(F.col("created_utc").alias("t"), F.col("comment_id").alias("k"), record.alias("r")))).alias("l"))
         .select(F.col("post_id").alias("id"), F.transform("l", lambda x: x["r"]).alias("comments"))
     )
@@ -95,7 +91,8 @@ def extract_day(
     _, undated = reject_bad_posts(source_posts.where(F.col("community") == F.lit(community)))
     posts = day_posts(source_posts, ds, community, limit, last_ds)
     good, rejects = reject_bad_posts(posts.where("id IS NOT NULL"), require_author)
-    rejects = rejects.select(*undated.columns).unionByName(undated)
+    # These posts have an id and a time, so without that demand none is rejected and they need not be picked for it.
+    rejects = rejects.select(*undated.columns).unionByName(undated) if require_author else undated
     shaped = good.select(
         "id", "title", F.col("selftext").alias("body"), F.col("link_flair_text").alias("category"),
         default_unknown(F.col("author.name")).alias("author"),
