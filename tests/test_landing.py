@@ -7,10 +7,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.oracle import assert_same, duck
+from threadworks.operators.loads import insert_if_absent
 from threadworks.plans import jobs, warehouse
+from threadworks.schemas import STAGED_POSTS
 from threadworks.sources import staging
 from threadworks.sources.staging import STAGED_DAYS_REPORT_SQL_TEMPLATE, STAGED_DUPLICATES_SQL
 from threadworks.streaming import incremental
@@ -325,3 +328,31 @@ def test_many_days_are_staged_without_another_copy(spark, tmp_path):
     assert kept() == before
     assert staging.read_days_csv(spark, str(tmp_path)).count() == 600
     assert all(0 < len(glob.glob(f"{tmp_path}/ds=2025-01-0{d}/*.csv")) <= staging.DAY_PARTS for d in (1, 2, 3))
+
+
+def test_rows_of_a_partitioned_append_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(key):
+        computed.add(1)
+        return f"k{key}"
+
+    batch = spark.range(100).select(noted("id").alias("id"), F.expr("date_add(DATE'2025-01-01', CAST(id % 3 AS int))").alias("day"))
+    insert_if_absent(batch, f"{tmp_path}/t", "id", ["day"])
+    assert computed.value == 100
+    assert spark.read.parquet(f"{tmp_path}/t").select("id").distinct().count() == 100
+
+
+def test_rejects_bear_their_posts_date(spark, tmp_path):
+    # Made-up day file: a post without comments, one with a broken record, and a row without an id.
+    cells = {"quiet": "[]", "broken": "[{'comment_id': 'c'", None: "[]"}
+    rows = [(None, i, key, "t", None, None, "a", "a1", "Unknown", f"2025-01-0{i} 10:00:00", 1, 0, "u", cell) for i, (key, cell) in enumerate(cells.items(), 1)]
+    wh = warehouse.Warehouse(f"{tmp_path}/wh")
+    warehouse.land_staged(spark.createDataFrame(rows, STAGED_POSTS), wh)
+    for _ in range(2):
+        warehouse.normalize_raw(warehouse.read_raw(spark, wh), wh)
+    found = spark.read.schema(warehouse.REJECTS).parquet(wh.rejects).collect()
+    assert sorted((r.post_id, r.pos, r.reason, str(r.post_date)) for r in found) == [
+        ("broken", 0, "decode_error", "2025-01-02"), ("quiet", -1, "no_records", "2025-01-01")
+    ]

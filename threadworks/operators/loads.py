ingest_new_days: compute the rows of a partitioned append only once

Symptom: every batch of day files ran the queries behind the posts, comments, rejects and raw tables again and again for the same rows.
Evidence: appends were dealt out by range, and to find the ranges' bounds Spark first runs the query a second time; rejects were joined to the landed rows once more just for their post's date.
Fix: appends are rebalanced on the date column, which needs no such pass and still splits a large date; rejects carry the date from the landed row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2099 -> 1255 s, shuffle 2.80 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 6.40 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 7317 -> 3354 s, shuffle 17.28 -> 16.78 GB, spill 0.00 -> 0.00 GB, read 39.96 -> 37.12 GB, longest task 137 -> 29 s, peak JVM execution memory of a task 313 -> 305 MB; with hot keys, at 1 GB of input CPU 2166 -> 1202 s, shuffle 2.81 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 6.39 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 239 -> 170 MB.

@@ -56,12 +56,13 @@ def insert_if_absent(
         present = stored.select(*keys).join(batch.select(*keys), keys, "left_semi")
         new_rows = batch.join(present, keys, "left_anti")
     if partition_by:
-        # Range-partition on (partition column, key) before a partitioned append: each task
-        # then covers a contiguous run of dates and writes few files, and a date holding a
-        # large share of the rows is split across tasks instead of landing in one.
-        order = [*partition_by, *(cluster_by or []), *keys]
-        new_rows = new_rows.repartitionByRange(*order)
-        writer = (new_rows.sortWithinPartitions(*order) if cluster_by else new_rows).write.mode("append").partitionBy(*partition_by)
+        # Rebalanced on the partition column before a partitioned append: a task then writes few
+        # files, and Spark splits a date holding a large share of the rows by its size. Ranges
+        # would do so too, but to find their bounds Spark runs the whole query once more.
+        rows = new_rows.hint("rebalance", *partition_by)
+        if cluster_by:
+            rows = rows.sortWithinPartitions(*partition_by, *cluster_by, *keys)
+        writer = rows.write.mode("append").partitionBy(*partition_by)
     else:
         writer = new_rows.write.mode("append")
     writer.parquet(path)

@@ -60,14 +60,17 @@ def _reject_reason():
     )
 
 
-def comment_rejects(raw: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
-    """Records normalisation cannot load, and posts whose cell holds no records, with one reason each."""
-    decoded = decode_comment_cells(raw) if decoded is None else decoded
-    bad = decoded.select("post_id", "pos", _reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+def comment_rejects(raw: DataFrame, decoded: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records normalisation cannot load, and posts whose cell holds no records, with one reason each.
+
+    ``keep`` names columns of the landed row to carry along; ``decoded``, if given, must hold them.
+    """
+    decoded = decode_comment_cells(raw, keep) if decoded is None else decoded
+    bad = decoded.select("post_id", "pos", _reject_reason().alias("reason"), *keep).where(F.col("reason").isNotNull())
     empty = (
-        raw.select(F.col("id").alias("post_id"))
+        raw.select(F.col("id").alias("post_id"), *keep)
         .join(decoded.select("post_id").distinct(), "post_id", "left_anti")
-        .select("post_id", F.lit(None).cast("int").alias("pos"), F.lit("no_records").alias("reason"))
+        .select("post_id", F.lit(None).cast("int").alias("pos"), F.lit("no_records").alias("reason"), *keep)
     )
     return bad.unionByName(empty)
 

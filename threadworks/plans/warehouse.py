@@ -172,9 +172,7 @@ def normalize_raw(raw: DataFrame, wh: Warehouse) -> DataFrame:
     raw = raw.where(F.col("post_date").isNotNull())
     decoded = normalize.decode_comment_cells(raw, normalize.LANDED_ORDER)
     loadable = normalize.loadable_comments(raw, decoded)
-    rejects = normalize.comment_rejects(raw, decoded).join(
-        raw.select(F.col("id").alias("post_id"), "post_date"), "post_id"
-    )
+    rejects = normalize.comment_rejects(raw, decoded, keep=("post_date",)).where("post_id IS NOT NULL")
     insert_if_absent(normalize.warehouse_posts(raw), wh.posts, "post_id", ["post_date"])
     insert_if_absent(normalize.warehouse_authors(normalize.author_candidates(raw, loadable)), wh.authors, "author_id")
     insert_if_absent(rejects.fillna({"pos": -1}), wh.rejects, ["post_id", "pos"], ["post_date"])
