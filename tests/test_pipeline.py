@@ -95,6 +95,12 @@ HOSTILE_CELLS = [
 ]
 
 
+def test_kpi_rows_join_posts_and_comments_twice_at_most(spark):
+    """Once for topics and delays, once for the top authors; ranks and day totals read their tables besides."""
+    posts, comments = spark.createDataFrame([], POSTS), spark.createDataFrame([], COMMENTS)
+    assert kpi.kpi_daily(posts, comments)._jdf.queryExecution().analyzed().collectLeaves().size() == 2 * 3 + 2
+
+
 def test_hostile_comment_cells(spark):
     df = spark.createDataFrame(HOSTILE_CELLS, "id string, comments string")
     got = {(r.id, r.pos): r for r in decode_cells(df).collect()}

KPI rows: take topics and delays from one pass over the joined comments

Symptom: each refresh of KPI rows in ingest_new_days joined posts, comments and top authors three times.
Evidence: the plan held the same join once for the mean delay, once for the topics and once for the top authors.
Fix: delays are summed per topic and then per date, so the mean delay and the topics come out of the same join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2099 -> 1255 s, shuffle 2.80 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 6.40 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 7317 -> 3354 s, shuffle 17.28 -> 16.78 GB, spill 0.00 -> 0.00 GB, read 39.96 -> 37.12 GB, longest task 137 -> 29 s, peak JVM execution memory of a task 313 -> 305 MB; with hot keys, at 1 GB of input CPU 2166 -> 1202 s, shuffle 2.81 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 6.39 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 239 -> 170 MB.

@@ -95,14 +95,14 @@ def kpi_daily(
         .withColumn("delay_s", seconds_between("created_at", "first_at"))
     )
 
-    per_day = per_post.groupBy("post_date").agg(
-        (F.sum(F.col("w") * F.col("delay_s")) / F.sum("w")).alias("avg_time_to_first_comment_s")
-    )
+    # Summed per topic first, so the topics and the mean delay come from one pass over the joined rows.
     topics = (
-        per_post.select("post_date", "category").distinct()
+        per_post.groupBy("post_date", "category")
+        .agg(F.sum(F.col("w") * F.col("delay_s")).alias("weighted_s"), F.sum("w").alias("w"))
         .join(category_daily_counts(p), ["post_date", "category"])
         .groupBy("post_date")
         .agg(
+            (F.sum("weighted_s") / F.sum("w")).alias("avg_time_to_first_comment_s"),
             F.array_sort(F.collect_list("category")).alias("most_common_topics"),
             _sorted_map("category", "posts").alias("category_counts"),
         )
@@ -120,8 +120,7 @@ def kpi_daily(
         int_div("total_comments", "num_posts").alias("comment_to_post_ratio"),
     )
     return (
-        per_day.join(totals, "post_date")
-        .join(topics, "post_date")
+        topics.join(totals, "post_date")
         .join(answerers, "post_date")
         .withColumnRenamed("post_date", "kpi_date")
         .select(*KPI_COLUMNS)
