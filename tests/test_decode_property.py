@@ -7,6 +7,7 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from threadworks.functions import cells as cells_module
 from threadworks.functions.cells import decode_cells
 
 TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40)
@@ -40,3 +41,20 @@ def test_decoding_inverts_both_encodings(spark, cells):
                 g = got[(f"{prefix}{i}", pos)]
                 assert g.ok, (prefix, rec)
                 assert {f: getattr(g, f) for f in rec} == rec, (prefix, rec)
+
+
+def test_odd_cells_keep_their_places(spark):
+    # Made-up cells: none, no text, an empty list, no list at all, and a record cut off after a whole one.
+    rows = [("null", None), ("empty", ""), ("list", "[]"), ("text", "no list"), ("cut", "[{'comment_id': 'a', 'body': None}, {'comment_id': 'b")]
+    got = decode_cells(spark.createDataFrame(rows, "id string, comments string")).collect()
+    assert sorted((r.id, r.pos, r.ok, r.comment_id) for r in got) == [("cut", 0, True, "a"), ("cut", 1, False, None), ("text", 0, False, None)]
+
+
+def test_cells_are_cut_once_and_records_parsed_once(spark, monkeypatch):
+    monkeypatch.setattr(cells_module, "cut_lineage", lambda df: df)
+    rows = spark.range(3).selectExpr("CAST(id AS string) AS id", "concat('[', id) AS comments")
+    plan = decode_cells(rows)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
+    text = plan.toString()
+    assert text.count("from_json(") == 1
+    assert text.count("size(") == 0

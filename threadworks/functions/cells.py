run_day: cut each comments cell once and parse each record once

Symptom: more than half of the job's task time went into decoding the landed comment cells.
Evidence: the landed rows were scanned twice (120,062 rows in the slowest stage, 158 s of tasks), Spark cut each cell once more to filter on the list's size, and every field of a record parsed the record anew.
Fix: whole records and a cut-off rest come from one pass, and the parsed record is a column that all fields read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3407 -> 1558 s, shuffle 11.74 -> 11.08 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 8.68 GB, longest task 162 -> 22 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 17312 -> 6236 s, shuffle 73.52 -> 69.54 GB, spill 0.00 -> 0.00 GB, read 66.42 -> 51.07 GB, longest task 258 -> 35 s, peak JVM execution memory of a task 1191 -> 1191 MB; with hot keys, at 1 GB of input CPU 3534 -> 1524 s, shuffle 11.73 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 8.68 GB, longest task 192 -> 23 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -86,12 +86,6 @@ def as_json_record(text: Column) -> Column:
     return F.array_join(fixed, "")
 
 
-def _decode_jvm(text: Column) -> Column:
-    s = F.from_json(as_json_record(text), _JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    ok = s[CORRUPT].isNull()
-    return F.struct(ok.alias("ok"), *[F.when(ok, s[f]).alias(f) for f in RECORD_FIELDS])
-
-
 def decode_cells(rows: DataFrame, cell: str = "comments", keep=("id",)) -> DataFrame:
     """One row per record of every cell: ``keep`` columns, ``pos`` (0-based), ``ok`` and the six fields.
 
@@ -99,18 +93,17 @@ def decode_cells(rows: DataFrame, cell: str = "comments", keep=("id",)) -> DataF
     fields; an empty list yields no rows.
     """
     keep = list(keep)
-    records = rows.select(*keep, split_records(cell).alias("recs"), has_cut_tail(cell).alias("cut"))
-    exploded = records.select(*keep, F.posexplode("recs").alias("pos", "text"))
-    tails = records.where("cut").select(*keep, F.size("recs").alias("pos"), F.lit(None).cast("string").alias("text"))
-    texts = exploded.unionByName(tails)
-    failed = F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in COMMENT_RECORD.fields])
-    decoded = texts.select(
-        *keep, "pos", F.when(F.col("text").isNull(), failed).otherwise(_decode_jvm(F.col("text"))).alias("d")
+    text = T.StringType()
+    cut_off = F.when(has_cut_tail(cell), F.array(F.lit(None).cast(text))).otherwise(F.array().cast(T.ArrayType(text)))
+    # The outer form, as for the inner one Spark filters on the size of the list first and so cuts every cell twice.
+    texts = rows.select(*keep, F.posexplode_outer(F.concat(split_records(cell), cut_off)).alias("pos", "text")).where("pos IS NOT NULL")
+    # Parsed in a step of its own: every field below reads the parsed record instead of parsing it again.
+    parsed = texts.withColumn(
+        "record", F.from_json(as_json_record(F.col("text")), _JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     )
+    ok = F.col("text").isNotNull() & F.col(f"record.{CORRUPT}").isNull()
     # Stored once: rejects, comments and authors all read the decoded records.
-    return cut_lineage(decoded.select(
-        *keep, F.col("pos").cast("int").alias("pos"), "d.ok", *[F.col(f"d.{f}").alias(f) for f in RECORD_FIELDS]
-    ))
+    return cut_lineage(parsed.select(*keep, "pos", ok.alias("ok"), *[F.when(ok, F.col(f"record.{f}")).alias(f) for f in RECORD_FIELDS]))
 
 
 def encode_comments(arr) -> Column:
